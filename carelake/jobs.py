@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import approx, cleansing, harmonize, quality, records, reports
+from carelake.plans import approx, cleansing, harmonize, publish, quality, records, reports
 from carelake.operators.summaries import word_count as word_count_op
+from carelake.streaming import admissions as admissions_stream
+from carelake.streaming import labs as labs_stream
 from carelake.sources.io import output_dir, raw_table_path, read_raw, sink_parquet
 from carelake.sources.schemas import NATURAL_KEYS, RAW_TABLES, RAW_TYPES
 
@@ -94,9 +96,8 @@ def patient_null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_cleansing(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The whole cleansing job; one row per written table with its row count."""
-    run = cleansing.run_cleansing(spark, raw_dir, output_dir(spark, "cleansing", raw_dir))
-    return spark.createDataFrame(list(run.rows_written.items()),
-                                 "table_name string, rows_written bigint")
+    run = _cleansing_run(spark, raw_dir)
+    return publish.rows_of(run.rows_written, spark, "rows_written")
 
 
 # ------------------------------------------------------------- reports
@@ -289,3 +290,75 @@ def rate_interval_width_by_state(spark: SparkSession, raw_dir: str) -> DataFrame
 def word_count(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Token frequencies over every document text."""
     return word_count_op(spark.read.parquet(raw_table_path(raw_dir, "documents")), "text")
+
+
+# --------------------------------------------------- landing and publishing
+
+
+def land_raw_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Copies the raw tables into a CSV landing zone; rows landed per table."""
+    tables = _raw_tables(spark, raw_dir, publish.LANDED_TABLES)
+    return publish.land_raw_extracts(spark, tables, output_dir(spark, "landing", raw_dir))
+
+
+def _cleansing_run(spark: SparkSession, raw_dir: str) -> cleansing.CleansingRun:
+    return cleansing.run_cleansing(spark, raw_dir, output_dir(spark, "cleansing", raw_dir))
+
+
+def register_external_tables(spark: SparkSession, raw_dir: str,
+                             database: str = "clinical") -> DataFrame:
+    """Runs the cleansing job, registers its five outputs in SQL under their
+    table names and reports the rows SQL sees under each name."""
+    run = _cleansing_run(spark, raw_dir)
+    publish.ensure_database(spark, database, f"{output_dir(spark, 'catalog', raw_dir)}/{database}.db")
+    return publish.register_tables(spark, run.outputs, database)
+
+
+def profile_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Runs the cleansing job and describes each written table's columns."""
+    run = _cleansing_run(spark, raw_dir)
+    return publish.profile_tables({t: spark.read.parquet(p) for t, p in run.outputs.items()})
+
+
+# ------------------------------------------------------------- streams
+
+
+def _stream_source(raw_dir: str, name: str) -> str:
+    """Glob matching a raw table delivered as one file or as a folder."""
+    return raw_table_path(raw_dir, name) + "*"
+
+
+def _run_stream(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def lab_stream_cleanse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleanses the lab extract as a stream into an appended Parquet table."""
+    base = output_dir(spark, "lab_stream_cleanse", raw_dir)
+    _run_stream(labs_stream.cleanse_lab_stream(
+        spark, _stream_source(raw_dir, "labevents"), _raw(spark, raw_dir, "d_labitems"),
+        f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/table")
+
+
+def lab_stream_item_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    base = output_dir(spark, "lab_stream_item_counts", raw_dir)
+    _run_stream(labs_stream.lab_item_counts_stream(
+        spark, _stream_source(raw_dir, "labevents"), f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/table")
+
+
+def lab_stream_hourly_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    base = output_dir(spark, "lab_stream_hourly_counts", raw_dir)
+    _run_stream(labs_stream.lab_hourly_counts_stream(
+        spark, _stream_source(raw_dir, "labevents"), f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/table")
+
+
+def admissions_stream_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    base = output_dir(spark, "admissions_stream_upsert", raw_dir)
+    _run_stream(admissions_stream.admissions_upsert_stream(
+        spark, _stream_source(raw_dir, "admissions"), f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/table")

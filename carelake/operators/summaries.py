@@ -94,3 +94,11 @@ def word_count(df: DataFrame, col: str) -> DataFrame:
     return (df.select(F.explode(tokens).alias("word"))
               .filter(F.length("word") > 0)
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+
+
+# DuckDB restatement of ``word_count`` over the ``documents`` table.
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS count FROM (
+  SELECT unnest(regexp_split_to_array(text, '[ \\t\\n\\x0B\\f\\r]+')) AS word FROM documents
+) WHERE word <> '' GROUP BY word
+"""

@@ -370,3 +370,7 @@ def with_cleansed(sql: str, *tables: str) -> str:
     cleansing SQL that defines them."""
     ctes = ",\n".join(f"cleansed_{t} AS ({CLEANSED_SQL[t]})" for t in tables)
     return f"WITH {ctes}\n{sql}"
+
+RUN_CLEANSING_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_written FROM ({CLEANSED_SQL[t]})"
+    for t in CLEANSED_TABLES)

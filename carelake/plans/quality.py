@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.summaries import null_profile_long
 from carelake.operators.tables import union_all
+from carelake.sources.schemas import NATURAL_KEYS, RAW_TABLES, TOP_LEVEL_COLUMNS
 
 # Child table, id column, parent table, parent column.
 REFERENCE_CHECKS: tuple[tuple[str, str, str, str], ...] = (
@@ -116,3 +117,29 @@ FROM {child} c
 REFERENTIAL_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
     _RI_SQL_PART.format(child=c, col=col, parent=p, pcol=pc)
     for c, col, p, pc in REFERENCE_CHECKS)
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in RAW_TABLES)
+
+NULL_PROFILE_ALL_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, count(*) AS rows FROM {t}"
+    for t in RAW_TABLES for c in TOP_LEVEL_COLUMNS[t])
+
+
+def _duplicates_sql(table: str, key: tuple[str, ...]) -> str:
+    if key:
+        complete = " AND ".join(f"{k} IS NOT NULL" for k in key)
+        conflicts = (f"(SELECT count(*) FROM (SELECT {', '.join(key)} FROM "
+                     f"(SELECT DISTINCT * FROM {table}) WHERE {complete} "
+                     f"GROUP BY {', '.join(key)} HAVING count(*) > 1))")
+    else:
+        conflicts = "0"
+    return (f"SELECT '{table}' AS table_name, r AS rows, d AS distinct_rows, r - d AS copies, "
+            f"CAST({conflicts} AS BIGINT) AS conflicting_keys FROM "
+            f"(SELECT (SELECT count(*) FROM {table}) AS r, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS d)")
+
+
+DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(
+    _duplicates_sql(t, k) for t, k in NATURAL_KEYS.items())

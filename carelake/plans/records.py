@@ -74,3 +74,5 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 PREVIEW_LABEVENTS_SQL = "SELECT * FROM labevents ORDER BY row_id LIMIT 10"
+
+REPARTITION_LABEVENTS_SQL = "SELECT * FROM labevents"

@@ -41,13 +41,14 @@ def raw_table_path(raw_dir: str, name: str, fmt: str = "parquet") -> str:
 def workspace_dir(spark: SparkSession) -> str:
     """The shared folder this session may write intermediate tables to.
 
-    It is the cluster-wide ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local temporary folder.
+    It is the cluster-wide ``spark.checkpoint.dir``; when a session names none,
+    a folder inside its SQL warehouse, which the cluster also shares. Jobs
+    never fall back to a machine-local temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) \
         or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_carelake_work"
     return path.rstrip("/")
 
 
@@ -65,26 +66,32 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def cast_by_name(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def cast_by_name(df: DataFrame, types: Mapping[str, str],
+                 declared_order: bool = False) -> DataFrame:
     """Casts known columns by name; text that does not parse gives NULL.
-    Unknown columns pass through unchanged."""
+    Unknown columns pass through unchanged. With ``declared_order`` the known
+    columns come first in the order of ``types``, then the others as found."""
+    names = df.columns
+    if declared_order:
+        names = [c for c in types if c in names] + [c for c in names if c not in types]
     return df.select(*[
         (F.col(f"`{c}`").try_cast(types[c]) if c in types
          and df.schema[c].dataType.simpleString() != types[c]
          else F.col(f"`{c}`")).alias(c)
-        for c in df.columns
+        for c in names
     ])
 
 
 def scan_csv(spark: SparkSession, path: str,
              types: Mapping[str, str] | None = None,
-             multiline: bool = True) -> DataFrame:
+             multiline: bool = True, declared_order: bool = True) -> DataFrame:
     """Reads a headered CSV file or folder.
 
     Every column is read as text and bound by header name, never by position;
     listed columns are then cast to their declared type. With no ``types``,
     everything stays text. ``multiline`` allows line breaks inside quoted
-    values (each file is then read by one task).
+    values (each file is then read by one task). Known columns come first in
+    their declared order unless ``declared_order`` is off.
     """
     df = (spark.read
           .option("header", "true")
@@ -94,7 +101,7 @@ def scan_csv(spark: SparkSession, path: str,
           .option("nullValue", _CSV_NULL_MARKER)
           .option("inferSchema", "false")
           .csv(path))
-    return cast_by_name(df, types or {})
+    return cast_by_name(df, types or {}, declared_order)
 
 
 def scan_json(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -77,3 +77,9 @@ NATURAL_KEYS: dict[str, tuple[str, ...]] = {
 RAW_TABLES = ("patients", "admissions", "icustays", "diagnoses_icd",
               "labevents", "d_labitems", "facility_permits",
               "facility_listings", "county_birth_rates")
+
+# Top-level columns of every raw table, in delivery order.
+TOP_LEVEL_COLUMNS: dict[str, tuple[str, ...]] = {
+    **{t: tuple(cols) for t, cols in RAW_TYPES.items()},
+    "facility_listings": ("recordid", "record_timestamp", "geometry", "fields"),
+}
