@@ -21,10 +21,6 @@ from carelake.functions.columns import is_missing
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def _floating(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType))
-
-
 # ---------------------------------------------------------------- filters
 
 
@@ -39,9 +35,11 @@ def require_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Written as plain ``IS NOT NULL`` predicates so that they reach the Parquet
     scan as pushed filters. A non-empty list also removes every all-NULL row.
     """
+    floating = {f.name for f in df.schema.fields
+                if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
     cond = F.lit(True)
     for c in cols:
-        cond = cond & ~is_missing(c, _floating(df, c))
+        cond = cond & ~is_missing(c, c in floating)
     return df.filter(cond)
 
 

@@ -203,14 +203,15 @@ def read_cleansing_inputs(spark: SparkSession, raw_dir: str,
 
 def run_cleansing(spark: SparkSession, raw_dir: str, out_dir: str,
                   as_of: str = AS_OF, as_written: bool = True,
-                  fmt: str = "parquet", parallel: bool = True) -> CleansingRun:
+                  fmt: str = "parquet", parallel: bool = False) -> CleansingRun:
     """Cleanses the six raw extracts of ``raw_dir`` into five Parquet folders
     under ``out_dir``, each replacing its earlier output.
 
     The patient NULL counts are observed while the patients table is written;
     the admission type distribution is returned as a lazy aggregate over the
-    raw admissions. The writes are independent jobs and run concurrently when
-    ``parallel`` is set.
+    raw admissions. The writes are independent jobs; with ``parallel`` they
+    are submitted concurrently, which helps only when each job is too small to
+    fill the cluster.
     """
     raw = read_cleansing_inputs(spark, raw_dir, fmt)
     frames = cleansed_frames(raw, as_of, as_written)

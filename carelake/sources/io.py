@@ -71,12 +71,14 @@ def cast_by_name(df: DataFrame, types: Mapping[str, str],
     """Casts known columns by name; text that does not parse gives NULL.
     Unknown columns pass through unchanged. With ``declared_order`` the known
     columns come first in the order of ``types``, then the others as found."""
-    names = df.columns
+    current = dict(df.dtypes)
+    names = list(current)
     if declared_order:
-        names = [c for c in types if c in names] + [c for c in names if c not in types]
+        names = [c for c in types if c in current] + [c for c in names if c not in types]
+    if not declared_order and all(current[c] == t for c, t in types.items() if c in current):
+        return df
     return df.select(*[
-        (F.col(f"`{c}`").try_cast(types[c]) if c in types
-         and df.schema[c].dataType.simpleString() != types[c]
+        (F.col(f"`{c}`").try_cast(types[c]) if c in types and current[c] != types[c]
          else F.col(f"`{c}`")).alias(c)
         for c in names
     ])
