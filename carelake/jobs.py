@@ -301,12 +301,17 @@ def land_raw_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return publish.land_raw_extracts(spark, tables, output_dir(spark, "landing", raw_dir))
 
 
+# SQL database holding the published cleansed tables.
+CLINICAL_DATABASE = "clinical"
+
+
 def _cleansing_run(spark: SparkSession, raw_dir: str) -> cleansing.CleansingRun:
-    return cleansing.run_cleansing(spark, raw_dir, output_dir(spark, "cleansing", raw_dir))
+    return cleansing.run_cleansing(spark, raw_dir, output_dir(spark, "cleansing", raw_dir),
+                                   database=CLINICAL_DATABASE)
 
 
 def register_external_tables(spark: SparkSession, raw_dir: str,
-                             database: str = "clinical") -> DataFrame:
+                             database: str = CLINICAL_DATABASE) -> DataFrame:
     """Runs the cleansing job, registers its five outputs in SQL under their
     table names and reports the rows SQL sees under each name."""
     run = _cleansing_run(spark, raw_dir)

@@ -1,9 +1,11 @@
 """Approximate aggregates for large lab and admission tables.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna quantile sketches are
-mergeable partial aggregates: each task summarises its rows in a fixed-size
+HyperLogLog distinct-count sketches and Greenwald-Khanna quantile sketches
+are mergeable partial aggregates: each task summarises its rows in a bounded
 sketch and only the sketches are shuffled, so a test or admission type that
-holds a large share of rows costs no more memory than any other.
+holds a large share of rows costs no more memory than any other. The HLL
+sketch keeps small groups as exact lists of hashed values, so groups of a few
+patients are counted without register collisions.
 """
 
 from __future__ import annotations
@@ -11,17 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# log2 of the number of HLL registers: relative standard error about
+# 1.04 / sqrt(2 ** 14), i.e. 0.8%.
+DISTINCT_LG_K = 14
 # Quantile sketch accuracy: rank error at most 1 / ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_patients_per_item(lab_rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact rows and estimated distinct patients per lab test."""
+def approx_distinct_patients_per_item(lab_rows: DataFrame,
+                                      lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Exact rows and estimated distinct non-NULL patients per lab test."""
+    sketch = F.hll_sketch_agg("subject_id", lg_k)
     return (lab_rows.groupBy("itemid")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.approx_count_distinct("subject_id", rsd).cast("double").alias("approx_patients")))
+            .agg(F.count(F.lit(1)).alias("n_rows"), sketch.alias("sketch"))
+            .select("itemid", "n_rows",
+                    F.hll_sketch_estimate("sketch").cast("double").alias("approx_patients")))
 
 
 def approx_stay_quantiles_by_type(admissions: DataFrame,

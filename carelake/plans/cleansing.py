@@ -203,7 +203,8 @@ def read_cleansing_inputs(spark: SparkSession, raw_dir: str,
 
 def run_cleansing(spark: SparkSession, raw_dir: str, out_dir: str,
                   as_of: str = AS_OF, as_written: bool = True,
-                  fmt: str = "parquet", parallel: bool = False) -> CleansingRun:
+                  fmt: str = "parquet", parallel: bool = False,
+                  database: str | None = None) -> CleansingRun:
     """Cleanses the six raw extracts of ``raw_dir`` into five Parquet folders
     under ``out_dir``, each replacing its earlier output.
 
@@ -211,7 +212,8 @@ def run_cleansing(spark: SparkSession, raw_dir: str, out_dir: str,
     the admission type distribution is returned as a lazy aggregate over the
     raw admissions. The writes are independent jobs; with ``parallel`` they
     are submitted concurrently, which helps only when each job is too small to
-    fill the cluster.
+    fill the cluster. Tables of ``database`` registered over the outputs are
+    refreshed, so SQL sees the new rows.
     """
     raw = read_cleansing_inputs(spark, raw_dir, fmt)
     frames = cleansed_frames(raw, as_of, as_written)
@@ -229,6 +231,10 @@ def run_cleansing(spark: SparkSession, raw_dir: str, out_dir: str,
             written = dict(pool.map(write, CLEANSED_TABLES))
     else:
         written = dict(map(write, CLEANSED_TABLES))
+    if database:
+        for table in CLEANSED_TABLES:
+            if spark.catalog.tableExists(f"{database}.{table}"):
+                spark.catalog.refreshTable(f"{database}.{table}")
     return CleansingRun(
         rows_written={t: written[t] for t in CLEANSED_TABLES},
         outputs=outputs,

@@ -133,9 +133,13 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def sink_parquet(df: DataFrame, path: str) -> int:
-    """Replaces the Parquet folder ``path`` with ``df``; returns rows written."""
+    """Replaces the Parquet folder ``path`` with ``df``; returns rows written.
+
+    Tables registered over ``path`` show the new rows afterwards."""
     counted, obs = _counted(df, "sink_parquet")
     counted.write.mode("overwrite").parquet(path)
+    # Tables and cached plans over this folder drop their old file list.
+    df.sparkSession.catalog.refreshByPath(path)
     return int(obs.get["rows"])
 
 
