@@ -233,14 +233,40 @@ SELECT icu_visits, count(*) AS patients FROM (
 """, "icustays")
 
 
+def next_stay(icustays: DataFrame) -> DataFrame:
+    """Each ICU stay with the same patient's next stay in ``(intime,
+    icustay_id)`` order: ``next_icustay_id`` and ``next_intime``.
+
+    Stays are windowed per patient *and admission day*, so a patient holding
+    a large share of all stays is spread over many tasks. The last stay of a
+    day takes the first stay of the patient's next day with stays; that
+    lookup runs over one summary row per (patient, day), bounded by the
+    calendar span rather than by the number of stays.
+    """
+    w_day = Window.partitionBy("subject_id", "day").orderBy("intime", "icustay_id")
+    stays = (icustays.select("subject_id", "icustay_id", "intime", "outtime")
+             .withColumn("day", F.to_date("intime"))
+             .withColumns({"next_icustay_id": F.lead("icustay_id").over(w_day),
+                           "next_intime": F.lead("intime").over(w_day)}))
+    w_days = Window.partitionBy("subject_id").orderBy("day")
+    firsts = (stays.groupBy("subject_id", "day")
+              .agg(F.min(F.struct("intime", "icustay_id")).alias("first"))
+              .withColumn("prev_day", F.lag("day").over(w_days))
+              .filter(F.col("prev_day").isNotNull())
+              .select("subject_id", F.col("prev_day").alias("day"),
+                      F.col("first.icustay_id").alias("fill_id"),
+                      F.col("first.intime").alias("fill_intime")))
+    return (stays.join(firsts, ["subject_id", "day"], "left")
+            .select("subject_id", "icustay_id", "intime", "outtime",
+                    F.coalesce("next_icustay_id", "fill_id").alias("next_icustay_id"),
+                    F.coalesce("next_intime", "fill_intime").alias("next_intime")))
+
+
 def icu_readmissions_within_30_days(icustays: DataFrame, max_days: int = 30) -> DataFrame:
     """ICU stays followed by the same patient's next stay (by ``intime``,
     then ``icustay_id``) within ``max_days`` calendar days of leaving."""
-    w = Window.partitionBy("subject_id").orderBy("intime", "icustay_id")
-    nxt = (icustays.select("subject_id", "icustay_id", "intime", "outtime")
-           .withColumns({"next_icustay_id": F.lead("icustay_id").over(w),
-                         "next_intime": F.lead("intime").over(w)}))
-    return (nxt.withColumn("days_to_next", days_between("outtime", "next_intime"))
+    return (next_stay(icustays)
+            .withColumn("days_to_next", days_between("outtime", "next_intime"))
             .filter(F.col("days_to_next").between(0, max_days))
             .select("subject_id", "icustay_id", "next_icustay_id", "days_to_next"))
 
