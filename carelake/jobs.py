@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.plans import approx, cleansing, harmonize, publish, quality, records, reports
+from carelake.functions.columns import parse_timestamp
 from carelake.operators.summaries import word_count as word_count_op
 from carelake.streaming import admissions as admissions_stream
 from carelake.streaming import labs as labs_stream
@@ -367,3 +368,19 @@ def admissions_stream_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     _run_stream(admissions_stream.admissions_upsert_stream(
         spark, _stream_source(raw_dir, "admissions"), f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
+
+
+# ------------------------------------------------------ timing checks
+
+
+def lab_charttime_outside_admission(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lab results timed outside their admission, per test."""
+    current = records.latest_admission_records(_raw(spark, raw_dir, "admissions"))
+    windows = current.select("hadm_id", parse_timestamp("admittime").alias("admittime"),
+                             parse_timestamp("dischtime").alias("dischtime"))
+    return quality.lab_charttime_outside_admission(_lab_rows(spark, raw_dir), windows)
+
+
+def icu_los_disagreement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """ICU stays whose recorded length of stay disagrees with their times."""
+    return quality.icu_los_disagreement(_icustays(spark, raw_dir))

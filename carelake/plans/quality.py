@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.summaries import null_profile_long
 from carelake.operators.tables import union_all
+from carelake.plans.cleansing import CLEANSED_ICUSTAYS_SQL, LAB_ROWS_KEPT_SQL, _ts
 from carelake.sources.schemas import NATURAL_KEYS, RAW_TABLES, TOP_LEVEL_COLUMNS
 
 # Child table, id column, parent table, parent column.
@@ -143,3 +144,60 @@ def _duplicates_sql(table: str, key: tuple[str, ...]) -> str:
 
 DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(
     _duplicates_sql(t, k) for t, k in NATURAL_KEYS.items())
+
+
+# ------------------------------------------------------- timing checks
+
+
+def lab_charttime_outside_admission(lab_rows: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Per test: kept lab rows with a parsed time, how many fall before their
+    admission's admit time or after its discharge time, and how many name an
+    admission that is not delivered.
+
+    ``admissions`` is the current state per ``hadm_id`` with ``admittime`` and
+    ``dischtime`` parsed to timestamps. It is itself the result of a shuffle,
+    so adaptive execution sees its real size and turns the join into a
+    broadcast when it is small; otherwise the join shuffles and hot admissions
+    are split by the skew-join rule.
+    """
+    labs = lab_rows.filter(F.col("charttime").isNotNull()).select("itemid", "hadm_id", "charttime")
+    windows = admissions.select("hadm_id", F.col("admittime").alias("admit_at"),
+                                F.col("dischtime").alias("disch_at"), F.lit(True).alias("known"))
+    joined = labs.join(windows, "hadm_id", "left")
+    return (joined.groupBy("itemid")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count_if(F.col("charttime") < F.col("admit_at")).alias("before_admission"),
+                 F.count_if(F.col("charttime") > F.col("disch_at")).alias("after_discharge"),
+                 F.count_if(F.col("known").isNull()).alias("without_admission")))
+
+
+def icu_los_disagreement(icustays: DataFrame, tolerance_days: float = 0.1) -> DataFrame:
+    """Cleansed ICU stays whose recorded ``los`` differs from the length in
+    days computed from ``intime`` and ``outtime`` by more than the tolerance."""
+    computed = F.timestamp_diff("SECOND", F.col("intime"), F.col("outtime")) / F.lit(86400.0)
+    return (icustays.select("subject_id", "icustay_id", "los", computed.alias("computed_los"))
+            .withColumn("difference", F.col("los") - F.col("computed_los"))
+            .filter(F.abs(F.col("difference")) > tolerance_days))
+
+
+def _timing_sql() -> tuple[str, str]:
+    latest = f"""
+      SELECT hadm_id, {_ts('admittime')} AS admit_at, {_ts('dischtime')} AS disch_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY hadm_id ORDER BY row_id DESC) AS rn
+        FROM admissions WHERE hadm_id IS NOT NULL) WHERE rn = 1"""
+    labs = f"""
+      SELECT l.itemid, count(*) AS n_rows,
+             count(*) FILTER (WHERE l.charttime < a.admit_at) AS before_admission,
+             count(*) FILTER (WHERE l.charttime > a.disch_at) AS after_discharge,
+             count(*) FILTER (WHERE a.hadm_id IS NULL) AS without_admission
+      FROM ({LAB_ROWS_KEPT_SQL}) l LEFT JOIN ({latest}) a ON l.hadm_id = a.hadm_id
+      WHERE l.charttime IS NOT NULL GROUP BY l.itemid"""
+    icu = f"""
+      SELECT subject_id, icustay_id, los, computed_los, los - computed_los AS difference FROM (
+        SELECT subject_id, icustay_id, los,
+               CAST(date_diff('second', intime, outtime) AS DOUBLE) / 86400.0 AS computed_los
+        FROM ({CLEANSED_ICUSTAYS_SQL})) WHERE abs(los - computed_los) > 0.1"""
+    return labs, icu
+
+
+LAB_CHARTTIME_OUTSIDE_ADMISSION_SQL, ICU_LOS_DISAGREEMENT_SQL = _timing_sql()
