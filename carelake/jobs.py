@@ -367,7 +367,7 @@ def admissions_stream_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     base = output_dir(spark, "admissions_stream_upsert", raw_dir)
     _run_stream(admissions_stream.admissions_upsert_stream(
         spark, _stream_source(raw_dir, "admissions"), f"{base}/table", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table")
+    return admissions_stream.read_current(spark, f"{base}/table")
 
 
 # ------------------------------------------------------ timing checks

@@ -255,7 +255,7 @@ _TS = ("(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
        "( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') THEN try_cast({c} AS TIMESTAMP) END)")
 
 
-def _ts(c: str) -> str:
+def parse_timestamp_sql(c: str) -> str:
     return _TS.format(c=c)
 
 
@@ -263,9 +263,9 @@ ADMISSIONS_BEFORE_RECODE_SQL = f"""
 SELECT * FROM (
   SELECT *, CAST(date_diff('day', admittime, dischtime) AS INTEGER) AS stay_length
   FROM (
-    SELECT * REPLACE (CAST({_ts('admittime')} AS DATE) AS admittime,
-                      CAST({_ts('dischtime')} AS DATE) AS dischtime,
-                      CAST({_ts('deathtime')} AS DATE) AS deathtime)
+    SELECT * REPLACE (CAST({parse_timestamp_sql('admittime')} AS DATE) AS admittime,
+                      CAST({parse_timestamp_sql('dischtime')} AS DATE) AS dischtime,
+                      CAST({parse_timestamp_sql('deathtime')} AS DATE) AS deathtime)
     FROM admissions
     WHERE subject_id IS NOT NULL AND hadm_id IS NOT NULL
       AND admittime IS NOT NULL AND dischtime IS NOT NULL
@@ -296,7 +296,7 @@ SELECT row_id, subject_id,
 FROM (
   SELECT *, CAST(date_diff('day', dob, DATE '{AS_OF}') AS DOUBLE) / 365 AS age
   FROM (
-    SELECT * REPLACE (CAST({_ts('dob')} AS DATE) AS dob, CAST({_ts('dod')} AS DATE) AS dod)
+    SELECT * REPLACE (CAST({parse_timestamp_sql('dob')} AS DATE) AS dob, CAST({parse_timestamp_sql('dod')} AS DATE) AS dod)
     FROM patients
     WHERE subject_id IS NOT NULL AND gender IS NOT NULL AND dob IS NOT NULL
   ) WHERE year(dob) BETWEEN 1900 AND 2020 AND (dod IS NULL OR dod >= dob)
@@ -331,7 +331,7 @@ CLEANSED_DIAGNOSES_INTENDED_SQL = _DIAGNOSES_SQL.format(
     code="replace(upper(trim(icd9_code, ' ')), '.', '')", filter="")
 
 LAB_ROWS_KEPT_SQL = f"""
-SELECT row_id, subject_id, hadm_id, itemid, {_ts('charttime')} AS charttime,
+SELECT row_id, subject_id, hadm_id, itemid, {parse_timestamp_sql('charttime')} AS charttime,
   regexp_replace(trim(value, ' '), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g') AS value,
   valuenum, upper(trim(valueuom, ' ')) AS valueuom, upper(trim(flag, ' ')) AS flag
 FROM labevents
@@ -353,7 +353,7 @@ SELECT row_id, subject_id, hadm_id, icustay_id, dbsource,
 FROM (
   SELECT *, row_number() OVER (PARTITION BY icustay_id ORDER BY row_id) AS rn
   FROM (
-    SELECT * REPLACE ({_ts('intime')} AS intime, {_ts('outtime')} AS outtime)
+    SELECT * REPLACE ({parse_timestamp_sql('intime')} AS intime, {parse_timestamp_sql('outtime')} AS outtime)
     FROM icustays
     WHERE subject_id IS NOT NULL AND hadm_id IS NOT NULL AND icustay_id IS NOT NULL
       AND intime IS NOT NULL AND outtime IS NOT NULL

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.summaries import null_profile_long
 from carelake.operators.tables import union_all
-from carelake.plans.cleansing import CLEANSED_ICUSTAYS_SQL, LAB_ROWS_KEPT_SQL, _ts
+from carelake.plans.cleansing import CLEANSED_ICUSTAYS_SQL, LAB_ROWS_KEPT_SQL, parse_timestamp_sql
 from carelake.sources.schemas import NATURAL_KEYS, RAW_TABLES, TOP_LEVEL_COLUMNS
 
 # Child table, id column, parent table, parent column.
@@ -182,7 +182,7 @@ def icu_los_disagreement(icustays: DataFrame, tolerance_days: float = 0.1) -> Da
 
 def _timing_sql() -> tuple[str, str]:
     latest = f"""
-      SELECT hadm_id, {_ts('admittime')} AS admit_at, {_ts('dischtime')} AS disch_at FROM (
+      SELECT hadm_id, {parse_timestamp_sql('admittime')} AS admit_at, {parse_timestamp_sql('dischtime')} AS disch_at FROM (
         SELECT *, row_number() OVER (PARTITION BY hadm_id ORDER BY row_id DESC) AS rn
         FROM admissions WHERE hadm_id IS NOT NULL) WHERE rn = 1"""
     labs = f"""

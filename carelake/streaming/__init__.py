@@ -1,6 +1,10 @@
 """Structured Streaming jobs over arriving lab and admission deliveries."""
 
-from carelake.streaming.admissions import admissions_upsert_stream, latest_per_admission
+from carelake.streaming.admissions import (
+    admissions_upsert_stream,
+    latest_per_admission,
+    read_current,
+)
 from carelake.streaming.labs import (
     cleanse_lab_stream,
     lab_hourly_counts_stream,
@@ -10,5 +14,5 @@ from carelake.streaming.labs import (
 
 __all__ = [
     "admissions_upsert_stream", "cleanse_lab_stream", "lab_hourly_counts_stream",
-    "lab_item_counts_stream", "latest_per_admission", "raw_stream",
+    "lab_item_counts_stream", "latest_per_admission", "raw_stream", "read_current",
 ]

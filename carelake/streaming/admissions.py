@@ -1,11 +1,16 @@
 """A current admissions table kept up to date from a stream of deliveries.
 
 Deliveries are merged by ``hadm_id`` in a streaming aggregation whose state
-(one row per admission, the delivery with the largest ``row_id``) lives in the
-query's checkpoint. After every micro-batch the merged table replaces the
-target Parquet folder. The merge is order-independent and idempotent: a late
-or repeated delivery never overrides a later one, and replaying a
-micro-batch after a failure rewrites the same table.
+(one row per admission: the delivery with the largest ``row_id``) lives in the
+query's checkpoint. Each micro-batch emits only the admissions it touched,
+with their winning delivery, and writes them as one change set below the
+target folder, named by the micro-batch id. A replayed micro-batch rewrites
+the same change set, so a restart after a failure neither loses nor repeats a
+merge. ``read_current`` merges the change sets on read: per ``hadm_id``, the
+row with the largest ``row_id``.
+
+Writing costs one change set per micro-batch, proportional to the admissions
+it touched, never a rewrite of the whole table.
 """
 
 from __future__ import annotations
@@ -14,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carelake.streaming.labs import _replace_with, _start, raw_stream
+from carelake.plans.records import latest_by_key
+from carelake.streaming.labs import _start, raw_stream
+
+CHANGES = "changes"
 
 
 def latest_per_admission(deliveries: DataFrame) -> DataFrame:
-    """Per ``hadm_id``, the delivery with the largest ``row_id``; works on
-    batch and streaming DataFrames alike."""
+    """Per ``hadm_id``, the delivery with the largest ``row_id``; an
+    aggregation, so it works on batch and streaming DataFrames alike."""
     cols = deliveries.columns
     return (deliveries.filter(F.col("hadm_id").isNotNull())
             .groupBy("hadm_id")
@@ -28,11 +36,24 @@ def latest_per_admission(deliveries: DataFrame) -> DataFrame:
             .select(*[F.col(f"latest.{c}").alias(c) for c in cols]))
 
 
+def _write_change_set(target: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/{CHANGES}/batch={batch_id}")
+    return write
+
+
 def admissions_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                              available_now: bool = True, processing_time: str | None = None,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Merges admission deliveries arriving under ``source`` into ``target``."""
     merged = latest_per_admission(raw_stream(spark, "admissions", source, max_files_per_trigger))
-    writer = (merged.writeStream.outputMode("complete").foreachBatch(_replace_with(target))
+    writer = (merged.writeStream.outputMode("update").foreachBatch(_write_change_set(target))
               .option("checkpointLocation", checkpoint))
     return _start(writer, available_now, processing_time).start()
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The current admissions: the latest delivery per ``hadm_id`` over every
+    change set written so far."""
+    changes = spark.read.parquet(f"{target}/{CHANGES}").drop("batch")
+    return latest_by_key(changes, ["hadm_id"])

@@ -16,6 +16,7 @@ from carelake.streaming import (
     cleanse_lab_stream,
     lab_hourly_counts_stream,
     lab_item_counts_stream,
+    read_current,
 )
 from tests.compare import assert_same_rows, spark_rows
 
@@ -69,7 +70,9 @@ def test_admissions_upsert_latest_delivery_wins(spark, raw_dir):
     adm.write.mode("append").parquet(source)
     run(admissions_upsert_stream(spark, source, target, ckpt))
     expected = records.latest_admission_records(adm)
-    out = spark.read.parquet(target)
+    # Replaying the whole source under a fresh checkpoint changes nothing.
+    run(admissions_upsert_stream(spark, source, target, f"{base}/ckpt2"))
+    out = read_current(spark, target)
     assert out.columns == adm.columns
     assert_same_rows(spark_rows(out), spark_rows(expected))
 
