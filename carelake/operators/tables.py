@@ -150,8 +150,13 @@ def keep_first_by_key(df: DataFrame, keys: Sequence[str],
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key for tables whose rows sharing a key are identical."""
-    return df.dropDuplicates(list(keys))
+    """One row per key for tables whose rows sharing a key are identical.
+
+    Uses the same partial group limit as ``keep_first_by_key``; Spark's
+    ``dropDuplicates`` on a subset of columns keeps a first value per column
+    and plans as a sort aggregate, several times slower.
+    """
+    return keep_first_by_key(df, keys, [F.col(k) for k in keys])
 
 
 # --------------------------------------------------------------- ordering
