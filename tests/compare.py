@@ -9,6 +9,10 @@ from collections import Counter
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):
