@@ -139,6 +139,8 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: str, cols: Sequence[str],
 def keep_first_by_key(df: DataFrame, keys: Sequence[str],
                       order_by: Sequence[Column]) -> DataFrame:
     """One row per key: the first in ``order_by``. NULL keys compare equal.
+    Give a total order (or order only among identical rows) so that a retried
+    task picks the same row.
 
     Planned as a ``row_number() = 1`` filter, which Spark turns into a partial
     per-partition group limit before the shuffle, so a hot key sends at most

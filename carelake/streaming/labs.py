@@ -21,13 +21,18 @@ def _ddl(table: str) -> str:
     return ", ".join(f"`{c}` {t}" for c, t in RAW_TYPES[table].items())
 
 
+# Files taken per micro-batch unless the caller says otherwise, so that a
+# large backlog is worked off in bounded batches rather than one huge one.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def raw_stream(spark: SparkSession, table: str, source: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw table read as a stream of Parquet files, oldest file first."""
-    reader = spark.readStream.schema(_ddl(table)).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return (spark.readStream.schema(_ddl(table))
+            .option("latestFirst", "false")
+            .option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
+            .parquet(source))
 
 
 def _start(writer, available_now: bool, processing_time: str | None):
