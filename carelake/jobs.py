@@ -70,7 +70,7 @@ def cleanse_patients(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cleanse_diagnoses(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Diagnoses cleansed exactly as the original job did (code filter 9/10)."""
+    """Diagnoses cleansed by the legacy rule (codes reading as 9 or 10 only)."""
     return _written(spark, raw_dir, "cleansed_diagnoses", _diagnoses(spark, raw_dir, True))
 
 

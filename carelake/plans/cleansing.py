@@ -57,8 +57,7 @@ BIRTH_YEARS = (1900, 2020)
 AGE_YEARS = (0, 120)
 LAB_VALUES = (0, 10000)
 ICU_DAYS = (1, 90)
-# The diagnosis filter as the original job wrote it: codes numerically equal
-# to one of these integers.
+# The legacy diagnosis filter: codes that read as one of these integers.
 AS_WRITTEN_CODES = (9, 10)
 
 
@@ -116,7 +115,7 @@ def clean_diagnoses(raw: DataFrame, as_written: bool = True) -> DataFrame:
     ``(subject_id, hadm_id, seq_num)`` (smallest ``row_id``; NULL ``seq_num``
     values are one group).
 
-    ``as_written=True`` repeats the original job: ``icd_code`` only loses its
+    ``as_written=True`` keeps the legacy rule: ``icd_code`` only loses its
     dots, and only codes that read as the number 9 or 10 survive.
     ``as_written=False`` is the intended rule: trimmed, upper-cased, dotless
     codes and no code filter.
@@ -248,7 +247,7 @@ def patient_null_profile(raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
     return null_profile(clean_patients(raw, as_of))
 
 
-# ------------------------------------------------------- reference SQL
+# ---------------------------------------------------- SQL restatements
 
 # DuckDB: text yyyy-MM-dd HH:mm:ss or yyyy-MM-dd to a timestamp, else NULL.
 _TS = ("(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"

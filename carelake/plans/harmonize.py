@@ -132,7 +132,7 @@ def rate_interval_width_by_state(rates: DataFrame) -> DataFrame:
                  F.avg(width).alias("mean_width")))
 
 
-# ------------------------------------------------------- reference SQL
+# ---------------------------------------------------- SQL restatements
 
 _LAYOUT_SQL = ", ".join(n for n, _ in FACILITY_LAYOUT)
 

@@ -20,7 +20,7 @@ from carelake.plans.cleansing import CLEANSED_ICUSTAYS_SQL, LAB_ROWS_KEPT_SQL, p
 from carelake.sources.schemas import NATURAL_KEYS, RAW_TABLES, TOP_LEVEL_COLUMNS
 
 # Child table, id column, parent table, parent column.
-REFERENCE_CHECKS: tuple[tuple[str, str, str, str], ...] = (
+INTEGRITY_CHECKS: tuple[tuple[str, str, str, str], ...] = (
     ("admissions", "subject_id", "patients", "subject_id"),
     ("icustays", "subject_id", "patients", "subject_id"),
     ("diagnoses_icd", "subject_id", "patients", "subject_id"),
@@ -45,7 +45,7 @@ def null_profile_all_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def referential_integrity_report(tables: Mapping[str, DataFrame],
-                                 checks: Sequence[tuple[str, str, str, str]] = REFERENCE_CHECKS
+                                 checks: Sequence[tuple[str, str, str, str]] = INTEGRITY_CHECKS
                                  ) -> DataFrame:
     """Per child table and id column: all rows, rows with a NULL id and rows
     whose id is missing from the parent column.
@@ -117,7 +117,7 @@ FROM {child} c
 
 REFERENTIAL_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
     _RI_SQL_PART.format(child=c, col=col, parent=p, pcol=pc)
-    for c, col, p, pc in REFERENCE_CHECKS)
+    for c, col, p, pc in INTEGRITY_CHECKS)
 
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in RAW_TABLES)
