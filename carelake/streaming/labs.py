@@ -85,19 +85,23 @@ def lab_hourly_counts_stream(spark: SparkSession, source: str, sink: str, checkp
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Kept lab rows per test and event-time hour.
 
-    An hour is closed, and appended once to ``sink``, when the watermark (the
-    latest ``charttime`` seen minus ``lateness``) passes its end; rows that
-    arrive later than that are not counted. Rows whose time does not parse
-    have no hour.
+    Hours are wall-clock hours of the zone-free ``charttime``. An hour is
+    closed, and appended once to ``sink``, when the watermark (the end of the
+    latest hour seen minus ``lateness``) passes its end; rows arriving after
+    that are not counted. Rows whose time does not parse have no hour. The
+    hour end is turned into a session-zone timestamp only because watermarks
+    need one; the output is zone-free again.
     """
+    one_hour = F.expr("INTERVAL 1 HOUR")
     rows = (lab_rows_kept(raw_stream(spark, "labevents", source, max_files_per_trigger))
             .filter(F.col("charttime").isNotNull())
-            .withColumn("event_time", F.col("charttime").cast("timestamp")))
-    hourly = (rows.withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 hour"), "itemid")
+            .withColumn("hour_end", (F.date_trunc("hour", "charttime") + one_hour)
+                        .cast("timestamp")))
+    hourly = (rows.withWatermark("hour_end", lateness)
+              .groupBy("hour_end", "itemid")
               .agg(F.count(F.lit(1)).alias("n_rows"))
-              .select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-                      F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+              .select((F.col("hour_end").cast("timestamp_ntz") - one_hour).alias("hour_start"),
+                      F.col("hour_end").cast("timestamp_ntz").alias("hour_end"),
                       "itemid", "n_rows"))
     writer = (hourly.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))

@@ -4,6 +4,7 @@ batch job over everything that arrived."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -92,3 +93,23 @@ def test_hourly_counts_match_brute_force_for_closed_hours(spark, raw_dir):
     assert out.count() > 0
     assert emitted.subtract(brute).count() == 0
     assert out.filter(F.col("hour_end") != F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+
+
+def test_hourly_counts_drop_rows_later_than_the_allowance(spark):
+    base = tempfile.mkdtemp(prefix="carelake-stream-")
+    source, sink, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
+    cols = list(RAW_TYPES["labevents"])
+    ddl = ", ".join(f"{c} {t}" for c, t in RAW_TYPES["labevents"].items())
+
+    def batch(times):
+        # Made-up lab rows: only their item and chart time matter here.
+        rows = [(i, 1, 10, 50800, t, "1", 1.0, "mg", None) for i, t in enumerate(times)]
+        spark.createDataFrame(rows, ddl).select(*cols).coalesce(1).write.mode("append").parquet(source)
+
+    batch(["2015-01-01 10:10:00", "2015-01-01 10:20:00", "2015-01-01 13:05:00"])
+    run(lab_hourly_counts_stream(spark, source, sink, ckpt, lateness="2 hours"))
+    # 10:30 belongs to an hour already closed (watermark 12:00); 12:30 does not.
+    batch(["2015-01-01 10:30:00", "2015-01-01 12:30:00"])
+    run(lab_hourly_counts_stream(spark, source, sink, ckpt, lateness="2 hours"))
+    out = [tuple(r) for r in spark.read.parquet(sink).orderBy("hour_start").collect()]
+    assert out == [(dt.datetime(2015, 1, 1, 10), dt.datetime(2015, 1, 1, 11), 50800, 2)]
