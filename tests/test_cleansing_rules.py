@@ -191,3 +191,17 @@ def test_unknown_columns_pass_through(spark):
     out = cleansing.clean_admissions(df)
     assert out.columns[-2:] == ["extra", "stay_length"]
     assert out.first().extra == "kept"
+
+
+def test_cleansing_ignores_input_order_and_partitioning(spark, raw_dir):
+    from carelake.sources.io import read_raw
+    from tests.compare import assert_same_rows, spark_rows
+    raw = {t: read_raw(spark, raw_dir, t, RAW_TYPES[t]) for t in RAW_TYPES if t in (
+        "admissions", "patients", "diagnoses_icd", "labevents", "d_labitems", "icustays")}
+    shuffled = {t: df.orderBy(F.rand(5)).repartition(7) for t, df in raw.items()}
+    a = cleansing.cleansed_frames(raw)
+    b = cleansing.cleansed_frames(shuffled)
+    for t in a:
+        assert_same_rows(spark_rows(a[t]), spark_rows(b[t]))
+    for t, keys in (("diagnoses_icd", ["subject_id", "hadm_id", "seq_num"]), ("icustays", ["icustay_id"])):
+        assert a[t].groupBy(*keys).count().filter("count > 1").count() == 0

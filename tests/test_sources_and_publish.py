@@ -100,3 +100,17 @@ def test_land_raw_extracts_job(spark, raw_dir):
     out = {r.table_name: r.rows_landed for r in jobs.land_raw_extracts(spark, raw_dir).collect()}
     assert set(out) == set(publish.LANDED_TABLES)
     assert out["labevents"] == spark.read.parquet(f"{raw_dir}/labevents.parquet").count()
+
+
+def test_reports_over_registered_tables_match(spark, raw_dir):
+    from carelake.plans import reports
+    jobs.register_external_tables(spark, raw_dir)
+    table = {t: spark.table(f"clinical.{t}") for t in cleansing.CLEANSED_TABLES}
+    raw = cleansing.read_cleansing_inputs(spark, raw_dir)
+    lazy = cleansing.cleansed_frames(raw)
+    cases = [(reports.avg_stay_by_diagnosis, "admissions"), (reports.admissions_per_diagnosis, "admissions"),
+             (reports.avg_stay_all_diagnoses, "admissions"), (reports.mortality_rate_by_age, "patients"),
+             (reports.avg_age_by_gender, "patients"), (reports.icu_readmission_top, "icustays"),
+             (reports.repeat_icu_visits, "icustays"), (reports.lab_value_stats_by_item, "labevents")]
+    for report, t in cases:
+        assert_same_rows(spark_rows(report(table[t])), spark_rows(report(lazy[t])))
