@@ -169,6 +169,35 @@ def clean_icustays(raw: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ the whole job
 
+# Columns and Spark SQL types of the five cleansed tables, in order.
+CLEANSED_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
+    "admissions": (
+        ("row_id", "bigint"), ("subject_id", "bigint"), ("hadm_id", "bigint"),
+        ("admittime", "date"), ("dischtime", "date"), ("deathtime", "date"),
+        ("admission_type", "string"), ("admission_location", "string"),
+        ("discharge_location", "string"), ("insurance", "string"),
+        ("marital_status", "string"), ("diagnosis", "string"),
+        ("hospital_expire_flag", "int"), ("stay_length", "int")),
+    "patients": (
+        ("row_id", "bigint"), ("subject_id", "bigint"), ("gender", "string"),
+        ("dob", "date"), ("dod", "date"), ("dod_hosp", "string"),
+        ("expire_flag", "int"), ("age", "double")),
+    "diagnoses_icd": (
+        ("row_id", "bigint"), ("subject_id", "bigint"), ("hadm_id", "bigint"),
+        ("seq_num", "int"), ("icd9_code", "string"), ("icd_code", "string")),
+    "labevents": (
+        ("itemid", "bigint"), ("row_id", "bigint"), ("subject_id", "bigint"),
+        ("hadm_id", "bigint"), ("charttime", "timestamp_ntz"), ("value", "string"),
+        ("valuenum", "double"), ("valueuom", "string"), ("flag", "string"),
+        ("label", "string")),
+    "icustays": (
+        ("row_id", "bigint"), ("subject_id", "bigint"), ("hadm_id", "bigint"),
+        ("icustay_id", "bigint"), ("dbsource", "string"), ("first_careunit", "string"),
+        ("last_careunit", "string"), ("first_wardid", "int"), ("last_wardid", "int"),
+        ("intime", "timestamp_ntz"), ("outtime", "timestamp_ntz"), ("los", "double")),
+}
+
+
 
 @dataclass
 class CleansingRun:
@@ -380,3 +409,9 @@ def with_cleansed(sql: str, *tables: str) -> str:
 RUN_CLEANSING_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows_written FROM ({CLEANSED_SQL[t]})"
     for t in CLEANSED_TABLES)
+
+PROFILE_TABLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, "
+    f"'{dtype}' AS data_type, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM ({CLEANSED_SQL[t]})"
+    for t in CLEANSED_TABLES for i, (c, dtype) in enumerate(CLEANSED_COLUMNS[t]))

@@ -205,3 +205,13 @@ def test_cleansing_ignores_input_order_and_partitioning(spark, raw_dir):
         assert_same_rows(spark_rows(a[t]), spark_rows(b[t]))
     for t, keys in (("diagnoses_icd", ["subject_id", "hadm_id", "seq_num"]), ("icustays", ["icustay_id"])):
         assert a[t].groupBy(*keys).count().filter("count > 1").count() == 0
+
+
+def test_cleansed_schemas_match_declared_layout(spark, raw_dir):
+    from carelake.sources.io import read_raw
+    raw = {t: read_raw(spark, raw_dir, t, RAW_TYPES[t]) for t in (
+        "admissions", "patients", "diagnoses_icd", "labevents", "d_labitems", "icustays")}
+    for as_written in (True, False):
+        frames = cleansing.cleansed_frames(raw, as_written=as_written)
+        for t, df in frames.items():
+            assert tuple(df.dtypes) == cleansing.CLEANSED_COLUMNS[t], t
