@@ -384,3 +384,20 @@ def lab_charttime_outside_admission(spark: SparkSession, raw_dir: str) -> DataFr
 def icu_los_disagreement(spark: SparkSession, raw_dir: str) -> DataFrame:
     """ICU stays whose recorded length of stay disagrees with their times."""
     return quality.icu_los_disagreement(_icustays(spark, raw_dir))
+
+
+# ------------------------------------------------------ readmissions
+
+
+def _current_admissions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleansed admissions, one row per stay: the latest delivery of each."""
+    return cleansing.clean_admissions(records.latest_admission_records(
+        _raw(spark, raw_dir, "admissions")))
+
+
+def hospital_readmissions_within_30_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.hospital_readmissions_within_30_days(_current_admissions(spark, raw_dir))
+
+
+def readmission_rate_by_admission_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.readmission_rate_by_admission_type(_current_admissions(spark, raw_dir))

@@ -151,6 +151,34 @@ def keep_first_by_key(df: DataFrame, keys: Sequence[str],
     return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
 
 
+def next_within_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
+                    bucket: Column) -> DataFrame:
+    """Adds ``next_<c>`` for every ``c`` in ``cols``: its value on the next row
+    of the same ``key`` in ``order`` (ascending, non-NULL columns), or NULL
+    for the last row.
+
+    ``bucket`` must not decrease along ``order`` (for example the date of the
+    first order column). Rows are windowed per key *and bucket*, so a key
+    holding a large share of all rows is spread over many tasks; the last row
+    of a bucket takes the first row of the key's next non-empty bucket, found
+    over one summary row per (key, bucket).
+    """
+    b, fill = "__bucket", "__first_of_next"
+    w_in = Window.partitionBy(key, b).orderBy(*order)
+    rows = df.withColumn(b, bucket).withColumns(
+        {f"next_{c}": F.lead(c).over(w_in) for c in cols})
+    w_buckets = Window.partitionBy(key).orderBy(b)
+    firsts = (rows.groupBy(key, b)
+              .agg(F.min(F.struct(*order, *[F.col(c).alias(f"v_{c}") for c in cols])).alias(fill))
+              .withColumn("__prev", F.lag(b).over(w_buckets))
+              .filter(F.col("__prev").isNotNull())
+              .select(key, F.col("__prev").alias(b), fill))
+    return (rows.join(firsts, [key, b], "left")
+            .withColumns({f"next_{c}": F.coalesce(F.col(f"next_{c}"), F.col(f"{fill}.v_{c}"))
+                          for c in cols})
+            .drop(b, fill))
+
+
 def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key for tables whose rows sharing a key are identical.
 

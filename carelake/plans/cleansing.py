@@ -287,30 +287,39 @@ def parse_timestamp_sql(c: str) -> str:
     return _TS.format(c=c)
 
 
-ADMISSIONS_BEFORE_RECODE_SQL = f"""
+def admissions_before_recode_sql(source: str = "admissions") -> str:
+    """DuckDB restatement of ``admissions_before_recode`` over ``source``."""
+    return f"""
 SELECT * FROM (
   SELECT *, CAST(date_diff('day', admittime, dischtime) AS INTEGER) AS stay_length
   FROM (
     SELECT * REPLACE (CAST({parse_timestamp_sql('admittime')} AS DATE) AS admittime,
                       CAST({parse_timestamp_sql('dischtime')} AS DATE) AS dischtime,
                       CAST({parse_timestamp_sql('deathtime')} AS DATE) AS deathtime)
-    FROM admissions
+    FROM {source}
     WHERE subject_id IS NOT NULL AND hadm_id IS NOT NULL
       AND admittime IS NOT NULL AND dischtime IS NOT NULL
   ) WHERE dischtime >= admittime
 ) WHERE stay_length > 0 AND stay_length < 365
 """
 
-CLEANSED_ADMISSIONS_SQL = f"""
+
+def cleansed_admissions_sql(source: str = "admissions") -> str:
+    """DuckDB restatement of ``clean_admissions`` over ``source``."""
+    return f"""
 SELECT row_id, subject_id, hadm_id, admittime, dischtime, deathtime,
   CASE WHEN admission_type IN ('EMERGENCY', 'URGENT', 'ELECTIVE')
        THEN admission_type ELSE 'OTHER' END AS admission_type,
   admission_location, discharge_location, insurance, marital_status,
   lower(regexp_replace(diagnosis, '[^a-zA-Z0-9 \\t\\n\\x0B\\f\\r]', '', 'g')) AS diagnosis,
   hospital_expire_flag, stay_length
-FROM ({ADMISSIONS_BEFORE_RECODE_SQL})
+FROM ({admissions_before_recode_sql(source)})
 """
 
+
+ADMISSIONS_BEFORE_RECODE_SQL = admissions_before_recode_sql()
+CLEANSED_ADMISSIONS_SQL = cleansed_admissions_sql()
+
 ADMISSION_TYPE_DISTRIBUTION_SQL = f"""
 SELECT admission_type, count(*) AS count
 FROM ({ADMISSIONS_BEFORE_RECODE_SQL}) GROUP BY admission_type

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from carelake.functions.columns import age_group, days_between, rounded_ratio
 from carelake.operators.summaries import count_by, rate_by, repeated_keys
-from carelake.operators.tables import top_k
-from carelake.plans.cleansing import LAB_ROWS_KEPT_SQL, with_cleansed
+from carelake.operators.tables import next_within_key, top_k
+from carelake.plans.cleansing import LAB_ROWS_KEPT_SQL, cleansed_admissions_sql, with_cleansed
+from carelake.plans.records import LATEST_ADMISSION_RECORDS_SQL
 
 
 
@@ -237,29 +238,12 @@ def next_stay(icustays: DataFrame) -> DataFrame:
     """Each ICU stay with the same patient's next stay in ``(intime,
     icustay_id)`` order: ``next_icustay_id`` and ``next_intime``.
 
-    Stays are windowed per patient *and admission day*, so a patient holding
-    a large share of all stays is spread over many tasks. The last stay of a
-    day takes the first stay of the patient's next day with stays; that
-    lookup runs over one summary row per (patient, day), bounded by the
-    calendar span rather than by the number of stays.
+    Windowed per patient and admission day (``next_within_key``), so a
+    patient with a large share of all stays does not own a task.
     """
-    w_day = Window.partitionBy("subject_id", "day").orderBy("intime", "icustay_id")
-    stays = (icustays.select("subject_id", "icustay_id", "intime", "outtime")
-             .withColumn("day", F.to_date("intime"))
-             .withColumns({"next_icustay_id": F.lead("icustay_id").over(w_day),
-                           "next_intime": F.lead("intime").over(w_day)}))
-    w_days = Window.partitionBy("subject_id").orderBy("day")
-    firsts = (stays.groupBy("subject_id", "day")
-              .agg(F.min(F.struct("intime", "icustay_id")).alias("first"))
-              .withColumn("prev_day", F.lag("day").over(w_days))
-              .filter(F.col("prev_day").isNotNull())
-              .select("subject_id", F.col("prev_day").alias("day"),
-                      F.col("first.icustay_id").alias("fill_id"),
-                      F.col("first.intime").alias("fill_intime")))
-    return (stays.join(firsts, ["subject_id", "day"], "left")
-            .select("subject_id", "icustay_id", "intime", "outtime",
-                    F.coalesce("next_icustay_id", "fill_id").alias("next_icustay_id"),
-                    F.coalesce("next_intime", "fill_intime").alias("next_intime")))
+    return next_within_key(icustays.select("subject_id", "icustay_id", "intime", "outtime"),
+                           "subject_id", ["intime", "icustay_id"], ["icustay_id", "intime"],
+                           F.to_date("intime"))
 
 
 def icu_readmissions_within_30_days(icustays: DataFrame, max_days: int = 30) -> DataFrame:
@@ -358,3 +342,55 @@ UNLABELED_LAB_ITEMS_SQL = with_cleansed("""
 SELECT itemid, count(*) AS n_rows, count(DISTINCT subject_id) AS n_subjects
 FROM cleansed_labevents WHERE label IS NULL GROUP BY itemid
 """, "labevents")
+
+
+# ------------------------------------------------------ readmissions
+
+
+def hospital_readmissions_within_30_days(admissions: DataFrame, max_days: int = 30) -> DataFrame:
+    """Hospital stays followed by the same patient's next stay (by admission
+    date, then ``hadm_id``) within ``max_days`` days of discharge.
+
+    ``admissions`` holds one row per stay (cleansed, latest delivery).
+    """
+    nxt = next_within_key(admissions.select("subject_id", "hadm_id", "admittime", "dischtime"),
+                          "subject_id", ["admittime", "hadm_id"], ["hadm_id", "admittime"],
+                          F.col("admittime"))
+    return (nxt.withColumn("days_to_next", F.datediff("next_admittime", "dischtime"))
+            .filter(F.col("days_to_next").between(0, max_days))
+            .select("subject_id", "hadm_id", "next_hadm_id", "days_to_next"))
+
+
+def readmission_rate_by_admission_type(admissions: DataFrame, max_days: int = 30) -> DataFrame:
+    """Stays, stays followed by a readmission within ``max_days`` and their
+    percentage per admission type."""
+    readmitted = hospital_readmissions_within_30_days(admissions, max_days).select(
+        "hadm_id", F.lit(True).alias("readmitted"))
+    return rate_by(admissions.join(readmitted, "hadm_id", "left"), ["admission_type"],
+                   F.col("readmitted").isNotNull(), total="admissions", hits="readmitted",
+                   pct="readmission_pct")
+
+
+_READMISSIONS_SQL = """
+SELECT subject_id, hadm_id, next_hadm_id, days_to_next FROM (
+  SELECT subject_id, hadm_id, lead(hadm_id) OVER w AS next_hadm_id,
+         CAST(date_diff('day', dischtime, lead(admittime) OVER w) AS INTEGER) AS days_to_next
+  FROM cleansed_current_admissions
+  WINDOW w AS (PARTITION BY subject_id ORDER BY admittime, hadm_id)
+) WHERE days_to_next BETWEEN 0 AND 30
+"""
+
+_CURRENT_ADMISSIONS_CTES = f"""
+WITH current_admissions AS ({LATEST_ADMISSION_RECORDS_SQL}),
+cleansed_current_admissions AS ({cleansed_admissions_sql('current_admissions')})
+"""
+
+HOSPITAL_READMISSIONS_WITHIN_30_DAYS_SQL = _CURRENT_ADMISSIONS_CTES + _READMISSIONS_SQL
+
+READMISSION_RATE_BY_ADMISSION_TYPE_SQL = _CURRENT_ADMISSIONS_CTES + f"""
+, readmitted AS ({_READMISSIONS_SQL})
+SELECT a.admission_type, count(*) AS admissions, count(r.hadm_id) AS readmitted,
+       {_round_half_up_sql('100 * count(r.hadm_id)', 'count(*)')} AS readmission_pct
+FROM cleansed_current_admissions a LEFT JOIN readmitted r ON a.hadm_id = r.hadm_id
+GROUP BY a.admission_type
+"""
