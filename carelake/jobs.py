@@ -66,6 +66,8 @@ def cleanse_admissions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cleanse_patients(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleansed patients (typed dates, plausible birth years, gender M/F/UNKNOWN, age at
+    2025-01-01), written as Parquet and read back."""
     return _written(spark, raw_dir, "cleansed_patients", _patients(spark, raw_dir))
 
 
@@ -75,23 +77,32 @@ def cleanse_diagnoses(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cleanse_diagnoses_intended(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Diagnoses cleansed by the intended rule (trimmed, upper-cased, dotless codes, no
+    code filter), one row per admission and sequence number, written and read back."""
     return _written(spark, raw_dir, "cleansed_diagnoses_intended",
                     _diagnoses(spark, raw_dir, False))
 
 
 def cleanse_labevents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleansed lab measurements with their dictionary label, written as Parquet and read
+    back."""
     return _written(spark, raw_dir, "cleansed_labevents", _labevents(spark, raw_dir))
 
 
 def cleanse_icustays(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleansed ICU stays of 1-90 days, one row per stay id, written as Parquet and read
+    back."""
     return _written(spark, raw_dir, "cleansed_icustays", _icustays(spark, raw_dir))
 
 
 def admission_type_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Diagnostic: cleansed admissions per admission type as delivered, before recoding to
+    OTHER."""
     return cleansing.admission_type_distribution(_raw(spark, raw_dir, "admissions"))
 
 
 def patient_null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Diagnostic: NULL count of every column of the cleansed patients, as one row."""
     return cleansing.patient_null_profile(_raw(spark, raw_dir, "patients"))
 
 
@@ -105,98 +116,123 @@ def run_cleansing(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def avg_stay_by_diagnosis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Top 20 diagnosis texts by mean length of stay (rounded half up to 2 places) with
+    admission counts."""
     return reports.avg_stay_by_diagnosis(_admissions(spark, raw_dir))
 
 
 def admissions_per_diagnosis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten most frequent diagnosis texts with their admission counts."""
     return reports.admissions_per_diagnosis(_admissions(spark, raw_dir))
 
 
 def avg_stay_by_admission_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean length of stay per recoded admission type."""
     return reports.avg_stay_by_admission_type(_admissions(spark, raw_dir))
 
 
 def avg_stay_all_diagnoses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Unrounded mean length of stay for every diagnosis text."""
     return reports.avg_stay_all_diagnoses(_admissions(spark, raw_dir))
 
 
 def inhospital_mortality_by_admission_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """In-hospital deaths and their percentage per recoded admission type."""
     return reports.inhospital_mortality_by_admission_type(_admissions(spark, raw_dir))
 
 
 def admissions_per_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Admissions, distinct patients and mean stay per admission year."""
     return reports.admissions_per_year(_admissions(spark, raw_dir))
 
 
 def stay_length_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Admissions per length of stay in days."""
     return reports.stay_length_histogram(_admissions(spark, raw_dir))
 
 
 def admissions_per_patient_top(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 20 patients with the most admissions, with their total days in hospital."""
     return reports.admissions_per_patient_top(_admissions(spark, raw_dir))
 
 
 def mortality_rate_by_age(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Patients, deaths and death percentage per age band, highest rate first."""
     return reports.mortality_rate_by_age(_patients(spark, raw_dir))
 
 
 def avg_age_by_gender(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean age per normalised gender."""
     return reports.avg_age_by_gender(_patients(spark, raw_dir))
 
 
 def patients_by_gender_and_age(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Patients and deaths per gender and age band."""
     return reports.patients_by_gender_and_age(_patients(spark, raw_dir))
 
 
 def icu_readmission_top(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 20 patients with the most ICU stays among those with more than one."""
     return reports.icu_readmission_top(_icustays(spark, raw_dir))
 
 
 def repeat_icu_visits(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every patient with more than one ICU stay, with the number of stays."""
     return reports.repeat_icu_visits(_icustays(spark, raw_dir))
 
 
 def icu_stays_by_careunit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """ICU stays, distinct patients and mean recorded length of stay per first care unit."""
     return reports.icu_stays_by_careunit(_icustays(spark, raw_dir))
 
 
 def icu_visit_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Patients per number of ICU stays."""
     return reports.icu_visit_histogram(_icustays(spark, raw_dir))
 
 
 def icu_readmissions_within_30_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """ICU stays followed by the same patient's next ICU stay within 30 days of leaving."""
     return reports.icu_readmissions_within_30_days(_icustays(spark, raw_dir))
 
 
 def diagnoses_per_admission(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Codes and distinct codes per admission (intended cleansing)."""
     return reports.diagnoses_per_admission(_diagnoses(spark, raw_dir, False))
 
 
 def top_diagnosis_codes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 20 most frequent diagnosis codes with the admissions carrying them."""
     return reports.top_diagnosis_codes(_diagnoses(spark, raw_dir, False))
 
 
 def lab_value_stats_by_item(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Count, mean, minimum and maximum lab value per test and label."""
     return reports.lab_value_stats_by_item(_labevents(spark, raw_dir))
 
 
 def abnormal_rate_by_item(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of lab results flagged ABNORMAL per test."""
     return reports.abnormal_rate_by_item(_lab_rows(spark, raw_dir))
 
 
 def unlabeled_lab_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lab tests missing from the dictionary, with their rows and patients."""
     return reports.unlabeled_lab_items(_labevents(spark, raw_dir))
 
 
 def approx_distinct_patients_per_item(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact rows and sketch-estimated distinct patients per lab test."""
     return approx.approx_distinct_patients_per_item(_lab_rows(spark, raw_dir))
 
 
 def approx_lab_value_median_by_item(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows and a sketch-estimated median value per lab test."""
     return approx.approx_lab_value_median_by_item(_lab_rows(spark, raw_dir))
 
 
 def approx_stay_quantiles_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows and sketch-estimated median and 90th percentile stay per admission type."""
     return approx.approx_stay_quantiles_by_type(_admissions(spark, raw_dir))
 
 
@@ -204,14 +240,17 @@ def approx_stay_quantiles_by_type(spark: SparkSession, raw_dir: str) -> DataFram
 
 
 def dedup_labevents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The raw lab extract without re-delivered copies: one row per delivery id."""
     return records.dedup_deliveries(_raw(spark, raw_dir, "labevents"))
 
 
 def latest_admission_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current state of each admission: its latest delivery."""
     return records.latest_admission_records(_raw(spark, raw_dir, "admissions"))
 
 
 def latest_patient_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current state of each patient: their latest delivery."""
     return records.latest_patient_records(_raw(spark, raw_dir, "patients"))
 
 
@@ -221,6 +260,7 @@ def preview_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def repartition_labevents(spark: SparkSession, raw_dir: str, n: int = 200) -> DataFrame:
+    """The raw lab rows spread evenly over ``n`` partitions, despite dominant tests."""
     return records.repartition_evenly(_raw(spark, raw_dir, "labevents"), n)
 
 
@@ -229,19 +269,23 @@ def _raw_tables(spark: SparkSession, raw_dir: str, names) -> dict[str, DataFrame
 
 
 def table_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Row count of every raw table."""
     return quality.table_row_counts(_raw_tables(spark, raw_dir, RAW_TABLES))
 
 
 def null_profile_all_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """NULL count of every top-level column of every raw table, in long form."""
     return quality.null_profile_all_tables(_raw_tables(spark, raw_dir, RAW_TABLES))
 
 
 def referential_integrity_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw rows whose patient, admission or lab item id has no parent row."""
     names = ("patients", "admissions", "icustays", "diagnoses_icd", "labevents", "d_labitems")
     return quality.referential_integrity_report(_raw_tables(spark, raw_dir, names))
 
 
 def duplicate_row_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact re-delivered copies and keys with conflicting versions per raw table."""
     return quality.duplicate_row_report(_raw_tables(spark, raw_dir, NATURAL_KEYS), NATURAL_KEYS)
 
 
@@ -249,10 +293,12 @@ def duplicate_row_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def harmonize_permits(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The flat facility permit export on the shared facility layout (county Wake)."""
     return harmonize.harmonize_permits(_raw(spark, raw_dir, "facility_permits"))
 
 
 def harmonize_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The nested facility listing export on the shared facility layout (county Durham)."""
     return harmonize.harmonize_listings(_raw(spark, raw_dir, "facility_listings"))
 
 
@@ -262,26 +308,33 @@ def _merged(spark, raw_dir):
 
 
 def merge_facilities(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Both facility exports in one table with the shared layout."""
     return _merged(spark, raw_dir)
 
 
 def facility_counts_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merged facilities per county and type, and how many have coordinates."""
     return harmonize.facility_counts_by_type(_merged(spark, raw_dir))
 
 
 def facilities_opened_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merged facilities opened per county and year, and how many have closed."""
     return harmonize.facilities_opened_by_year(_merged(spark, raw_dir))
 
 
 def enrich_rate_intervals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """County rate estimates enlarged to 61 copies with renamed limits, midpoint and limit
+    copies."""
     return harmonize.enrich_intervals(_raw(spark, raw_dir, "county_birth_rates"))
 
 
 def rate_intervals_noop(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """County rate estimates enlarged to 61 copies with renamed limits only."""
     return harmonize.enrich_intervals(_raw(spark, raw_dir, "county_birth_rates"), mode="noop")
 
 
 def rate_interval_width_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Counties, mean rate and mean confidence-interval width per state and year."""
     return harmonize.rate_interval_width_by_state(_raw(spark, raw_dir, "county_birth_rates"))
 
 
@@ -316,7 +369,8 @@ def register_external_tables(spark: SparkSession, raw_dir: str,
     """Runs the cleansing job, registers its five outputs in SQL under their
     table names and reports the rows SQL sees under each name."""
     run = _cleansing_run(spark, raw_dir)
-    publish.ensure_database(spark, database, f"{output_dir(spark, 'catalog', raw_dir)}/{database}.db")
+    catalog_dir = output_dir(spark, "catalog", raw_dir)
+    publish.ensure_database(spark, database, f"{catalog_dir}/{database}.db")
     return publish.register_tables(spark, run.outputs, database)
 
 
@@ -350,6 +404,7 @@ def lab_stream_cleanse(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def lab_stream_item_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Running rows and latest chart time per lab test over the lab stream."""
     base = output_dir(spark, "lab_stream_item_counts", raw_dir)
     _run_stream(labs_stream.lab_item_counts_stream(
         spark, _stream_source(raw_dir, "labevents"), f"{base}/table", f"{base}/checkpoint"))
@@ -357,6 +412,8 @@ def lab_stream_item_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def lab_stream_hourly_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lab rows per test and wall-clock hour over the lab stream, hours closed after a
+    lateness allowance."""
     base = output_dir(spark, "lab_stream_hourly_counts", raw_dir)
     _run_stream(labs_stream.lab_hourly_counts_stream(
         spark, _stream_source(raw_dir, "labevents"), f"{base}/table", f"{base}/checkpoint"))
@@ -364,6 +421,8 @@ def lab_stream_hourly_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def admissions_stream_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current admissions kept up to date from a stream of deliveries, latest delivery
+    winning."""
     base = output_dir(spark, "admissions_stream_upsert", raw_dir)
     _run_stream(admissions_stream.admissions_upsert_stream(
         spark, _stream_source(raw_dir, "admissions"), f"{base}/table", f"{base}/checkpoint"))
@@ -396,8 +455,10 @@ def _current_admissions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def hospital_readmissions_within_30_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stays followed by the same patient's next stay within 30 days of discharge."""
     return reports.hospital_readmissions_within_30_days(_current_admissions(spark, raw_dir))
 
 
 def readmission_rate_by_admission_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stays, 30-day readmissions and their percentage per admission type."""
     return reports.readmission_rate_by_admission_type(_current_admissions(spark, raw_dir))
