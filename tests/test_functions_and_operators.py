@@ -12,6 +12,7 @@ from carelake.functions import age_group, join_parts, rounded_ratio, split_item
 from carelake.operators import (
     count_by,
     keep_first_by_key,
+    lookup_join,
     null_profile,
     profile_table,
     repartition_rows,
@@ -120,3 +121,16 @@ def test_word_count_tokens(spark):
             if tok:
                 expected[tok] = expected.get(tok, 0) + 1
     assert got == expected
+
+
+def test_lookup_join_fallback_matches_broadcast(spark):
+    # One hot key, an unknown key, a NULL key and a key listed twice.
+    fact = spark.createDataFrame([(1, i) for i in range(3000)] + [(2, 1), (9, 2), (None, 3)],
+                                 "k long, v long").repartition(5)
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (3, "c")], "k long, label string")
+    small = lookup_join(fact, dim, "k", ["label"])
+    large = lookup_join(fact, dim, "k", ["label"], max_broadcast_rows=1)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in large._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(small.collect(), key=repr) == sorted(large.collect(), key=repr)
+    assert large.count() == 3000 + 2 + 1 + 1
