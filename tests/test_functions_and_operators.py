@@ -112,7 +112,7 @@ def test_repartition_rows_is_even_despite_hot_key(spark):
 
 def test_word_count_tokens(spark):
     # Made-up text with tabs, vertical tab, no-break space and punctuation.
-    texts = ["a b\ta", " a\x0bb. ", None, "x y  x y", "", "a b\ta"]
+    texts = ["a b\ta", " a\x0bb. ", None, "x y  x y", "", "a b\ta", "c\u00a0d e"]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = {r.word: r["count"] for r in word_count(df, "text").collect()}
     expected: dict[str, int] = {}
