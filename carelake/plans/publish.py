@@ -26,16 +26,20 @@ LANDED_TABLES = ("admissions", "patients", "diagnoses_icd", "labevents",
 
 
 def land_raw_extracts(spark: SparkSession, tables: Mapping[str, DataFrame],
-                      zone_dir: str) -> DataFrame:
+                      zone_dir: str, parallel: bool = False) -> DataFrame:
     """Writes every table to ``<zone_dir>/<name>`` as headered CSV, replacing
-    earlier copies; returns ``table_name, rows_landed``. The tables are written
-    as concurrent Spark jobs."""
+    earlier copies; returns ``table_name, rows_landed``. With ``parallel`` the
+    writes are submitted as concurrent Spark jobs, which helps only when each
+    is too small to fill the cluster."""
     def land(item):
         name, df = item
         return name, land_raw(df, f"{zone_dir.rstrip('/')}/{name}")
 
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        landed = list(pool.map(land, tables.items()))
+    if parallel:
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            landed = list(pool.map(land, tables.items()))
+    else:
+        landed = [land(item) for item in tables.items()]
     return spark.createDataFrame(landed, "table_name string, rows_landed bigint")
 
 
