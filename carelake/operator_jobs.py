@@ -313,7 +313,9 @@ def sort_desc_job(spark: SparkSession, raw_dir: str) -> DataFrame:
                         [F.col("combined_fips_code"), F.col("year")])
 
 
-SORT_DESC_SQL = "SELECT * FROM county_birth_rates ORDER BY birth_rate DESC NULLS LAST, combined_fips_code, year"
+SORT_DESC_SQL = """
+SELECT * FROM county_birth_rates ORDER BY birth_rate DESC NULLS LAST, combined_fips_code, year
+"""
 
 
 def top_k_job(spark: SparkSession, raw_dir: str) -> DataFrame:

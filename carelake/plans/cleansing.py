@@ -198,7 +198,6 @@ CLEANSED_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
 }
 
 
-
 @dataclass
 class CleansingRun:
     """What one run of the cleansing job wrote and observed."""
@@ -333,7 +332,8 @@ SELECT row_id, subject_id,
 FROM (
   SELECT *, CAST(date_diff('day', dob, DATE '{AS_OF}') AS DOUBLE) / 365 AS age
   FROM (
-    SELECT * REPLACE (CAST({parse_timestamp_sql('dob')} AS DATE) AS dob, CAST({parse_timestamp_sql('dod')} AS DATE) AS dod)
+    SELECT * REPLACE (CAST({parse_timestamp_sql('dob')} AS DATE) AS dob,
+                      CAST({parse_timestamp_sql('dod')} AS DATE) AS dod)
     FROM patients
     WHERE subject_id IS NOT NULL AND gender IS NOT NULL AND dob IS NOT NULL
   ) WHERE year(dob) BETWEEN 1900 AND 2020 AND (dod IS NULL OR dod >= dob)

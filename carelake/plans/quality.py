@@ -182,7 +182,8 @@ def icu_los_disagreement(icustays: DataFrame, tolerance_days: float = 0.1) -> Da
 
 def _timing_sql() -> tuple[str, str]:
     latest = f"""
-      SELECT hadm_id, {parse_timestamp_sql('admittime')} AS admit_at, {parse_timestamp_sql('dischtime')} AS disch_at FROM (
+      SELECT hadm_id, {parse_timestamp_sql('admittime')} AS admit_at,
+             {parse_timestamp_sql('dischtime')} AS disch_at FROM (
         SELECT *, row_number() OVER (PARTITION BY hadm_id ORDER BY row_id DESC) AS rn
         FROM admissions WHERE hadm_id IS NOT NULL) WHERE rn = 1"""
     labs = f"""

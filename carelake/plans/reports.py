@@ -22,7 +22,6 @@ from carelake.plans.cleansing import LAB_ROWS_KEPT_SQL, cleansed_admissions_sql,
 from carelake.plans.records import LATEST_ADMISSION_RECORDS_SQL
 
 
-
 def _round_half_up_sql(num: str, den: str) -> str:
     return f"(((200 * ({num}) + ({den})) // (2 * ({den}))) / 100)"
 

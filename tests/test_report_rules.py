@@ -31,7 +31,7 @@ def test_next_stay_matches_brute_force_with_hot_patient(spark):
             if 0 <= days <= 30:
                 expected.add((cur[0], cur[1], nxt[1], days))
     got = {tuple(r) for r in reports.icu_readmissions_within_30_days(df).collect()}
-    assert not (got - expected) and not (expected - got), (sorted(got - expected)[:5], sorted(expected - got)[:5])
+    assert got == expected, (sorted(got - expected)[:5], sorted(expected - got)[:5])
     assert len(expected) > 100
 
 
