@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from carelake import jobs
+from carelake import jobs, operator_jobs
 from carelake.plans import cleansing, harmonize, quality, records, reports
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -78,4 +78,23 @@ def test_job_matches_sql(spark, duck, raw_dir, name):
     df = job(spark, raw_dir)
     expected = duck_rows(duck, sql)
     assert_same_rows(spark_rows(df), expected, ordered)
-    assert len(df.columns) == len(duck.execute(sql).description)
+    assert df.columns == [d[0] for d in duck.execute(sql).description]
+
+
+OPERATOR_JOBS = ["scan_parquet", "sink_parquet", "scan_csv", "scan_json", "external_table",
+                 "drop_empty_rows", "require_columns", "filter_ordered", "filter_ordered_or_open",
+                 "filter_range", "filter_numeric_code", "select_columns", "derive_columns",
+                 "add_constants", "rename_columns", "drop_columns", "flatten_fields",
+                 "lookup_join", "count_by", "mean_by", "rate_by", "repeated_keys", "row_count",
+                 "null_profile", "dedup_by_key", "keep_first_by_key", "sort_desc", "top_k",
+                 "union_by_name", "union_all", "replicate_rows", "column_functions",
+                 "numeric_functions", "nested_functions"]
+
+
+@pytest.mark.parametrize("name", OPERATOR_JOBS)
+def test_operator_job_matches_sql(spark, duck, raw_dir, name):
+    df = getattr(operator_jobs, f"{name}_job")(spark, raw_dir)
+    sql = getattr(operator_jobs, f"{name.upper()}_SQL")
+    ordered = name in ("sort_desc", "top_k")
+    assert_same_rows(spark_rows(df), duck_rows(duck, sql), ordered)
+    assert df.columns == [d[0] for d in duck.execute(sql).description]
