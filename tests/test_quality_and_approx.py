@@ -84,3 +84,17 @@ def test_profile_table_job_matches_written_tables(spark, raw_dir):
     assert types[("patients", "age")] == "double"
     positions = [r.position for r in prof if r.table_name == "labevents"]
     assert positions == list(range(1, 11))
+
+
+def test_latest_records_are_idempotent(spark, raw_dir):
+    from carelake.plans import records
+    from tests.compare import assert_same_rows, spark_rows
+    adm = read_raw(spark, raw_dir, "admissions", RAW_TYPES["admissions"])
+    once = records.latest_admission_records(adm)
+    twice = records.latest_admission_records(once)
+    merged = records.latest_admission_records(adm.unionByName(once))
+    expected = spark_rows(once)
+    assert_same_rows(spark_rows(twice), expected)
+    assert_same_rows(spark_rows(merged), expected)
+    assert once.groupBy("hadm_id").count().filter("count > 1").count() == 0
+    assert once.filter("hadm_id IS NULL").count() == 0
