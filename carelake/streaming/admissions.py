@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.plans.records import latest_by_key
-from carelake.streaming.labs import _start, raw_stream
+from carelake.streaming.labs import raw_stream, start_query
 
 CHANGES = "changes"
 
@@ -49,7 +49,7 @@ def admissions_upsert_stream(spark: SparkSession, source: str, target: str, chec
     merged = latest_per_admission(raw_stream(spark, "admissions", source, max_files_per_trigger))
     writer = (merged.writeStream.outputMode("update").foreachBatch(_write_change_set(target))
               .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now, processing_time).start()
+    return start_query(writer, available_now, processing_time).start()
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:

@@ -28,14 +28,17 @@ MAX_FILES_PER_TRIGGER = 1000
 
 def raw_stream(spark: SparkSession, table: str, source: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table read as a stream of Parquet files, oldest file first."""
+    """A raw table read as a stream of Parquet files, oldest file first, with
+    the declared columns of that table (file streams need a fixed schema)."""
     return (spark.readStream.schema(_ddl(table))
             .option("latestFirst", "false")
             .option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
             .parquet(source))
 
 
-def _start(writer, available_now: bool, processing_time: str | None):
+def start_query(writer, available_now: bool, processing_time: str | None):
+    """Starts a stream writer: run until the source is drained (available-now)
+    or keep running with a processing-time trigger."""
     if available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=processing_time or "1 minute")
@@ -51,7 +54,7 @@ def cleanse_lab_stream(spark: SparkSession, source: str, items: DataFrame, sink:
     cleansed = clean_labevents(raw_stream(spark, "labevents", source, max_files_per_trigger), items)
     writer = (cleansed.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now, processing_time).start(sink)
+    return start_query(writer, available_now, processing_time).start(sink)
 
 
 def _replace_with(sink: str):
@@ -76,7 +79,7 @@ def lab_item_counts_stream(spark: SparkSession, source: str, sink: str, checkpoi
                    F.max("charttime").alias("last_charttime")))
     writer = (counts.writeStream.outputMode("complete").foreachBatch(_replace_with(sink))
               .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now, processing_time).start()
+    return start_query(writer, available_now, processing_time).start()
 
 
 def lab_hourly_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -105,7 +108,7 @@ def lab_hourly_counts_stream(spark: SparkSession, source: str, sink: str, checkp
                       "itemid", "n_rows"))
     writer = (hourly.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now, processing_time).start(sink)
+    return start_query(writer, available_now, processing_time).start(sink)
 
 
 # DuckDB restatement of the final per-test counts over the whole extract.
