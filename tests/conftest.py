@@ -41,10 +41,28 @@ def raw_dir():
     return data_dir("sf0.01")
 
 
+def duck_over(folder: str):
+    con = duckdb.connect()
+    for name in RAW_TABLES + ("documents",):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
 @pytest.fixture(scope="session")
 def duck(raw_dir):
-    con = duckdb.connect()
-    for name in RAW_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{raw_dir}/{name}.parquet')")
+    con = duck_over(raw_dir)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A small copy of the raw tables with NULLs, repeated rows and repeated keys."""
+    return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    con = duck_over(odd_dir)
     yield con
     con.close()

@@ -98,3 +98,9 @@ def test_operator_job_matches_sql(spark, duck, raw_dir, name):
     ordered = name in ("sort_desc", "top_k")
     assert_same_rows(spark_rows(df), duck_rows(duck, sql), ordered)
     assert df.columns == [d[0] for d in duck.execute(sql).description]
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_on_odd_rows(spark, odd_duck, odd_dir, name):
+    job, sql, ordered = CASES[name]
+    assert_same_rows(spark_rows(job(spark, odd_dir)), duck_rows(odd_duck, sql), ordered)
