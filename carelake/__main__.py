@@ -49,9 +49,12 @@ def main(argv: list[str] | None = None) -> None:
 
     from pyspark.sql import SparkSession
 
-    # Batch runs keep Spark's web UI off; stage times are in the event log.
+    # Batch runs keep Spark's web UI off (stage times are in the event log) and
+    # skip recording a Python call site for every column expression.
     spark = (SparkSession.builder.appName(f"carelake-{args.command}")
-             .config("spark.ui.enabled", "false").getOrCreate())
+             .config("spark.ui.enabled", "false")
+             .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+             .getOrCreate())
     if args.command == "cleanse":
         run = cleansing.run_cleansing(spark, args.raw_dir, args.out_dir, as_of=args.as_of,
                                       as_written=not args.intended, fmt=args.fmt)
