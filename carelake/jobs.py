@@ -12,7 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import approx, cleansing, harmonize, publish, quality, records, reports
+from carelake.plans import (
+    approx,
+    cleansing,
+    harmonize,
+    publish,
+    quality,
+    records,
+    reports,
+    sql_reports,
+)
 from carelake.functions.columns import parse_timestamp
 from carelake.operators.summaries import word_count as word_count_op
 from carelake.streaming import admissions as admissions_stream
@@ -367,11 +376,14 @@ def _cleansing_run(spark: SparkSession, raw_dir: str) -> cleansing.CleansingRun:
 def register_external_tables(spark: SparkSession, raw_dir: str,
                              database: str = CLINICAL_DATABASE) -> DataFrame:
     """Runs the cleansing job, registers its five outputs in SQL under their
-    table names and reports the rows SQL sees under each name."""
+    table names, adds the report views over them, and reports the rows SQL
+    sees under each table name."""
     run = _cleansing_run(spark, raw_dir)
     catalog_dir = output_dir(spark, "catalog", raw_dir)
     publish.ensure_database(spark, database, f"{catalog_dir}/{database}.db")
-    return publish.register_tables(spark, run.outputs, database)
+    counts = publish.register_tables(spark, run.outputs, database)
+    sql_reports.create_report_views(spark, database)
+    return counts
 
 
 def profile_table(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -114,3 +114,22 @@ def test_reports_over_registered_tables_match(spark, raw_dir):
              (reports.repeat_icu_visits, "icustays"), (reports.lab_value_stats_by_item, "labevents")]
     for report, t in cases:
         assert_same_rows(spark_rows(report(table[t])), spark_rows(report(lazy[t])))
+
+
+def test_report_views_match_dataframe_reports(spark, raw_dir):
+    from carelake.plans import reports, sql_reports
+    jobs.register_external_tables(spark, raw_dir)
+    views = sql_reports.create_report_views(spark, "clinical")
+    assert len(views) == len(sql_reports.REPORT_VIEWS)
+    table = {t: spark.table(f"clinical.{t}") for t in ("admissions", "patients", "icustays")}
+    ordered = {"avg_stay_by_diagnosis", "icu_readmission_top", "mortality_rate_by_age",
+               "admissions_per_diagnosis"}
+    for name in sql_reports.REPORT_VIEWS:
+        report = getattr(reports, name)
+        source = {"mortality_rate_by_age": "patients", "avg_age_by_gender": "patients",
+                  "icu_readmission_top": "icustays", "repeat_icu_visits": "icustays"}.get(
+                      name, "admissions")
+        expected = report(table[source])
+        got = spark.table(f"clinical.{name}")
+        assert got.columns == expected.columns, name
+        assert_same_rows(spark_rows(got), spark_rows(expected), name in ordered)
