@@ -2,12 +2,14 @@
 
     spark-submit carelake/__main__.py cleanse RAW_DIR OUT_DIR [--as-of DATE] [--intended]
     spark-submit carelake/__main__.py job NAME RAW_DIR [--out PATH]
+    spark-submit carelake/__main__.py publish RAW_DIR [--database NAME]
     python -m carelake list
 
 ``cleanse`` writes the five cleansed tables and prints the rows written, the
 patient NULL counts and the admission type distribution. ``job`` runs one job
 from ``carelake.jobs`` and writes its result as Parquet to ``--out`` (replacing
-it) or prints the first rows. Spark's web UI stays off; enable the event log
+it) or prints the first rows. ``publish`` cleanses, registers the five tables
+and the report views in a SQL database and prints the rows SQL sees. Spark's web UI stays off; enable the event log
 for stage and task times.
 """
 
@@ -40,6 +42,9 @@ def main(argv: list[str] | None = None) -> None:
     j.add_argument("name", choices=_job_names())
     j.add_argument("raw_dir")
     j.add_argument("--out", help="Parquet folder to write the result to")
+    pub = sub.add_parser("publish", help="cleanse and register the tables and report views")
+    pub.add_argument("raw_dir")
+    pub.add_argument("--database", default=jobs.CLINICAL_DATABASE)
     sub.add_parser("list", help="list the job names")
     args = parser.parse_args(argv)
 
@@ -55,7 +60,9 @@ def main(argv: list[str] | None = None) -> None:
              .config("spark.ui.enabled", "false")
              .config("spark.python.sql.dataFrameDebugging.enabled", "false")
              .getOrCreate())
-    if args.command == "cleanse":
+    if args.command == "publish":
+        jobs.register_external_tables(spark, args.raw_dir, args.database).show(truncate=False)
+    elif args.command == "cleanse":
         run = cleansing.run_cleansing(spark, args.raw_dir, args.out_dir, as_of=args.as_of,
                                       as_written=not args.intended, fmt=args.fmt)
         print(json.dumps({"rows_written": run.rows_written, "patient_nulls": run.patient_nulls,

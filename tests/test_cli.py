@@ -26,3 +26,9 @@ def test_cleanse(spark, raw_dir, capsys):
                                             "labevents", "icustays"}
     assert spark.read.parquet(summary["outputs"]["admissions"]).count() == \
         summary["rows_written"]["admissions"]
+
+
+def test_publish(spark, raw_dir, capsys):
+    main(["publish", raw_dir])
+    assert "row_count" in capsys.readouterr().out
+    assert spark.table("clinical.avg_stay_by_admission_type").count() > 0
