@@ -23,7 +23,8 @@ def data_dir(scale: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="carelake-test-")
-    session = (SparkSession.builder.master("local[4]")
+    # Two attempts per task, so tests can check that a retried task changes nothing.
+    session = (SparkSession.builder.master("local[4,2]")
                .appName("carelake-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
