@@ -474,3 +474,8 @@ def hospital_readmissions_within_30_days(spark: SparkSession, raw_dir: str) -> D
 def readmission_rate_by_admission_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stays, 30-day readmissions and their percentage per admission type."""
     return reports.readmission_rate_by_admission_type(_current_admissions(spark, raw_dir))
+
+
+def icu_census_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Patients and stays present in each ICU care unit per calendar day."""
+    return reports.icu_census_by_day(_icustays(spark, raw_dir))

@@ -393,3 +393,29 @@ SELECT a.admission_type, count(*) AS admissions, count(r.hadm_id) AS readmitted,
 FROM cleansed_current_admissions a LEFT JOIN readmitted r ON a.hadm_id = r.hadm_id
 GROUP BY a.admission_type
 """
+
+
+# ------------------------------------------------------------ ICU census
+
+
+def icu_census_by_day(icustays: DataFrame) -> DataFrame:
+    """Patients and stays present in each first care unit on each calendar
+    day, a stay counting on every day from its admission day to its
+    discharge day. Cleansed stays span at most 91 days, so the expansion is
+    bounded per row."""
+    days = icustays.select("first_careunit", "subject_id",
+                           F.explode(F.sequence(F.to_date("intime"), F.to_date("outtime")))
+                           .alias("day"))
+    return (days.groupBy("first_careunit", "day")
+            .agg(F.countDistinct("subject_id").alias("patients"),
+                 F.count(F.lit(1)).alias("stays")))
+
+
+ICU_CENSUS_BY_DAY_SQL = with_cleansed("""
+SELECT first_careunit, day, count(DISTINCT subject_id) AS patients, count(*) AS stays
+FROM (SELECT first_careunit, subject_id,
+             CAST(unnest(generate_series(CAST(intime AS DATE), CAST(outtime AS DATE),
+                                         INTERVAL 1 DAY)) AS DATE) AS day
+      FROM cleansed_icustays)
+GROUP BY first_careunit, day
+""", "icustays")

@@ -69,6 +69,13 @@ CASES = {
     "rate_intervals_noop": (jobs.rate_intervals_noop, harmonize.RATE_INTERVALS_NOOP_SQL, False),
     "rate_interval_width_by_state": (jobs.rate_interval_width_by_state,
                                      harmonize.RATE_INTERVAL_WIDTH_BY_STATE_SQL, False),
+    "icu_census_by_day": (jobs.icu_census_by_day, reports.ICU_CENSUS_BY_DAY_SQL, False),
+    "hospital_readmissions_within_30_days": (
+        jobs.hospital_readmissions_within_30_days,
+        reports.HOSPITAL_READMISSIONS_WITHIN_30_DAYS_SQL, False),
+    "readmission_rate_by_admission_type": (
+        jobs.readmission_rate_by_admission_type,
+        reports.READMISSION_RATE_BY_ADMISSION_TYPE_SQL, False),
 }
 
 
