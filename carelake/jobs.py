@@ -479,3 +479,8 @@ def readmission_rate_by_admission_type(spark: SparkSession, raw_dir: str) -> Dat
 def icu_census_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Patients and stays present in each ICU care unit per calendar day."""
     return reports.icu_census_by_day(_icustays(spark, raw_dir))
+
+
+def lab_first_last_by_admission(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First and last value of each lab test within each admission."""
+    return reports.lab_first_last_by_admission(_lab_rows(spark, raw_dir))

@@ -419,3 +419,32 @@ FROM (SELECT first_careunit, subject_id,
       FROM cleansed_icustays)
 GROUP BY first_careunit, day
 """, "icustays")
+
+
+# --------------------------------------------------- lab values over a stay
+
+
+def lab_first_last_by_admission(lab_rows: DataFrame) -> DataFrame:
+    """First and last numeric value of each test within each admission, by
+    chart time (ties by ``row_id``); rows whose time does not parse are left
+    out. Both ends are partial aggregates, so a busy admission or test is
+    reduced before the shuffle."""
+    order = F.struct("charttime", "row_id")
+    return (lab_rows.filter(F.col("charttime").isNotNull())
+            .groupBy("hadm_id", "itemid")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.min("charttime").alias("first_charttime"),
+                 F.min_by("valuenum", order).alias("first_value"),
+                 F.max("charttime").alias("last_charttime"),
+                 F.max_by("valuenum", order).alias("last_value")))
+
+
+LAB_FIRST_LAST_BY_ADMISSION_SQL = f"""
+SELECT hadm_id, itemid, count(*) AS n,
+       min(charttime) AS first_charttime,
+       arg_min(valuenum, {{'t': charttime, 'r': row_id}}) AS first_value,
+       max(charttime) AS last_charttime,
+       arg_max(valuenum, {{'t': charttime, 'r': row_id}}) AS last_value
+FROM ({LAB_ROWS_KEPT_SQL}) WHERE charttime IS NOT NULL
+GROUP BY hadm_id, itemid
+"""

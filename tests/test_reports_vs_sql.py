@@ -70,6 +70,8 @@ CASES = {
     "rate_interval_width_by_state": (jobs.rate_interval_width_by_state,
                                      harmonize.RATE_INTERVAL_WIDTH_BY_STATE_SQL, False),
     "icu_census_by_day": (jobs.icu_census_by_day, reports.ICU_CENSUS_BY_DAY_SQL, False),
+    "lab_first_last_by_admission": (jobs.lab_first_last_by_admission,
+                                    reports.LAB_FIRST_LAST_BY_ADMISSION_SQL, False),
     "hospital_readmissions_within_30_days": (
         jobs.hospital_readmissions_within_30_days,
         reports.HOSPITAL_READMISSIONS_WITHIN_30_DAYS_SQL, False),
