@@ -484,3 +484,9 @@ def icu_census_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
 def lab_first_last_by_admission(spark: SparkSession, raw_dir: str) -> DataFrame:
     """First and last value of each lab test within each admission."""
     return reports.lab_first_last_by_admission(_lab_rows(spark, raw_dir))
+
+
+def icu_lab_abnormal_rate_by_careunit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lab results charted during ICU stays and their abnormal share per care unit."""
+    return reports.icu_lab_abnormal_rate_by_careunit(_lab_rows(spark, raw_dir),
+                                                     _icustays(spark, raw_dir))

@@ -448,3 +448,35 @@ SELECT hadm_id, itemid, count(*) AS n,
 FROM ({LAB_ROWS_KEPT_SQL}) WHERE charttime IS NOT NULL
 GROUP BY hadm_id, itemid
 """
+
+
+# ------------------------------------------------------ labs during ICU stays
+
+
+def icu_lab_abnormal_rate_by_careunit(lab_rows: DataFrame, icustays: DataFrame) -> DataFrame:
+    """Lab results charted during an ICU stay, and the share flagged ABNORMAL,
+    per first care unit.
+
+    A range join written as an equi-join on ``hadm_id`` plus the time
+    condition: an admission has only a few ICU stays, so each lab row meets a
+    bounded number of candidates, and adaptive execution splits an admission
+    that holds many lab rows. A row inside two overlapping stays counts for
+    both.
+    """
+    labs = lab_rows.filter(F.col("charttime").isNotNull()).select("hadm_id", "charttime", "flag")
+    stays = icustays.select("hadm_id", "first_careunit", "intime", "outtime")
+    during = labs.join(stays, "hadm_id").filter(
+        F.col("charttime").between(F.col("intime"), F.col("outtime")))
+    return rate_by(during, ["first_careunit"], F.col("flag") == "ABNORMAL",
+                   total="lab_rows", hits="abnormal", pct="abnormal_pct")
+
+
+ICU_LAB_ABNORMAL_RATE_BY_CAREUNIT_SQL = with_cleansed(f"""
+SELECT s.first_careunit, count(*) AS lab_rows,
+       count(*) FILTER (WHERE l.flag = 'ABNORMAL') AS abnormal,
+       {_round_half_up_sql("100 * count(*) FILTER (WHERE l.flag = 'ABNORMAL')", 'count(*)')}
+         AS abnormal_pct
+FROM ({LAB_ROWS_KEPT_SQL}) l JOIN cleansed_icustays s ON l.hadm_id = s.hadm_id
+WHERE l.charttime IS NOT NULL AND l.charttime BETWEEN s.intime AND s.outtime
+GROUP BY s.first_careunit
+""", "icustays")

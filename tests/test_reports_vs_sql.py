@@ -72,6 +72,8 @@ CASES = {
     "icu_census_by_day": (jobs.icu_census_by_day, reports.ICU_CENSUS_BY_DAY_SQL, False),
     "lab_first_last_by_admission": (jobs.lab_first_last_by_admission,
                                     reports.LAB_FIRST_LAST_BY_ADMISSION_SQL, False),
+    "icu_lab_abnormal_rate_by_careunit": (jobs.icu_lab_abnormal_rate_by_careunit,
+                                          reports.ICU_LAB_ABNORMAL_RATE_BY_CAREUNIT_SQL, False),
     "hospital_readmissions_within_30_days": (
         jobs.hospital_readmissions_within_30_days,
         reports.HOSPITAL_READMISSIONS_WITHIN_30_DAYS_SQL, False),
