@@ -49,3 +49,13 @@ def test_no_python_evaluation(spark, raw_dir):
                  "referential_integrity_report", "merge_facilities", "duplicate_row_report"):
         p = plan(getattr(jobs, name)(spark, raw_dir))
         assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_joins_are_equi_joins(spark, raw_dir):
+    for name in ("lab_value_stats_by_item", "referential_integrity_report",
+                 "lab_charttime_outside_admission", "icu_lab_abnormal_rate_by_careunit",
+                 "hospital_readmissions_within_30_days", "icu_readmissions_within_30_days",
+                 "readmission_rate_by_admission_type"):
+        p = plan(getattr(jobs, name)(spark, raw_dir))
+        assert "Join" in p, name
+        assert "CartesianProduct" not in p and "NestedLoopJoin" not in p, name
