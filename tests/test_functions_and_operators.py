@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from carelake.functions import age_group, join_parts, rounded_ratio, split_item
+from carelake.functions import age_group, join_parts, parse_timestamp, rounded_ratio, split_item
 from carelake.operators import (
     count_by,
     keep_first_by_key,
@@ -134,3 +136,31 @@ def test_lookup_join_fallback_matches_broadcast(spark):
     assert "BroadcastHashJoin" not in large._jdf.queryExecution().sparkPlan().toString()
     assert sorted(small.collect(), key=repr) == sorted(large.collect(), key=repr)
     assert large.count() == 3000 + 2 + 1 + 1
+
+
+def _python_parse(text):
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?", text):
+        return None
+    fmt = "%Y-%m-%d %H:%M:%S" if " " in text else "%Y-%m-%d"
+    try:
+        parsed = dt.datetime.strptime(text, fmt)
+    except ValueError:
+        return None
+    return parsed if parsed.year >= 1 else None
+
+
+_digits = st.text(alphabet="0123456789", min_size=2, max_size=2)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(
+    st.builds(lambda y, m, d, h, mi, s: f"{y}-{m}-{d} {h}:{mi}:{s}",
+              st.integers(1900, 2100), _digits, _digits, _digits, _digits, _digits),
+    st.builds(lambda y, m, d: f"{y}-{m}-{d}", st.integers(1900, 2100), _digits, _digits),
+    st.sampled_from(["unknown", "0000-00-00 00:00:00", "31/02/2013", "", "N/A",
+                     "2013-02-29", "2012-02-29", "2015-01-01T10:00:00", " 2015-01-01"]),
+    st.none()), min_size=1, max_size=300))
+def test_parse_timestamp_matches_strict_parser(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_timestamp("t")).collect()]
+    assert got == [_python_parse(t) for t in texts]
