@@ -10,7 +10,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from carelake.functions import age_group, join_parts, parse_timestamp, rounded_ratio, split_item
+from carelake.functions import (
+    age_group,
+    clean_text,
+    collapse_whitespace,
+    join_parts,
+    normalize_label,
+    parse_timestamp,
+    rounded_ratio,
+    split_item,
+)
 from carelake.operators import (
     count_by,
     keep_first_by_key,
@@ -164,3 +173,23 @@ def test_parse_timestamp_matches_strict_parser(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_timestamp("t")).collect()]
     assert got == [_python_parse(t) for t in texts]
+
+
+# Letters, digits, punctuation, the six ASCII whitespace characters, a no-break
+# space, accented and CJK letters and an emoji.
+_TEXT_ALPHABET = "aZ09;/.- \t\n\x0b\f\r\u00a0\u00e9\u4e2d\U0001f600"
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.text(alphabet=_TEXT_ALPHABET, max_size=12), st.none()),
+                min_size=1, max_size=200))
+def test_text_functions_match_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(clean_text("t"), collapse_whitespace("t"), normalize_label("t")).collect()
+    for t, (cleaned, collapsed, label) in zip(texts, rows):
+        if t is None:
+            assert (cleaned, collapsed, label) == (None, None, None)
+            continue
+        assert cleaned == re.sub(r"[^a-zA-Z0-9 \t\n\x0b\f\r]", "", t).lower()
+        assert collapsed == re.sub(r"[ \t\n\x0b\f\r]+", " ", t.strip(" "))
+        assert label == t.strip(" ").upper()
