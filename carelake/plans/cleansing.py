@@ -12,7 +12,7 @@ the raw tables; the tests compare both.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -231,7 +231,8 @@ def read_cleansing_inputs(spark: SparkSession, raw_dir: str,
 def run_cleansing(spark: SparkSession, raw_dir: str, out_dir: str,
                   as_of: str = AS_OF, as_written: bool = True,
                   fmt: str = "parquet", parallel: bool = False,
-                  database: str | None = None) -> CleansingRun:
+                  database: str | None = None,
+                  cluster_by: Mapping[str, Sequence[str]] | None = None) -> CleansingRun:
     """Cleanses the six raw extracts of ``raw_dir`` into five Parquet folders
     under ``out_dir``, each replacing its earlier output.
 
@@ -240,7 +241,10 @@ def run_cleansing(spark: SparkSession, raw_dir: str, out_dir: str,
     raw admissions. The writes are independent jobs; with ``parallel`` they
     are submitted concurrently, which helps only when each job is too small to
     fill the cluster. Tables of ``database`` registered over the outputs are
-    refreshed, so SQL sees the new rows.
+    refreshed, so SQL sees the new rows. ``cluster_by`` names, per table,
+    columns to sort each written file by (a local sort, no shuffle), so that
+    Parquet row-group statistics let later filtered reads skip data, e.g.
+    ``{"labevents": ("itemid", "charttime")}`` for per-test lab queries.
     """
     raw = read_cleansing_inputs(spark, raw_dir, fmt)
     frames = cleansed_frames(raw, as_of, as_written)
@@ -248,6 +252,8 @@ def run_cleansing(spark: SparkSession, raw_dir: str, out_dir: str,
     frames["patients"] = frames["patients"].observe(
         nulls, *[F.count_if(F.col(c).isNull()).alias(c)
                  for c in frames["patients"].columns])
+    for table, cols in (cluster_by or {}).items():
+        frames[table] = frames[table].sortWithinPartitions(*cols)
     outputs = {t: f"{out_dir.rstrip('/')}/{t}" for t in CLEANSED_TABLES}
 
     def write(table: str) -> tuple[str, int]:

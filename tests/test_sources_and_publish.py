@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+
 from carelake import jobs
 from carelake.plans import cleansing, publish
 from carelake.sources import io
@@ -133,3 +135,16 @@ def test_report_views_match_dataframe_reports(spark, raw_dir):
         got = spark.table(f"clinical.{name}")
         assert got.columns == expected.columns, name
         assert_same_rows(spark_rows(got), spark_rows(expected), name in ordered)
+
+
+def test_cluster_by_sorts_each_file_without_changing_rows(spark, raw_dir):
+    out = fresh_dir()
+    plain = cleansing.run_cleansing(spark, raw_dir, f"{out}/plain")
+    clustered = cleansing.run_cleansing(spark, raw_dir, f"{out}/clustered",
+                                        cluster_by={"labevents": ("itemid", "charttime")})
+    assert plain.rows_written == clustered.rows_written
+    a = spark.read.parquet(clustered.outputs["labevents"])
+    assert_same_rows(spark_rows(a), spark_rows(spark.read.parquet(plain.outputs["labevents"])))
+    for f in a.inputFiles():
+        items = pq.read_table(f.replace("file://", ""), columns=["itemid"]).column(0).to_pylist()
+        assert items == sorted(items)
