@@ -6,9 +6,11 @@ All names, ids and values below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import functions as F
 
+from carelake.operators import numeric_code_pattern
 from carelake.plans import cleansing
 from carelake.sources.schemas import RAW_TYPES
 
@@ -215,3 +217,18 @@ def test_cleansed_schemas_match_declared_layout(spark, raw_dir):
         frames = cleansing.cleansed_frames(raw, as_written=as_written)
         for t, df in frames.items():
             assert tuple(df.dtypes) == cleansing.CLEANSED_COLUMNS[t], t
+
+
+def test_legacy_code_filter_equals_lenient_numeric_comparison(spark):
+    alphabet = "019. +-V"
+    codes = ["".join(p) for n in range(1, 6) for p in itertools.product(alphabet, repeat=n)]
+    df = spark.createDataFrame([(c,) for c in codes], "code string")
+    pattern = {r.code for r in df.filter(F.col("code").rlike(numeric_code_pattern([9, 10]))).collect()}
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        lenient = {r.code for r in df.filter("code = 9 OR code = 10").collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert len(codes) == 37_448
+    assert pattern == lenient
