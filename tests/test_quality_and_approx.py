@@ -7,9 +7,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from carelake import jobs
-from carelake.plans import approx, cleansing, quality
+from carelake.plans import approx, cleansing, quality, records
 from carelake.sources.io import read_raw
 from carelake.sources.schemas import RAW_TYPES
+from tests.compare import assert_same_rows, spark_rows
 
 
 def test_duplicate_rows_brute_force(spark):
@@ -87,8 +88,6 @@ def test_profile_table_job_matches_written_tables(spark, raw_dir):
 
 
 def test_latest_records_are_idempotent(spark, raw_dir):
-    from carelake.plans import records
-    from tests.compare import assert_same_rows, spark_rows
     adm = read_raw(spark, raw_dir, "admissions", RAW_TYPES["admissions"])
     once = records.latest_admission_records(adm)
     twice = records.latest_admission_records(once)

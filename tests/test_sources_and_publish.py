@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from carelake import jobs
-from carelake.plans import cleansing, publish
+from carelake.plans import cleansing, publish, reports, sql_reports
 from carelake.sources import io
 from carelake.sources.schemas import RAW_TYPES
 from tests.compare import assert_same_rows, spark_rows
@@ -105,7 +105,6 @@ def test_land_raw_extracts_job(spark, raw_dir):
 
 
 def test_reports_over_registered_tables_match(spark, raw_dir):
-    from carelake.plans import reports
     jobs.register_external_tables(spark, raw_dir)
     table = {t: spark.table(f"clinical.{t}") for t in cleansing.CLEANSED_TABLES}
     raw = cleansing.read_cleansing_inputs(spark, raw_dir)
@@ -119,7 +118,6 @@ def test_reports_over_registered_tables_match(spark, raw_dir):
 
 
 def test_report_views_match_dataframe_reports(spark, raw_dir):
-    from carelake.plans import reports, sql_reports
     jobs.register_external_tables(spark, raw_dir)
     views = sql_reports.create_report_views(spark, "clinical")
     assert len(views) == len(sql_reports.REPORT_VIEWS)
