@@ -1,6 +1,7 @@
 """Command line: run the cleansing job or any named job on a Spark cluster.
 
     spark-submit carelake/__main__.py cleanse RAW_DIR OUT_DIR [--as-of DATE] [--intended]
+                                          [--fmt parquet|csv] [--cluster-labs]
     spark-submit carelake/__main__.py job NAME RAW_DIR [--out PATH]
     spark-submit carelake/__main__.py publish RAW_DIR [--database NAME]
     python -m carelake list
@@ -38,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--intended", action="store_true",
                    help="use the intended diagnosis rule instead of the legacy one")
     c.add_argument("--fmt", default="parquet", choices=("parquet", "csv"))
+    c.add_argument("--cluster-labs", action="store_true",
+                   help="sort each lab file by test and time for faster per-test reads")
     j = sub.add_parser("job", help="run one named job")
     j.add_argument("name", choices=_job_names())
     j.add_argument("raw_dir")
@@ -63,8 +66,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "publish":
         jobs.register_external_tables(spark, args.raw_dir, args.database).show(truncate=False)
     elif args.command == "cleanse":
+        cluster = {"labevents": ("itemid", "charttime")} if args.cluster_labs else None
         run = cleansing.run_cleansing(spark, args.raw_dir, args.out_dir, as_of=args.as_of,
-                                      as_written=not args.intended, fmt=args.fmt)
+                                      as_written=not args.intended, fmt=args.fmt,
+                                      cluster_by=cluster)
         print(json.dumps({"rows_written": run.rows_written, "patient_nulls": run.patient_nulls,
                           "outputs": run.outputs}, indent=2))
         run.admission_types.show(truncate=False)

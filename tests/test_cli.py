@@ -19,7 +19,7 @@ def test_list_and_job(spark, raw_dir, capsys):
 
 def test_cleanse(spark, raw_dir, capsys):
     out = tempfile.mkdtemp(prefix="carelake-cli-")
-    main(["cleanse", raw_dir, out])
+    main(["cleanse", raw_dir, out, "--cluster-labs"])
     text = capsys.readouterr().out
     summary = json.loads(text[:text.index("\n}") + 2])
     assert set(summary["rows_written"]) == {"admissions", "patients", "diagnoses_icd",
