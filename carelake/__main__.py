@@ -10,8 +10,8 @@
 patient NULL counts and the admission type distribution. ``job`` runs one job
 from ``carelake.jobs`` and writes its result as Parquet to ``--out`` (replacing
 it) or prints the first rows. ``publish`` cleanses, registers the five tables
-and the report views in a SQL database and prints the rows SQL sees. Spark's web UI stays off; enable the event log
-for stage and task times.
+and the report views in a SQL database and prints the rows SQL sees. Spark's
+web UI stays off; enable the event log for stage and task times.
 """
 
 from __future__ import annotations
