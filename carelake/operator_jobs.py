@@ -183,7 +183,9 @@ def add_constants_job(spark: SparkSession, raw_dir: str) -> DataFrame:
                             {"county": ("Wake", "string"), "dateEnd": (None, "date")})
 
 
-ADD_CONSTANTS_SQL = "SELECT *, 'Wake' AS county, CAST(NULL AS DATE) AS dateEnd FROM facility_permits"
+ADD_CONSTANTS_SQL = """
+SELECT *, 'Wake' AS county, CAST(NULL AS DATE) AS dateEnd FROM facility_permits
+"""
 
 
 def rename_columns_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -397,7 +399,8 @@ FROM admissions
 """
 
 
-def numeric_functions_job(spark: SparkSession, raw_dir: str, as_of: str = "2025-01-01") -> DataFrame:
+def numeric_functions_job(spark: SparkSession, raw_dir: str,
+                          as_of: str = "2025-01-01") -> DataFrame:
     """Age, age band, banding, midpoints and exact rounded ratios over raw
     patients and rate estimates."""
     pats = _raw(spark, raw_dir, "patients").select(

@@ -135,7 +135,8 @@ def clean_diagnoses(raw: DataFrame, as_written: bool = True) -> DataFrame:
 def lab_rows_kept(raw: DataFrame) -> DataFrame:
     """Lab rows that pass every filter, normalised, before labelling."""
     return (raw
-            .transform(require_columns, ["subject_id", "hadm_id", "itemid", "charttime", "valuenum"])
+            .transform(require_columns,
+                       ["subject_id", "hadm_id", "itemid", "charttime", "valuenum"])
             .transform(filter_range, "valuenum", *LAB_VALUES)
             .withColumns({"charttime": parse_timestamp("charttime"),
                           "valueuom": normalize_label("valueuom"),
@@ -396,7 +397,8 @@ SELECT row_id, subject_id, hadm_id, icustay_id, dbsource,
 FROM (
   SELECT *, row_number() OVER (PARTITION BY icustay_id ORDER BY row_id) AS rn
   FROM (
-    SELECT * REPLACE ({parse_timestamp_sql('intime')} AS intime, {parse_timestamp_sql('outtime')} AS outtime)
+    SELECT * REPLACE ({parse_timestamp_sql('intime')} AS intime,
+                      {parse_timestamp_sql('outtime')} AS outtime)
     FROM icustays
     WHERE subject_id IS NOT NULL AND hadm_id IS NOT NULL AND icustay_id IS NOT NULL
       AND intime IS NOT NULL AND outtime IS NOT NULL

@@ -149,7 +149,8 @@ SELECT {_LAYOUT_SQL} FROM (
 """
 
 _LISTING_DATE = ("CAST(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
-                 "( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') THEN try_cast({c} AS TIMESTAMP) END AS DATE)")
+                 "( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+                 "THEN try_cast({c} AS TIMESTAMP) END AS DATE)")
 
 HARMONIZE_LISTINGS_SQL = f"""
 SELECT {_LAYOUT_SQL} FROM (
