@@ -76,3 +76,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     count = F.coalesce(F.aggregate("_out", F.lit(0), lambda s, x: s + x["n"]), F.lit(0))
     return split.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns
                           if c in columns or c == "text"], count.alias("removed_lines"))
+
+
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated chunks taken out of the texts, without the
+    documents that consisted of nothing else."""
+    cleaned = drop_repeated_lines(docs)
+    emptied = (F.col("removed_lines") > 0) & (F.trim("text") == "")
+    return cleaned.where(~emptied).drop("removed_lines")

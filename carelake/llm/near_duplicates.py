@@ -190,3 +190,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return (found.join(joined, found.doc_id == joined.node, "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each component of near duplicates, with all its columns."""
+    gone = near_duplicates(docs, words, percent).where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, docs.doc_id == F.col("_gone"), "left_anti")

@@ -12,8 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.decontamination import benchmark_leaks
+from carelake.llm.line_dedup import drop_repeated_lines
 from carelake.llm.line_quality import line_quality_scores
+from carelake.llm.near_duplicates import near_duplicates
 from carelake.llm.packing import pack_documents
+from carelake.llm.repeated_text import drop_repeated_text
 from carelake.llm.rule_outliers import rule_outliers
 from carelake.llm.sharding import shard_by_bytes
 from carelake.llm.tables import fold
@@ -60,3 +64,23 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document."""
     return _with_verdict(toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels")),
                          TOXICITY_THRESHOLD)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that shares a passage with a benchmark item, and where."""
+    return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document remains without repeated 200-byte strings."""
+    return drop_repeated_text(_table(spark, folder, "documents")).drop("kept")
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without runs of lines that the corpus repeats."""
+    return drop_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document, over 4-word shingles."""
+    return near_duplicates(_table(spark, folder, "documents"), words=4, percent=80)

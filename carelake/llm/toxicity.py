@@ -19,7 +19,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.tables import labelled_sample, stored
@@ -151,21 +151,15 @@ def _features_of(docs: DataFrame, stems: list[str]) -> DataFrame:
     return docs.mapInArrow(measure, ", ".join(fields + [f"{c} double" for c in FEATURES]))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, max_label_rows: int = 20_000) -> DataFrame:
-    """doc_id and ``score`` (0 to 1, higher: toxic likelier) of every document.
-
-    At most ``max_label_rows`` labelled documents are learned from, none of them
-    in the held-out fold. Null texts count as empty; repeated rows are scored
-    each; other columns are ignored. Where the labels hold no toxic or no clean
-    document, every score is the share of toxic ones (0 without labels).
-    """
+def _scored(docs: DataFrame, labels: DataFrame, max_label_rows: int, carried: Column) -> DataFrame:
+    """``carried`` as column row, and the score, of every document."""
+    rows = docs.select("text", carried.alias("row"))
     sample = F.broadcast(labelled_sample(labels, "toxic", max_label_rows))
     marked = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                     .join(sample, "doc_id"), "toxicity-sample")
     found = {r.label: r["count"] for r in marked.groupBy("label").count().collect()}
-    ids = docs.select("doc_id", "text")
     if len(found) < 2:
-        return ids.select("doc_id", F.lit(float(found.get(1, 0) > 0)).alias("score"))
+        return rows.select("row", F.lit(float(found.get(1, 0) > 0)).alias("score"))
 
     stems = abusive_stems(marked)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
@@ -185,5 +179,23 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_label_rows: int = 20
         held_back = train
     curve = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(
         raw(held_back).select("raw", F.col("label").cast("double").alias("label")))
-    return curve.transform(raw(_features_of(ids, stems)).select("doc_id", "raw")).select(
-        "doc_id", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))
+    return curve.transform(raw(_features_of(rows, stems)).select("row", "raw")).select(
+        "row", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, max_label_rows: int = 20_000) -> DataFrame:
+    """doc_id and ``score`` (0 to 1, higher: toxic likelier) of every document.
+
+    At most ``max_label_rows`` labelled documents are learned from, none of them
+    in the held-out fold. Null texts count as empty; repeated rows are scored
+    each; other columns are ignored. Where the labels hold no toxic or no clean
+    document, every score is the share of toxic ones (0 without labels).
+    """
+    return _scored(docs, labels, max_label_rows, F.col("doc_id")).withColumnRenamed("row", "doc_id")
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
+                  max_label_rows: int = 20_000) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    return _scored(docs, labels, max_label_rows, whole).where(F.col("score") < threshold).select("row.*")
