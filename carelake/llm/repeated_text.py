@@ -45,15 +45,14 @@ def anchors(block: TextBlock, length: int, size: int) -> dict[str, np.ndarray]:
     n = len(block.data) - size + 1
     if n < 1 or not (last >= block.offsets[:-1]).any():
         return {k: np.zeros(0, np.int64) for k in ("text", "start", "end", "at")}
-    at = np.arange(n, dtype=np.int64)
     # The anchor is the part with the smallest hash, or the leftmost such part.
-    low = block.hashes(at, at + size) >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
+    low = block.window_hashes(size) >> np.uint64(32) << np.uint64(32) | np.arange(n, dtype=np.uint64)
     width, done = length - size + 1, 1
     while done < width:
         step = min(done, width - done)
         low = np.minimum(low[:-step], low[step:])
         done += step
-    text = np.searchsorted(block.offsets, np.arange(len(low)), "right") - 1
+    text = np.repeat(np.arange(len(block)), np.diff(block.offsets))[:len(low)]
     inside = np.flatnonzero(np.arange(len(low)) <= last[text])
     pick, text = (low[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64), text[inside]
     new = np.ones(len(pick), bool)
@@ -101,7 +100,7 @@ _KEY = ("_doc", "_text")
 
 
 def _same_text(left: DataFrame, right: DataFrame) -> Column:
-    return left["doc_id"].eqNullSafe(right["_doc"]) & (F.xxhash64(left["text"]) == right["_text"])
+    return left["doc_id"].eqNullSafe(right["_doc"]) & (F.crc32(left["text"].cast("binary")) == right["_text"])
 
 
 def _stretches(docs: DataFrame, length: int, size: int) -> DataFrame:
@@ -117,26 +116,26 @@ def _stretches(docs: DataFrame, length: int, size: int) -> DataFrame:
                  *(rows.column(c).take(pa.array(s["text"])) for c in _KEY), pa.array(number, pa.int32())],
                 names=["anchor", "whole", *_KEY, "number"])
 
-    return docs.select("text", F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text")).mapInArrow(
+    return docs.select("text", F.col("doc_id").alias("_doc"), F.crc32(F.col("text").cast("binary")).alias("_text")).mapInArrow(
         pick, "anchor long, whole int, _doc long, _text long, number int")
 
 
 def repeated_ranges(docs: DataFrame, length: int, size: int) -> DataFrame:
     """_doc, _text and the ranges (first, last) of starts of repeated strings."""
     found = _stretches(docs, length, size)
-    often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    shared = found.join(often, "anchor")
-    place = F.struct(*_KEY, "number")
-    kinds = shared.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("first"))
-    crowd = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
-    # One stretch of each kind goes on where an anchor has several.
-    goes_on = F.when(F.col("kinds") > 1, F.when(
-        (F.col("times") == 1) | place.eqNullSafe(F.col("first")),
-        F.when(F.col("kinds") > STRETCHES, _CROWDED).otherwise(_SEAM)))
-    marks = (shared.join(kinds, ["anchor", "whole"]).join(crowd, "anchor")
-             .select(*_KEY, "number", (F.col("times") > 1).alias("is_whole"), goes_on.alias("next"))
-             .where("is_whole OR next IS NOT NULL")
-             .groupBy(*_KEY).agg(F.collect_list(F.struct("number", "is_whole", "next")).alias("marks")))
+    times = found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("times"))
+    crowds = (times.groupBy("anchor").agg(F.sum("times").alias("n"), F.count(F.lit(1)).alias("kinds"))
+              .where("n > 1").select("anchor", "kinds"))
+    shared = found.join(times.join(crowds, "anchor"), ["anchor", "whole"])
+    # Where an anchor has several kinds of stretches, one of each kind goes on.
+    goes_on = F.when(F.col("kinds") > STRETCHES, _CROWDED).otherwise(_SEAM)
+    every = shared.select(*_KEY, "number", (F.col("times") > 1).alias("is_whole"),
+                          F.when((F.col("kinds") > 1) & (F.col("times") == 1), goes_on).alias("next"))
+    one_each = (shared.where("kinds > 1 AND times > 1").groupBy("anchor", "whole", "kinds")
+                .agg(F.min(F.struct(*_KEY, "number")).alias("first"))
+                .select("first.*", F.lit(False).alias("is_whole"), goes_on.alias("next")))
+    marks = (every.union(one_each).groupBy(*_KEY)
+             .agg(F.collect_list(F.struct("number", "is_whole", "next")).alias("marks")))
     texts = docs.join(marks, _same_text(docs, marks)).select(*_KEY, "text", "marks")
 
     def open_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +199,7 @@ def repeated_ranges(docs: DataFrame, length: int, size: int) -> DataFrame:
         F.collect_set(F.struct("first", "last")).alias("ranges"))
 
 
-def drop_repeated_text(docs: DataFrame, length: int = 200, anchor_size: int = 100) -> DataFrame:
+def drop_repeated_text(docs: DataFrame, length: int = 200, anchor_size: int = 80) -> DataFrame:
     """What is left of every text, as bytes.
 
     Returns doc_id, n_bytes (UTF-8 bytes of the text), n_removed, n_spans (maximal

@@ -116,16 +116,26 @@ class TextBlock:
         ends[first[1:] - 1] = self.offsets[1:]
         return starts, ends, first
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """64-bit hashes of byte ranges; equal bytes give equal hashes wherever
-        they stand."""
-        n = len(self.data)
+    def _sums(self) -> np.ndarray:
+        """Running sums of byte values, each weighted by its place."""
         if self._prefix is None:
+            n = len(self.data)
             self._prefix = np.zeros(n + 1, np.uint64)
             np.cumsum(_BYTE_VALUE[self.data] * _power_table(_BASE, n), out=self._prefix[1:])
-        plain = (self._prefix[ends] - self._prefix[starts]) * _power_table(_INVERSE, n + 1)[starts]
+        return self._prefix
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """64-bit hashes of byte ranges; equal bytes give equal hashes wherever
+        they stand."""
+        total = self._sums()
+        plain = (total[ends] - total[starts]) * _power_table(_INVERSE, len(total))[starts]
         return mix(plain + (ends - starts).astype(np.uint64))
 
+    def window_hashes(self, size: int) -> np.ndarray:
+        """:meth:`hashes` of every range of ``size`` bytes."""
+        total = self._sums()
+        return mix((total[size:] - total[:-size]) * _power_table(_INVERSE, len(total))[:-size] + np.uint64(size))
+
 
 def windows(values: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` neighbouring values within each text.
