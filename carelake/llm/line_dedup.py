@@ -46,7 +46,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     first = (chunks.select("hash", place.alias("place")).groupBy("hash")
              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
              .select("hash", "first"))
-    repeated = chunks.join(first, "hash").withColumn("is_first", place.eqNullSafe(F.col("first")))
+    repeated = stored(chunks.join(first, "hash").withColumn("is_first", place.eqNullSafe(F.col("first"))),
+                      "chunk-candidates")
     kept = repeated.where("is_first").select(F.xxhash64("first").alias("to"), "first", "chunk").toDF("to", "kept", "bytes")
     return (repeated.where("NOT is_first").withColumn("to", F.xxhash64("first")).join(kept.distinct(), "to")
             .where(F.col("first").eqNullSafe(F.col("kept")) & (F.col("chunk") == F.col("bytes")))
