@@ -22,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.suffix_array import suffix_array
 from carelake.llm.tables import stored
-from carelake.llm.text_arrays import TextBlock, blocks
+from carelake.llm.text_arrays import BLOCK_BYTES, TextBlock, blocks
 
 # Different stretches around one anchor up to which a suffix array is built.
 STRETCHES = 2_000
@@ -99,8 +99,36 @@ def _ranges(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 _KEY = ("_doc", "_text")
 
 
-def _same_text(left: DataFrame, right: DataFrame) -> Column:
-    return left["doc_id"].eqNullSafe(right["_doc"]) & (F.crc32(left["text"].cast("binary")) == right["_text"])
+def _with_texts(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``found`` (one row per text) joined to the texts, which are moved
+    compressed; :func:`_unpacked` restores them."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in blocks(batches):
+            raw = memoryview(block.data)
+            packed = [pa.compress(raw[a:b], "zstd", asbytes=True) for a, b in zip(
+                block.offsets.tolist(), block.offsets[1:].tolist(), strict=False)]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), rows.column("crc"), pa.array(np.diff(block.offsets)), pa.array(packed, pa.binary())],
+                names=["doc_id", "crc", "size", "packed"])
+
+    texts = docs.select("doc_id", "text", F.crc32(F.col("text").cast("binary")).alias("crc")).mapInArrow(
+        pack, "doc_id long, crc long, size long, packed binary")
+    return texts.join(found, texts.doc_id.eqNullSafe(found["_doc"]) & (texts.crc == found["_text"]), how)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
+    """Like :func:`blocks`, for rows that hold their text compressed."""
+    for batch in batches:
+        total = np.cumsum(batch.column("size").to_numpy())
+        start = 0
+        while start < len(total):
+            before = total[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(total, before + BLOCK_BYTES, "right")))
+            rows = batch.slice(start, end - start)
+            raw = b"".join(pa.decompress(p, n, "zstd", asbytes=True) for p, n in zip(
+                rows.column("packed").to_pylist(), rows.column("size").to_pylist(), strict=True))
+            yield rows, TextBlock(np.frombuffer(raw, np.uint8), np.append(0, total[start:end] - before))
+            start = end
 
 
 def _stretches(docs: DataFrame, length: int, size: int) -> DataFrame:
@@ -126,7 +154,7 @@ def repeated_ranges(docs: DataFrame, length: int, size: int) -> DataFrame:
     times = found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("times"))
     crowds = (times.groupBy("anchor").agg(F.sum("times").alias("n"), F.count(F.lit(1)).alias("kinds"))
               .where("n > 1").select("anchor", "kinds"))
-    shared = found.join(times.join(crowds, "anchor"), ["anchor", "whole"])
+    shared = stored(found.join(times.join(crowds, "anchor"), ["anchor", "whole"]), "shared-stretches")
     # Where an anchor has several kinds of stretches, one of each kind goes on.
     goes_on = F.when(F.col("kinds") > STRETCHES, _CROWDED).otherwise(_SEAM)
     every = shared.select(*_KEY, "number", (F.col("times") > 1).alias("is_whole"),
@@ -136,12 +164,12 @@ def repeated_ranges(docs: DataFrame, length: int, size: int) -> DataFrame:
                 .select("first.*", F.lit(False).alias("is_whole"), goes_on.alias("next")))
     marks = (every.union(one_each).groupBy(*_KEY)
              .agg(F.collect_list(F.struct("number", "is_whole", "next")).alias("marks")))
-    texts = docs.join(marks, _same_text(docs, marks)).select(*_KEY, "text", "marks")
+    texts = _with_texts(docs, marks, "inner").select(*_KEY, "size", "packed", "marks")
 
     def open_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ranges of whole stretches, the bytes of seams, and single strings of
         crowded anchors, told apart by ``kind``."""
-        for rows, block in blocks(batches):
+        for rows, block in _unpacked(batches):
             s = anchors(block, length, size)
             base = np.searchsorted(s["text"], np.arange(len(block)))
             marks = rows.column("marks")
@@ -209,11 +237,10 @@ def drop_repeated_text(docs: DataFrame, length: int = 200, anchor_size: int = 80
     ignored.
     """
     ranges = stored(repeated_ranges(docs.select("doc_id", "text"), length, anchor_size), "repeated-ranges")
-    texts = docs.select("doc_id", "text")
-    joined = texts.join(ranges, _same_text(texts, ranges), "left").select("doc_id", "text", "ranges")
+    joined = _with_texts(docs, ranges, "left").select("doc_id", "size", "packed", "ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, block in blocks(batches):
+        for rows, block in _unpacked(batches):
             raw, out = block.data.tobytes(), []
             for a, b, ranges in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist(),
                                     rows.column("ranges").to_pylist(), strict=True):
