@@ -18,7 +18,7 @@ ColumnOrName = Column | str
 WHITESPACE_CLASS = " \\t\\n\\x0B\\f\\r"
 
 # A timestamp written as yyyy-MM-dd HH:mm:ss, or a bare yyyy-MM-dd date.
-DATE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c: ColumnOrName) -> Column:

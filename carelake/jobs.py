@@ -70,13 +70,17 @@ def _written(spark: SparkSession, raw_dir: str, job: str, df: DataFrame) -> Data
 
 
 def cleanse_admissions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Cleansed admissions, written as Parquet and read back."""
+    """Cleansed admissions, written as Parquet and read back. The counts per admission type
+    before recoding are written beside them as ``admission_type_counts``."""
+    _written(spark, raw_dir, "admission_type_counts", admission_type_distribution(spark, raw_dir))
     return _written(spark, raw_dir, "cleansed_admissions", _admissions(spark, raw_dir))
 
 
 def cleanse_patients(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cleansed patients (typed dates, plausible birth years, gender M/F/UNKNOWN, age at
-    2025-01-01), written as Parquet and read back."""
+    2025-01-01), written as Parquet and read back. The NULL counts per column are written
+    beside them as ``patient_null_counts``."""
+    _written(spark, raw_dir, "patient_null_counts", patient_null_profile(spark, raw_dir))
     return _written(spark, raw_dir, "cleansed_patients", _patients(spark, raw_dir))
 
 
@@ -116,8 +120,12 @@ def patient_null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_cleansing(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The whole cleansing job; one row per written table with its row count."""
+    """The whole cleansing job; one row per written table with its row count. Both
+    diagnostics are written too, as ``admission_type_counts`` and ``patient_null_counts``."""
     run = _cleansing_run(spark, raw_dir)
+    _written(spark, raw_dir, "admission_type_counts", run.admission_types)
+    _written(spark, raw_dir, "patient_null_counts", spark.createDataFrame(
+        [tuple(run.patient_nulls.values())], ", ".join(f"`{c}` long" for c in run.patient_nulls)))
     return publish.rows_of(run.rows_written, spark, "rows_written")
 
 
@@ -396,8 +404,10 @@ def profile_table(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _stream_source(raw_dir: str, name: str) -> str:
-    """Glob matching a raw table delivered as one file or as a folder."""
-    return raw_table_path(raw_dir, name) + "*"
+    """Pattern that matches exactly one raw table, delivered as a file or a
+    folder (file streams take a single file only through a pattern)."""
+    path = raw_table_path(raw_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def _run_stream(query) -> None:
@@ -424,12 +434,12 @@ def lab_stream_item_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def lab_stream_hourly_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Lab rows per test and wall-clock hour over the lab stream, hours closed after a
-    lateness allowance."""
+    """Lab rows per test and wall-clock hour over the lab stream, with late rows
+    counted apart."""
     base = output_dir(spark, "lab_stream_hourly_counts", raw_dir)
     _run_stream(labs_stream.lab_hourly_counts_stream(
         spark, _stream_source(raw_dir, "labevents"), f"{base}/table", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table")
+    return labs_stream.read_hourly_counts(spark, f"{base}/table")
 
 
 def admissions_stream_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:

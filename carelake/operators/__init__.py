@@ -22,7 +22,6 @@ from carelake.operators.tables import (
     filter_ordered,
     filter_ordered_or_open,
     filter_range,
-    fits_broadcast,
     flatten_fields,
     keep_first_by_key,
     lookup_join,
@@ -43,7 +42,7 @@ from carelake.operators.tables import (
 __all__ = [
     "add_constants", "count_by", "dedup_by_key", "derive_columns",
     "drop_columns", "drop_empty_rows", "filter_numeric_code", "filter_ordered",
-    "filter_ordered_or_open", "filter_range", "fits_broadcast", "flatten_fields",
+    "filter_ordered_or_open", "filter_range", "flatten_fields",
     "keep_first_by_key", "lookup_join", "mean_by", "next_within_key", "null_profile",
     "null_profile_long", "numeric_code_pattern", "preview", "profile_table",
     "rate_by", "rename_columns", "repartition_rows", "repeated_keys",

@@ -2,9 +2,7 @@
 deduplication, ordering and set operations.
 
 Each is a plain ``DataFrame -> DataFrame`` function meant to be chained with
-``DataFrame.transform``. None of them triggers a Spark job, except
-``lookup_join``, which first checks that the dimension is small enough to
-broadcast.
+``DataFrame.transform``. None of them triggers a Spark job.
 """
 
 from __future__ import annotations
@@ -17,9 +15,6 @@ from pyspark.sql import types as T
 
 from carelake.functions.columns import is_missing
 
-# Largest dimension, in rows, that ``lookup_join`` ships to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 # ---------------------------------------------------------------- filters
 
@@ -112,25 +107,15 @@ def flatten_fields(df: DataFrame, mapping: Mapping[str, str],
 # ------------------------------------------------------------------ joins
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most
-    ``max_rows + 1`` rows to find out."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on: str, cols: Sequence[str],
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup_join(fact: DataFrame, dim: DataFrame, on: str, cols: Sequence[str]) -> DataFrame:
     """Left outer equi-join adding dimension columns to every fact row.
 
     Unmatched rows get NULLs and a key listed twice in the dimension gives two
-    rows; the key column comes first. The dimension is broadcast only after a
-    row-count check; a larger one falls back to a shuffle join, where adaptive
-    execution splits skewed fact keys.
+    rows; the key column comes first. Spark broadcasts a dimension whose bytes
+    stay under its threshold and shuffles a larger one, where adaptive execution
+    splits skewed fact keys.
     """
-    small = dim.select(on, *cols)
-    if fits_broadcast(small, max_broadcast_rows):
-        small = F.broadcast(small)
-    return fact.join(small, on=on, how="left")
+    return fact.join(dim.select(on, *cols), on=on, how="left")
 
 
 # ---------------------------------------------------------- deduplication

@@ -74,11 +74,17 @@ def referential_integrity_report(tables: Mapping[str, DataFrame],
         .filter(F.col("id").isNotNull())
         for parent, pcol in parent_refs]).distinct().withColumn("known", F.lit(True))
     joined = child_ids.join(parent_ids, ["ref", "id"], "left")
-    return (joined.groupBy("child_table", "column_name")
-            .agg(F.sum("n").alias("rows"),
-                 F.sum(F.when(F.col("id").isNull(), F.col("n")).otherwise(0)).alias("null_ids"),
-                 F.sum(F.when(F.col("id").isNotNull() & F.col("known").isNull(), F.col("n"))
-                       .otherwise(0)).alias("orphan_rows")))
+    # One row of zeros per check, so that an empty table is reported too.
+    zeros = child_ids.sparkSession.createDataFrame(
+        [(child, col, 0, 0, 0) for child, col, _, _ in checks],
+        "child_table string, column_name string, rows long, null_ids long, orphan_rows long")
+    missing, known = F.col("id").isNull(), F.col("known").isNotNull()
+    counted = joined.select(
+        "child_table", "column_name", F.col("n").alias("rows"),
+        F.when(missing, F.col("n")).otherwise(0).alias("null_ids"),
+        F.when(~missing & ~known, F.col("n")).otherwise(0).alias("orphan_rows"))
+    return (counted.unionByName(zeros).groupBy("child_table", "column_name")
+            .agg(*[F.sum(c).alias(c) for c in ("rows", "null_ids", "orphan_rows")]))
 
 
 def duplicate_rows(df: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:
@@ -95,7 +101,9 @@ def duplicate_rows(df: DataFrame, table_name: str, key: Sequence[str]) -> DataFr
     else:
         per_key = versions.select(F.lit(1).cast("long").alias("versions"), "n",
                                   F.lit(False).alias("conflict"))
-    return (per_key.agg(F.sum("n").alias("rows"), F.sum("versions").alias("distinct_rows"),
+    none = F.lit(0).cast("long")
+    return (per_key.agg(F.coalesce(F.sum("n"), none).alias("rows"),
+                        F.coalesce(F.sum("versions"), none).alias("distinct_rows"),
                         F.count_if("conflict").alias("conflicting_keys"))
             .select(F.lit(table_name).alias("table_name"), "rows", "distinct_rows",
                     (F.col("rows") - F.col("distinct_rows")).alias("copies"),

@@ -10,6 +10,7 @@ instead of a second scan.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,13 +43,16 @@ def workspace_dir(spark: SparkSession) -> str:
     """The shared folder this session may write intermediate tables to.
 
     It is the cluster-wide ``spark.checkpoint.dir``; when a session names none,
-    a folder inside its SQL warehouse, which the cluster also shares. Jobs
-    never fall back to a machine-local temporary folder.
+    a folder inside its SQL warehouse. A warehouse on a local disk only serves
+    a local session: on a cluster the job stops and asks for the setting.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) \
         or spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_carelake_work"
+        master = spark.sparkContext.master
+        if path.startswith(("file:", "/")) and not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return path.rstrip("/")
 
 
@@ -72,6 +76,11 @@ def cast_by_name(df: DataFrame, types: Mapping[str, str],
     Unknown columns pass through unchanged. With ``declared_order`` the known
     columns come first in the order of ``types``, then the others as found."""
     current = dict(df.dtypes)
+    declared = {c.lower(): c for c in types}
+    found = {c: declared[c.lower()] for c in current if c not in types and c.lower() in declared}
+    if found:  # headers in another case take the declared names
+        df = df.withColumnsRenamed(found)
+        current = dict(df.dtypes)
     names = list(current)
     if declared_order:
         names = [c for c in types if c in current] + [c for c in names if c not in types]
@@ -102,6 +111,9 @@ def scan_csv(spark: SparkSession, path: str,
           .option("multiLine", str(multiline).lower())
           .option("nullValue", _CSV_NULL_MARKER)
           .option("inferSchema", "false")
+          # A file whose header has another order stops the read instead of
+          # putting values into the wrong columns.
+          .option("enforceSchema", "false")
           .csv(path))
     return cast_by_name(df, types or {}, declared_order)
 

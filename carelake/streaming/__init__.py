@@ -9,10 +9,11 @@ from carelake.streaming.labs import (
     cleanse_lab_stream,
     lab_hourly_counts_stream,
     lab_item_counts_stream,
+    read_hourly_counts,
     raw_stream,
 )
 
 __all__ = [
     "admissions_upsert_stream", "cleanse_lab_stream", "lab_hourly_counts_stream",
-    "lab_item_counts_stream", "latest_per_admission", "raw_stream", "read_current",
+    "lab_item_counts_stream", "latest_per_admission", "raw_stream", "read_current", "read_hourly_counts",
 ]

@@ -86,29 +86,48 @@ def lab_hourly_counts_stream(spark: SparkSession, source: str, sink: str, checkp
                              lateness: str = "2 hours", available_now: bool = True,
                              processing_time: str | None = None,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Kept lab rows per test and event-time hour.
-
-    Hours are wall-clock hours of the zone-free ``charttime``. An hour is
-    closed, and appended once to ``sink``, when the watermark (the end of the
-    latest hour seen minus ``lateness``) passes its end; rows arriving after
-    that are not counted. Rows whose time does not parse have no hour. The
-    hour end is turned into a session-zone timestamp only because watermarks
-    need one; the output is zone-free again.
+    """Kept lab rows per test and wall-clock hour of the zone-free ``charttime``.
+
+    Each micro-batch writes its own counts to ``sink``; :func:`read_hourly_counts`
+    adds them up, so the totals don't depend on how files fall into batches. Rows
+    of an hour that ended more than ``lateness`` before the latest hour of earlier
+    batches are counted as late as well. Rows without a time have no hour. A
+    batch that is replayed after a failure replaces its own counts.
     """
-    one_hour = F.expr("INTERVAL 1 HOUR")
-    rows = (lab_rows_kept(raw_stream(spark, "labevents", source, max_files_per_trigger))
-            .filter(F.col("charttime").isNotNull())
-            .withColumn("hour_end", (F.date_trunc("hour", "charttime") + one_hour)
-                        .cast("timestamp")))
-    hourly = (rows.withWatermark("hour_end", lateness)
-              .groupBy("hour_end", "itemid")
-              .agg(F.count(F.lit(1)).alias("n_rows"))
-              .select((F.col("hour_end").cast("timestamp_ntz") - one_hour).alias("hour_start"),
-                      F.col("hour_end").cast("timestamp_ntz").alias("hour_end"),
-                      "itemid", "n_rows"))
-    writer = (hourly.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return start_query(writer, available_now, processing_time).start(sink)
+    rows = lab_rows_kept(raw_stream(spark, "labevents", source, max_files_per_trigger))
+    hour = F.to_date("charttime").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("charttime"))
+    hours = rows.where("charttime IS NOT NULL").select("itemid", hour.alias("hour_start"))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        latest = None
+        if epoch_id:
+            earlier = session.read.schema(_HOURLY).parquet(sink).where(F.col("batch") < epoch_id)
+            latest = earlier.agg(F.max("hour_start")).first()[0]
+        late = F.lit(False) if latest is None else (
+            F.col("hour_start") < F.lit(str(latest)).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness}"))
+        (batch.groupBy("hour_start", "itemid")
+         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("late_rows"))
+         .write.mode("overwrite").parquet(f"{sink}/batch={epoch_id}"))
+
+    writer = hours.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return start_query(writer, available_now, processing_time).start()
+
+
+_HOURLY = "hour_start timestamp_ntz, itemid long, n_rows long, late_rows long, batch long"
+
+
+def read_hourly_counts(spark: SparkSession, sink: str, lateness: str = "2 hours") -> DataFrame:
+    """Rows and late rows per hour and test over all batches so far; ``closed``
+    tells whether the lateness allowance of the hour has passed."""
+    counts = spark.read.schema(_HOURLY).parquet(sink)
+    latest = counts.agg(F.max("hour_start").alias("latest"))
+    return (counts.groupBy("hour_start", "itemid")
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("late_rows").alias("late_rows"))
+            .join(F.broadcast(latest))
+            .select("hour_start", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"),
+                    "itemid", "n_rows", "late_rows",
+                    (F.col("hour_start") < F.col("latest") - F.expr(f"INTERVAL {lateness}")).alias("closed")))
 
 
 # DuckDB restatement of the final per-test counts over the whole extract.

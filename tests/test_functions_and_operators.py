@@ -134,17 +134,28 @@ def test_word_count_tokens(spark):
     assert got == expected
 
 
-def test_lookup_join_fallback_matches_broadcast(spark):
+def test_lookup_join_leaves_the_strategy_to_spark(spark):
     # One hot key, an unknown key, a NULL key and a key listed twice.
     fact = spark.createDataFrame([(1, i) for i in range(3000)] + [(2, 1), (9, 2), (None, 3)],
                                  "k long, v long").repartition(5)
-    dim = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (3, "c")], "k long, label string")
-    small = lookup_join(fact, dim, "k", ["label"])
-    large = lookup_join(fact, dim, "k", ["label"], max_broadcast_rows=1)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" not in large._jdf.queryExecution().sparkPlan().toString()
-    assert sorted(small.collect(), key=repr) == sorted(large.collect(), key=repr)
-    assert large.count() == 3000 + 2 + 1 + 1
+    dim = spark.sql("SELECT * FROM VALUES (1L, 'a'), (2L, 'b'), (2L, 'b2'), (3L, 'c') AS t(k, label)")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    usual, rows = spark.conf.get(name), []
+    try:
+        for threshold, broadcast in ((usual, True), ("-1", False)):
+            spark.conf.set(name, threshold)
+            joined = lookup_join(fact, dim, "k", ["label"])
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert ("BroadcastHashJoin" in plan) is broadcast
+            rows.append(sorted(joined.collect(), key=repr))
+    finally:
+        spark.conf.set(name, usual)
+    assert rows[0] == rows[1] and len(rows[0]) == 3000 + 2 + 1 + 1
+
+
+def test_times_with_a_trailing_newline_are_not_times(spark):
+    df = spark.createDataFrame([("2015-01-01",), ("2015-01-01\n",), ("2015-01-01 10:00:00\n",)], "t string")
+    assert [r[0] is None for r in df.select(parse_timestamp("t")).collect()] == [False, True, True]
 
 
 def _python_parse(text):

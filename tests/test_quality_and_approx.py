@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carelake import jobs
 from carelake.plans import approx, cleansing, quality, records
 from carelake.sources.io import read_raw
-from carelake.sources.schemas import RAW_TYPES
+from carelake.sources.schemas import RAW_TABLES, RAW_TYPES
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -97,3 +97,12 @@ def test_latest_records_are_idempotent(spark, raw_dir):
     assert_same_rows(spark_rows(merged), expected)
     assert once.groupBy("hadm_id").count().filter("count > 1").count() == 0
     assert once.filter("hadm_id IS NULL").count() == 0
+
+
+def test_reports_on_empty_tables_hold_zeros(spark, raw_dir):
+    tables = {t: read_raw(spark, raw_dir, t, RAW_TYPES.get(t)).limit(0) for t in RAW_TABLES}
+    rows = quality.referential_integrity_report(tables).collect()
+    assert len(rows) == len(quality.INTEGRITY_CHECKS)
+    assert all(tuple(r)[2:] == (0, 0, 0) for r in rows)
+    copies = quality.duplicate_row_report(tables, quality.NATURAL_KEYS).collect()
+    assert all(tuple(r)[1:] == (0, 0, 0, 0) for r in copies)

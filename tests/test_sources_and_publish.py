@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from carelake import jobs
 from carelake.plans import cleansing, publish, reports, sql_reports
@@ -146,3 +147,14 @@ def test_cluster_by_sorts_each_file_without_changing_rows(spark, raw_dir):
     for f in a.inputFiles():
         items = pq.read_table(f.replace("file://", ""), columns=["itemid"]).column(0).to_pylist()
         assert items == sorted(items)
+
+
+def test_csv_headers_in_any_case_but_one_order(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a/1.csv").write_text("SUBJECT_ID,Note\n7,x\n")
+    read = io.scan_csv(spark, str(tmp_path / "a"), {"subject_id": "bigint"})
+    assert read.dtypes == [("subject_id", "bigint"), ("Note", "string")]
+    assert [tuple(r) for r in read.collect()] == [(7, "x")]
+    (tmp_path / "a/2.csv").write_text("Note,SUBJECT_ID\nlonger text,8\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        io.scan_csv(spark, str(tmp_path / "a"), {"subject_id": "bigint"}).collect()

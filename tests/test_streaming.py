@@ -18,6 +18,7 @@ from carelake.streaming import (
     lab_hourly_counts_stream,
     lab_item_counts_stream,
     read_current,
+    read_hourly_counts,
 )
 from tests.compare import assert_same_rows, spark_rows
 
@@ -78,24 +79,23 @@ def test_admissions_upsert_latest_delivery_wins(spark, raw_dir):
     assert_same_rows(spark_rows(out), spark_rows(expected))
 
 
-def test_hourly_counts_match_brute_force_for_closed_hours(spark, raw_dir):
+def test_hourly_counts_do_not_depend_on_batches(spark, raw_dir):
     base = tempfile.mkdtemp(prefix="carelake-stream-")
     labs = read_raw(spark, raw_dir, "labevents", RAW_TYPES["labevents"])
-    source, sink, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
-    labs.write.parquet(source)
-    run(lab_hourly_counts_stream(spark, source, sink, ckpt, lateness="2 hours"))
-    out = spark.read.parquet(sink)
-    # One input batch: nothing is late, so every emitted hour is complete.
+    labs.repartition(4, "row_id").write.parquet(f"{base}/in")
     kept = cleansing.lab_rows_kept(labs).filter(F.col("charttime").isNotNull())
-    brute = (kept.groupBy(F.date_trunc("hour", "charttime").cast("timestamp_ntz").alias("hour_start"),
-                          "itemid").agg(F.count(F.lit(1)).alias("n_rows")))
-    emitted = out.select("hour_start", "itemid", "n_rows")
-    assert out.count() > 0
-    assert emitted.subtract(brute).count() == 0
-    assert out.filter(F.col("hour_end") != F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
-
-
-def test_hourly_counts_drop_rows_later_than_the_allowance(spark):
+    brute = (kept.groupBy(F.date_format("charttime", "yyyy-MM-dd HH").alias("hour"), "itemid")
+             .agg(F.count(F.lit(1)).alias("n_rows")))
+    for files in (1, 100):
+        sink = f"{base}/out-{files}"
+        run(lab_hourly_counts_stream(spark, f"{base}/in", sink, f"{base}/ckpt-{files}",
+                                     max_files_per_trigger=files))
+        out = read_hourly_counts(spark, sink)
+        assert_same_rows(spark_rows(out.select(F.date_format("hour_start", "yyyy-MM-dd HH"), "itemid", "n_rows")),
+                         spark_rows(brute))
+
+
+def test_hourly_counts_tell_late_rows_and_keep_wall_clock_hours(spark):
     base = tempfile.mkdtemp(prefix="carelake-stream-")
     source, sink, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
     cols = list(RAW_TYPES["labevents"])
@@ -106,10 +106,16 @@ def test_hourly_counts_drop_rows_later_than_the_allowance(spark):
         rows = [(i, 1, 10, 50800, t, "1", 1.0, "mg", None) for i, t in enumerate(times)]
         spark.createDataFrame(rows, ddl).select(*cols).coalesce(1).write.mode("append").parquet(source)
 
-    batch(["2015-01-01 10:10:00", "2015-01-01 10:20:00", "2015-01-01 13:05:00"])
-    run(lab_hourly_counts_stream(spark, source, sink, ckpt, lateness="2 hours"))
-    # 10:30 belongs to an hour already closed (watermark 12:00); 12:30 does not.
-    batch(["2015-01-01 10:30:00", "2015-01-01 12:30:00"])
-    run(lab_hourly_counts_stream(spark, source, sink, ckpt, lateness="2 hours"))
-    out = [tuple(r) for r in spark.read.parquet(sink).orderBy("hour_start").collect()]
-    assert out == [(dt.datetime(2015, 1, 1, 10), dt.datetime(2015, 1, 1, 11), 50800, 2)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Clocks went forward at 02:00 on this day; the hospital's text did not.
+        batch(["2015-03-08 01:10:00", "2015-03-08 02:20:00", "2015-03-08 05:05:00"])
+        run(lab_hourly_counts_stream(spark, source, sink, ckpt))
+        batch(["2015-03-08 02:30:00", "2015-03-08 04:30:00"])
+        run(lab_hourly_counts_stream(spark, source, sink, ckpt))
+        out = [(r.hour_start.hour, r.hour_end.hour, r.n_rows, r.late_rows, r.closed)
+               for r in read_hourly_counts(spark, sink).orderBy("hour_start").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert out == [(1, 2, 1, 0, True), (2, 3, 2, 1, True), (4, 5, 1, 0, False), (5, 6, 1, 0, False)]
