@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     j.add_argument("--out", help="Parquet folder to write the result to")
     pub = sub.add_parser("publish", help="cleanse and register the tables and report views")
     pub.add_argument("raw_dir")
-    pub.add_argument("--database", default=jobs.CLINICAL_DATABASE)
+    pub.add_argument("--database", help="SQL database; the current one by default")
     sub.add_parser("list", help="list the job names")
     args = parser.parse_args(argv)
 

@@ -372,23 +372,21 @@ def land_raw_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return publish.land_raw_extracts(spark, tables, output_dir(spark, "landing", raw_dir))
 
 
-# SQL database holding the published cleansed tables.
-CLINICAL_DATABASE = "clinical"
-
-
 def _cleansing_run(spark: SparkSession, raw_dir: str) -> cleansing.CleansingRun:
     return cleansing.run_cleansing(spark, raw_dir, output_dir(spark, "cleansing", raw_dir),
-                                   database=CLINICAL_DATABASE)
+                                   database=spark.catalog.currentDatabase())
 
 
 def register_external_tables(spark: SparkSession, raw_dir: str,
-                             database: str = CLINICAL_DATABASE) -> DataFrame:
+                             database: str | None = None) -> DataFrame:
     """Runs the cleansing job, registers its five outputs in SQL under their
-    table names, adds the report views over them, and reports the rows SQL
-    sees under each table name."""
+    table names (in the current database unless one is named), adds the report
+    views over them, and reports the rows SQL sees under each table name."""
     run = _cleansing_run(spark, raw_dir)
-    catalog_dir = output_dir(spark, "catalog", raw_dir)
-    publish.ensure_database(spark, database, f"{catalog_dir}/{database}.db")
+    if database:
+        catalog_dir = output_dir(spark, "catalog", raw_dir)
+        publish.ensure_database(spark, database, f"{catalog_dir}/{database}.db")
+    database = database or spark.catalog.currentDatabase()
     counts = publish.register_tables(spark, run.outputs, database)
     sql_reports.create_report_views(spark, database)
     return counts

@@ -78,9 +78,7 @@ SCAN_JSON_SQL = "SELECT * FROM facility_listings"
 
 def external_table_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The raw ICU stays registered as an external SQL table and queried."""
-    path = output_dir(spark, "external_icustays", raw_dir)
-    sink_parquet(_raw(spark, raw_dir, "icustays"), path)
-    name = external_table(spark, "raw_icustays", path)
+    name = external_table(spark, "raw_icustays", raw_table_path(raw_dir, "icustays"))
     return spark.sql(f"SELECT * FROM {name}")
 
 

@@ -146,22 +146,20 @@ def next_within_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequenc
     first order column). Rows are windowed per key *and bucket*, so a key
     holding a large share of all rows is spread over many tasks; the last row
     of a bucket takes the first row of the key's next non-empty bucket, found
-    over one summary row per (key, bucket).
+    over the two edge rows of each bucket. Both parts read the same columns, so
+    ``df`` is shuffled once.
     """
-    b, fill = "__bucket", "__first_of_next"
-    w_in = Window.partitionBy(key, b).orderBy(*order)
+    b, first, last = "__bucket", "__first", "__last"
+    within = Window.partitionBy(key, b).orderBy(*order)
+    across = Window.partitionBy(key).orderBy(*order)
     rows = df.withColumn(b, bucket).withColumns(
-        {f"next_{c}": F.lead(c).over(w_in) for c in cols})
-    w_buckets = Window.partitionBy(key).orderBy(b)
-    firsts = (rows.groupBy(key, b)
-              .agg(F.min(F.struct(*order, *[F.col(c).alias(f"v_{c}") for c in cols])).alias(fill))
-              .withColumn("__prev", F.lag(b).over(w_buckets))
-              .filter(F.col("__prev").isNotNull())
-              .select(key, F.col("__prev").alias(b), fill))
-    return (rows.join(firsts, [key, b], "left")
-            .withColumns({f"next_{c}": F.coalesce(F.col(f"next_{c}"), F.col(f"{fill}.v_{c}"))
-                          for c in cols})
-            .drop(b, fill))
+        {f"next_{c}": F.lead(c).over(within) for c in cols}
+        | {first: F.row_number().over(within) == 1,
+           last: F.lead(F.lit(True)).over(within).isNull()})
+    ends = (rows.filter(F.col(first) | F.col(last))
+            .withColumns({f"next_{c}": F.lead(c).over(across) for c in cols})
+            .filter(last))
+    return rows.filter(~F.col(last)).union(ends).drop(b, first, last)
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -222,9 +222,9 @@ def cleansed_frames(raw: Mapping[str, DataFrame], as_of: str = AS_OF,
 
 
 def read_cleansing_inputs(spark: SparkSession, raw_dir: str,
-                          fmt: str = "parquet") -> dict[str, DataFrame]:
+                          fmt: str = "parquet", multiline: bool = True) -> dict[str, DataFrame]:
     """The six raw extracts, known columns typed by name."""
-    return {name: read_raw(spark, raw_dir, name, RAW_TYPES[name], fmt)
+    return {name: read_raw(spark, raw_dir, name, RAW_TYPES[name], fmt, multiline)
             for name in ("admissions", "patients", "diagnoses_icd", "labevents",
                          "d_labitems", "icustays")}
 
@@ -233,7 +233,8 @@ def run_cleansing(spark: SparkSession, raw_dir: str, out_dir: str,
                   as_of: str = AS_OF, as_written: bool = True,
                   fmt: str = "parquet", parallel: bool = False,
                   database: str | None = None,
-                  cluster_by: Mapping[str, Sequence[str]] | None = None) -> CleansingRun:
+                  cluster_by: Mapping[str, Sequence[str]] | None = None,
+                  multiline: bool = True) -> CleansingRun:
     """Cleanses the six raw extracts of ``raw_dir`` into five Parquet folders
     under ``out_dir``, each replacing its earlier output.
 
@@ -245,9 +246,10 @@ def run_cleansing(spark: SparkSession, raw_dir: str, out_dir: str,
     refreshed, so SQL sees the new rows. ``cluster_by`` names, per table,
     columns to sort each written file by (a local sort, no shuffle), so that
     Parquet row-group statistics let later filtered reads skip data, e.g.
-    ``{"labevents": ("itemid", "charttime")}`` for per-test lab queries.
+    ``{"labevents": ("itemid", "charttime")}`` for per-test lab queries. Turn
+    ``multiline`` off to split large CSV files whose values hold no line breaks.
     """
-    raw = read_cleansing_inputs(spark, raw_dir, fmt)
+    raw = read_cleansing_inputs(spark, raw_dir, fmt, multiline)
     frames = cleansed_frames(raw, as_of, as_written)
     nulls = Observation("patient_nulls")
     frames["patients"] = frames["patients"].observe(

@@ -156,6 +156,9 @@ DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(
 
 # ------------------------------------------------------- timing checks
 
+# Tasks that share the lab rows of one admission.
+LAB_SALTS = 8
+
 
 def lab_charttime_outside_admission(lab_rows: DataFrame, admissions: DataFrame) -> DataFrame:
     """Per test: kept lab rows with a parsed time, how many fall before their
@@ -163,15 +166,17 @@ def lab_charttime_outside_admission(lab_rows: DataFrame, admissions: DataFrame)
     admission that is not delivered.
 
     ``admissions`` is the current state per ``hadm_id`` with ``admittime`` and
-    ``dischtime`` parsed to timestamps. It is itself the result of a shuffle,
-    so adaptive execution sees its real size and turns the join into a
-    broadcast when it is small; otherwise the join shuffles and hot admissions
-    are split by the skew-join rule.
+    ``dischtime`` parsed to timestamps. The lab rows of one admission are dealt
+    over ``LAB_SALTS`` tasks and meet a copy of their admission in each, so an
+    admission holding a large share of the rows does not own a task.
     """
-    labs = lab_rows.filter(F.col("charttime").isNotNull()).select("itemid", "hadm_id", "charttime")
+    labs = (lab_rows.filter(F.col("charttime").isNotNull())
+            .select("itemid", "hadm_id", "charttime",
+                    F.pmod(F.xxhash64("itemid", "charttime"), F.lit(LAB_SALTS)).cast("int").alias("salt")))
     windows = admissions.select("hadm_id", F.col("admittime").alias("admit_at"),
-                                F.col("dischtime").alias("disch_at"), F.lit(True).alias("known"))
-    joined = labs.join(windows, "hadm_id", "left")
+                                F.col("dischtime").alias("disch_at"), F.lit(True).alias("known"),
+                                F.explode(F.sequence(F.lit(0), F.lit(LAB_SALTS - 1))).alias("salt"))
+    joined = labs.join(windows, ["hadm_id", "salt"], "left")
     return (joined.groupBy("itemid")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(F.col("charttime") < F.col("admit_at")).alias("before_admission"),

@@ -346,28 +346,31 @@ FROM cleansed_labevents WHERE label IS NULL GROUP BY itemid
 # ------------------------------------------------------ readmissions
 
 
-def hospital_readmissions_within_30_days(admissions: DataFrame, max_days: int = 30) -> DataFrame:
-    """Hospital stays followed by the same patient's next stay (by admission
-    date, then ``hadm_id``) within ``max_days`` days of discharge.
+def next_admission(admissions: DataFrame) -> DataFrame:
+    """Each hospital stay with the same patient's next one (by admission date,
+    then ``hadm_id``) and ``days_to_next``, counted from discharge.
 
     ``admissions`` holds one row per stay (cleansed, latest delivery).
     """
-    nxt = next_within_key(admissions.select("subject_id", "hadm_id", "admittime", "dischtime"),
-                          "subject_id", ["admittime", "hadm_id"], ["hadm_id", "admittime"],
-                          F.col("admittime"))
-    return (nxt.withColumn("days_to_next", F.datediff("next_admittime", "dischtime"))
-            .filter(F.col("days_to_next").between(0, max_days))
+    nxt = next_within_key(
+        admissions.select("subject_id", "hadm_id", "admittime", "dischtime", "admission_type"),
+        "subject_id", ["admittime", "hadm_id"], ["hadm_id", "admittime"], F.col("admittime"))
+    return nxt.withColumn("days_to_next", F.datediff("next_admittime", "dischtime"))
+
+
+def hospital_readmissions_within_30_days(admissions: DataFrame, max_days: int = 30) -> DataFrame:
+    """Hospital stays followed by the same patient's next stay within
+    ``max_days`` days of discharge."""
+    return (next_admission(admissions).filter(F.col("days_to_next").between(0, max_days))
             .select("subject_id", "hadm_id", "next_hadm_id", "days_to_next"))
 
 
 def readmission_rate_by_admission_type(admissions: DataFrame, max_days: int = 30) -> DataFrame:
     """Stays, stays followed by a readmission within ``max_days`` and their
     percentage per admission type."""
-    readmitted = hospital_readmissions_within_30_days(admissions, max_days).select(
-        "hadm_id", F.lit(True).alias("readmitted"))
-    return rate_by(admissions.join(readmitted, "hadm_id", "left"), ["admission_type"],
-                   F.col("readmitted").isNotNull(), total="admissions", hits="readmitted",
-                   pct="readmission_pct")
+    return rate_by(next_admission(admissions), ["admission_type"],
+                   F.col("days_to_next").between(0, max_days), total="admissions",
+                   hits="readmitted", pct="readmission_pct")
 
 
 _READMISSIONS_SQL = """

@@ -34,9 +34,10 @@ _CSV_WRITE_OPTIONS = {
 
 
 def raw_table_path(raw_dir: str, name: str, fmt: str = "parquet") -> str:
-    """Location of one table in a raw zone."""
+    """Location of one table in a raw zone. For CSV, a pattern that matches the
+    table's folder or single ``.csv`` file, named in lower or upper case."""
     return f"{raw_dir.rstrip('/')}/{name}.parquet" if fmt == "parquet" \
-        else f"{raw_dir.rstrip('/')}/{name}"
+        else f"{raw_dir.rstrip('/')}/{{{name},{name.upper()},{name}.csv,{name.upper()}.csv}}"
 
 
 def workspace_dir(spark: SparkSession) -> str:
@@ -95,14 +96,17 @@ def cast_by_name(df: DataFrame, types: Mapping[str, str],
 
 def scan_csv(spark: SparkSession, path: str,
              types: Mapping[str, str] | None = None,
-             multiline: bool = True, declared_order: bool = True) -> DataFrame:
+             multiline: bool = True, declared_order: bool = True,
+             infer: bool = False) -> DataFrame:
     """Reads a headered CSV file or folder.
 
     Every column is read as text and bound by header name, never by position;
-    listed columns are then cast to their declared type. With no ``types``,
-    everything stays text. ``multiline`` allows line breaks inside quoted
-    values (each file is then read by one task). Known columns come first in
-    their declared order unless ``declared_order`` is off.
+    listed columns are then cast to their declared type. Others stay text, or
+    take the type their values suggest with ``infer`` (one more pass over the
+    data). ``multiline`` allows line breaks inside quoted values, but each file
+    is then read by one task; turn it off for large files without such breaks.
+    Known columns come first in their declared order unless ``declared_order``
+    is off.
     """
     df = (spark.read
           .option("header", "true")
@@ -110,7 +114,7 @@ def scan_csv(spark: SparkSession, path: str,
           .option("escape", '"')
           .option("multiLine", str(multiline).lower())
           .option("nullValue", _CSV_NULL_MARKER)
-          .option("inferSchema", "false")
+          .option("inferSchema", str(infer).lower())
           # A file whose header has another order stops the read instead of
           # putting values into the wrong columns.
           .option("enforceSchema", "false")
@@ -128,12 +132,12 @@ def scan_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str,
              types: Mapping[str, str] | None = None,
-             fmt: str = "parquet") -> DataFrame:
-    """One raw table, known columns typed by name."""
+             fmt: str = "parquet", multiline: bool = True) -> DataFrame:
+    """One raw table, known columns typed by name; ``multiline`` as in ``scan_csv``."""
     if fmt == "parquet":
         df = scan_parquet(spark, raw_table_path(raw_dir, name, fmt))
         return cast_by_name(df, types or {})
-    return scan_csv(spark, raw_table_path(raw_dir, name, fmt), types)
+    return scan_csv(spark, raw_table_path(raw_dir, name, fmt), types, multiline)
 
 
 # ---------------------------------------------------------------- writers
@@ -147,10 +151,10 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 def sink_parquet(df: DataFrame, path: str) -> int:
     """Replaces the Parquet folder ``path`` with ``df``; returns rows written.
 
-    Tables registered over ``path`` show the new rows afterwards."""
+    A table registered over ``path`` shows the new rows once it is refreshed."""
     counted, obs = _counted(df, "sink_parquet")
     counted.write.mode("overwrite").parquet(path)
-    # Tables and cached plans over this folder drop their old file list.
+    # Cached plans over this folder drop their old file list.
     df.sparkSession.catalog.refreshByPath(path)
     return int(obs.get["rows"])
 

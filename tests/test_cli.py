@@ -29,6 +29,6 @@ def test_cleanse(spark, raw_dir, capsys):
 
 
 def test_publish(spark, raw_dir, capsys):
-    main(["publish", raw_dir])
+    main(["publish", raw_dir, "--database", "clinical"])
     assert "row_count" in capsys.readouterr().out
     assert spark.table("clinical.avg_stay_by_admission_type").count() > 0

@@ -53,9 +53,20 @@ def test_no_python_evaluation(spark, raw_dir):
 
 def test_joins_are_equi_joins(spark, raw_dir):
     for name in ("lab_value_stats_by_item", "referential_integrity_report",
-                 "lab_charttime_outside_admission", "icu_lab_abnormal_rate_by_careunit",
-                 "hospital_readmissions_within_30_days", "icu_readmissions_within_30_days",
-                 "readmission_rate_by_admission_type"):
+                 "lab_charttime_outside_admission", "icu_lab_abnormal_rate_by_careunit"):
         p = plan(getattr(jobs, name)(spark, raw_dir))
         assert "Join" in p, name
         assert "CartesianProduct" not in p and "NestedLoopJoin" not in p, name
+
+
+def test_next_stay_jobs_read_their_input_once(spark, raw_dir):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # reuse shows up before the run
+    try:
+        for name in ("hospital_readmissions_within_30_days", "icu_readmissions_within_30_days",
+                     "readmission_rate_by_admission_type"):
+            p = plan(getattr(jobs, name)(spark, raw_dir))
+            assert "Join" not in p and "ReusedExchange" in p, name
+            assert p.count("FileScan parquet") == 1, name
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -95,7 +95,7 @@ def test_register_external_tables_job(spark, raw_dir):
     assert counts == written
     # A report run as SQL over the registered names equals the DataFrame report.
     sql = spark.sql("SELECT admission_type, avg(stay_length) AS avg_days "
-                    "FROM clinical.admissions GROUP BY admission_type")
+                    "FROM admissions GROUP BY admission_type")
     assert_same_rows(spark_rows(sql), spark_rows(jobs.avg_stay_by_admission_type(spark, raw_dir)))
 
 
@@ -106,7 +106,7 @@ def test_land_raw_extracts_job(spark, raw_dir):
 
 
 def test_reports_over_registered_tables_match(spark, raw_dir):
-    jobs.register_external_tables(spark, raw_dir)
+    jobs.register_external_tables(spark, raw_dir, "clinical")
     table = {t: spark.table(f"clinical.{t}") for t in cleansing.CLEANSED_TABLES}
     raw = cleansing.read_cleansing_inputs(spark, raw_dir)
     lazy = cleansing.cleansed_frames(raw)
@@ -119,7 +119,7 @@ def test_reports_over_registered_tables_match(spark, raw_dir):
 
 
 def test_report_views_match_dataframe_reports(spark, raw_dir):
-    jobs.register_external_tables(spark, raw_dir)
+    jobs.register_external_tables(spark, raw_dir, "clinical")
     views = sql_reports.create_report_views(spark, "clinical")
     assert len(views) == len(sql_reports.REPORT_VIEWS)
     table = {t: spark.table(f"clinical.{t}") for t in ("admissions", "patients", "icustays")}
@@ -149,6 +149,15 @@ def test_cluster_by_sorts_each_file_without_changing_rows(spark, raw_dir):
         assert items == sorted(items)
 
 
+def test_single_csv_file_with_an_upper_case_name(spark, tmp_path):
+    (tmp_path / "ADMISSIONS.csv").write_text("ROW_ID,ADMISSION_TYPE\n3,URGENT\n")
+    for multiline in (True, False):
+        read = io.read_raw(spark, str(tmp_path), "admissions", RAW_TYPES["admissions"], "csv", multiline)
+        assert [r.asDict() for r in read.collect()] == [{"row_id": 3, "admission_type": "URGENT"}]
+    inferred = io.scan_csv(spark, str(tmp_path / "ADMISSIONS.csv"), infer=True)
+    assert inferred.dtypes == [("ROW_ID", "int"), ("ADMISSION_TYPE", "string")]
+
+
 def test_csv_headers_in_any_case_but_one_order(spark, tmp_path):
     (tmp_path / "a").mkdir()
     (tmp_path / "a/1.csv").write_text("SUBJECT_ID,Note\n7,x\n")
