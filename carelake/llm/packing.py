@@ -24,44 +24,75 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from carelake.llm.tables import numbered, stored
 from carelake.llm.text_arrays import blocks
 
 END_ID = 0
-# Words whose ids one task remembers; the memory is dropped and refilled beyond it.
-CACHED_WORDS = 300_000
+# Text whose distinct words are encoded together; a longer text is taken whole.
+TOKENIZED_BYTES = 4 << 20
+WORDS_A_CALL = 100
+
+
+def _word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``words`` in a row, and how many each word has.
+
+    A call costs far more than a word, so words are encoded many at a time with
+    a zero character between them, whose id then tells them apart."""
+    separator = tokenizer.encode("\0", add_special_tokens=False).ids[-1]
+    groups = [words[i:i + WORDS_A_CALL] for i in range(0, len(words), WORDS_A_CALL)]
+    joined = tokenizer.encode_batch_fast([" \0 ".join(g) for g in groups], add_special_tokens=False)
+    ids, sizes = [], []
+    for group, found in zip(groups, joined, strict=True):
+        all_ids = np.array(found.ids, "<u4")
+        is_cut = all_ids == separator
+        cuts = np.flatnonzero(is_cut)
+        if len(cuts) == len(group) - 1:
+            ids.append(all_ids[~is_cut])
+            sizes.append(np.diff(cuts, prepend=-1, append=len(all_ids)) - 1)
+        else:  # a word holds the zero character itself
+            alone = [e.ids for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+            ids.append(np.array([i for word in alone for i in word], "<u4"))
+            sizes.append(np.array([len(word) for word in alone]))
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
+def _text_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, each ended by ``END_ID``, and the position
+    after each text. Every distinct word is encoded once."""
+    split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+    words = split.flatten().dictionary_encode()
+    ids, sizes = _word_ids(tokenizer, words.dictionary.to_pylist())
+    word = words.indices.to_numpy()
+    size = sizes[word]
+    after = np.cumsum(size)
+    # Position i of the result is that far behind the first id of its word.
+    shift = (np.cumsum(sizes) - sizes)[word] - (after - size)
+    found = ids[np.arange(after[-1]) + np.repeat(shift, size)]
+    ends = after[split.offsets.to_numpy()[1:] - 1]
+    return np.insert(found, ends, END_ID), ends + np.arange(1, len(ends) + 1)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
     """Tokenises whole texts, ends each with ``END_ID`` and cuts those longer
     than ``capacity``: doc_id, piece, start, length, ids_crc32.
 
-    The tokenizer must treat words between blanks and line feeds on their own,
-    so that each distinct word is encoded once per task."""
+    The tokenizer must treat words between blanks and line feeds on their own."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[str, bytes] = {}
-        for rows, _ in blocks(batches):
-            texts = [(t or "").replace("\n", " ").split(" ") for t in rows.column("text").to_pylist()]
-            new = list({w for words in texts for w in words if w not in known})
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list({w for words in texts for w in words})
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False),
-                                   strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-            out = []
-            for doc_id, words in zip(rows.column("doc_id").to_pylist(), texts, strict=True):
-                ids = b"".join(map(known.__getitem__, words)) + END_ID.to_bytes(4, "little")
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    out.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+        for rows, _ in blocks(batches, max_bytes=TOKENIZED_BYTES):
+            ids, ends = _text_ids(tokenizer, rows.column("text"))
+            out, begin = [], 0
+            for doc_id, end in zip(rows.column("doc_id").to_pylist(), ends.tolist(), strict=True):
+                for piece, at in enumerate(range(begin, end, capacity)):
+                    part = ids[at:min(at + capacity, end)]
+                    out.append((doc_id, piece, at - begin, len(part), zlib.crc32(part)))
+                begin = end
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
