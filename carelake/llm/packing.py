@@ -33,8 +33,7 @@ from carelake.llm.tables import numbered, stored
 from carelake.llm.text_arrays import blocks
 
 END_ID = 0
-# Text whose distinct words are encoded together; a longer text is taken whole.
-TOKENIZED_BYTES = 4 << 20
+# Distinct words encoded in one call.
 WORDS_A_CALL = 100
 
 
@@ -85,7 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFra
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        for rows, _ in blocks(batches, max_bytes=TOKENIZED_BYTES):
+        for rows, _ in blocks(batches):
             ids, ends = _text_ids(tokenizer, rows.column("text"))
             out, begin = [], 0
             for doc_id, end in zip(rows.column("doc_id").to_pylist(), ends.tolist(), strict=True):
