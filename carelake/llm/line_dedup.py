@@ -4,8 +4,8 @@ Each text is cut into chunks of lines where its content says so: a rolling hash
 over neighbouring lines marks a boundary wherever it is smaller than before and
 after. Lines added or removed elsewhere don't move such boundaries, so a passage
 pasted into another text is cut in the same way there. A chunk of two or more
-lines that stands elsewhere too is removed everywhere but in its first place,
-after its bytes have been compared with that one.
+lines whose very bytes stand elsewhere too is removed everywhere but in its
+first place.
 """
 
 from __future__ import annotations
@@ -40,18 +40,17 @@ def line_chunks(docs: DataFrame) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks to remove: _doc, _text, start, n."""
+    """The chunks to remove: _doc, _text, start, n.
+
+    Chunks are grouped by their bytes, which moves each text once. Their places
+    then find the first one by a digest, so that no text moves again."""
     place = F.struct("_doc", "_text", "start")
-    chunks = line_chunks(docs).withColumn("hash", F.xxhash64("chunk"))
-    first = (chunks.select("hash", place.alias("place")).groupBy("hash")
-             .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-             .select("hash", "first"))
-    repeated = stored(chunks.join(first, "hash").withColumn("is_first", place.eqNullSafe(F.col("first"))),
-                      "chunk-candidates")
-    kept = repeated.where("is_first").select(F.xxhash64("first").alias("to"), "first", "chunk").toDF("to", "kept", "bytes")
-    return (repeated.where("NOT is_first").withColumn("to", F.xxhash64("first")).join(kept.distinct(), "to")
-            .where(F.col("first").eqNullSafe(F.col("kept")) & (F.col("chunk") == F.col("bytes")))
-            .select("_doc", "_text", "start", "n"))
+    digest = F.unhex(F.substring(F.sha2("chunk", 256), 1, 32)).alias("digest")
+    chunks = line_chunks(docs)
+    first = (chunks.groupBy("chunk").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+             .where("times > 1").select(digest, "first"))
+    return (chunks.select("_doc", "_text", "start", "n", digest).join(first, "digest")
+            .where(~place.eqNullSafe(F.col("first"))).select("_doc", "_text", "start", "n"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
