@@ -3,14 +3,16 @@
 Each text is cut into chunks of lines where its content says so: a rolling hash
 over neighbouring lines marks a boundary wherever it is smaller than before and
 after. Lines added or removed elsewhere don't move such boundaries, so a passage
-pasted into another text is cut in the same way there. A chunk of two or more
-lines that stands elsewhere too is removed everywhere but in its first place,
-after its bytes have been compared with that one.
+pasted into another text is cut in the same way there, and one hash settles each
+chunk inside it. Short passages and the ends of long ones share chunks with the
+lines around them; every two neighbouring lines outside repeated chunks are
+therefore looked up too. Neighbouring finds are merged into runs, whose bytes are
+compared with their first place before they are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.tables import stored
@@ -18,57 +20,104 @@ from carelake.llm.tables import stored
 
 def line_chunks(docs: DataFrame) -> DataFrame:
     """_doc, _text (a hash of the whole text), start, n and chunk for every run
-    of two or more lines that the content sets apart."""
+    of two or more lines that the content sets apart, and ``pairs``, the hash of
+    each of its lines with the line after it."""
     lines = (docs.where(F.col("text").contains("\n"))
              .select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"),
                      F.split("text", "\n").alias("lines"))
              .withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x))))
     rolled = lines.withColumn("rolled", F.zip_with(
-        "hashes", F.slice("hashes", 2, F.size("hashes")), lambda a, b: F.xxhash64(a, b)))
+        F.slice("hashes", 1, F.size("hashes") - 1), F.slice("hashes", 2, F.size("hashes")), lambda a, b: F.xxhash64(a, b)))
     # rolled[i] covers lines i and i + 1; a chunk may start at line i from 2 on
     # and leaves two lines at least behind it.
     n = F.size("lines")
     lowest = F.filter(F.sequence(F.lit(2), n - 2), lambda i: (
         F.get("rolled", i - 1) < F.get("rolled", i - 2)) & (F.get("rolled", i - 1) < F.get("rolled", i)))
     cut = (rolled.withColumn("inner", F.when(n >= 4, lowest).otherwise(F.array().cast("array<int>")))
-           .select("_doc", "_text", "lines", F.concat(F.array(F.lit(0)), "inner").alias("starts"),
+           .select("_doc", "_text", "lines", "rolled", F.concat(F.array(F.lit(0)), "inner").alias("starts"),
                    F.concat("inner", F.array(n)).alias("ends")))
     runs = F.zip_with("starts", "ends", lambda a, b: F.struct(
-        a.alias("start"), (b - a).alias("n"), F.array_join(F.slice("lines", a + 1, b - a), "\n").alias("chunk")))
-    return (cut.select("_doc", "_text", F.explode(runs).alias("r")).select("_doc", "_text", "r.*")
-            .where("n > 1 AND trim(BOTH '\\n\\t\\r ' FROM chunk) != ''"))
+        a.alias("start"), (b - a).alias("n"), F.array_join(F.slice("lines", a + 1, b - a), "\n").alias("chunk"),
+        F.slice("rolled", a + 1, b - a).alias("pairs")))
+    return cut.select("_doc", "_text", F.explode(runs).alias("r")).select("_doc", "_text", "r.*")
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks to remove: _doc, _text, start, n."""
+def _with_first(pieces: DataFrame) -> DataFrame:
+    """Adds ``first``, the first place of an equal hash, or null where a piece
+    is the first itself or overlaps it."""
     place = F.struct("_doc", "_text", "start")
-    chunks = line_chunks(docs).withColumn("hash", F.xxhash64("chunk"))
-    first = (chunks.select("hash", place.alias("place")).groupBy("hash")
+    first = (pieces.select("hash", place.alias("place")).groupBy("hash")
              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
              .select("hash", "first"))
-    repeated = stored(chunks.join(first, "hash").withColumn("is_first", place.eqNullSafe(F.col("first"))),
-                      "chunk-candidates")
-    kept = repeated.where("is_first").select(F.xxhash64("first").alias("to"), "first", "chunk").toDF("to", "kept", "bytes")
-    return (repeated.where("NOT is_first").withColumn("to", F.xxhash64("first")).join(kept.distinct(), "to")
-            .where(F.col("first").eqNullSafe(F.col("kept")) & (F.col("chunk") == F.col("bytes")))
+    same_text = F.col("_doc").eqNullSafe(F.col("first._doc")) & (F.col("_text") == F.col("first._text"))
+    later = ~same_text | (F.col("start") >= F.col("first.start") + F.col("n"))
+    return pieces.join(first, "hash", "left").withColumn("first", F.when(later, F.col("first")))
+
+
+def _merged(runs: DataFrame, *keys: str) -> DataFrame:
+    """``keys``, start and n of the runs, those that touch or overlap joined."""
+    ordered = Window.partitionBy(*keys).orderBy("start", "n")
+    reached = F.max(F.col("start") + F.col("n")).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") > F.col("reached"), F.lit(True)).cast("int")
+    return (runs.withColumn("reached", reached).withColumn("run", F.sum(opens).over(ordered))
+            .groupBy(*keys, "run").agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("n")).alias("end"))
+            .select(*keys, "start", (F.col("end") - F.col("start")).alias("n")))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The runs of lines to remove: _doc, _text, start, n."""
+    chunks = stored(_with_first(line_chunks(docs).withColumn("hash", F.xxhash64("chunk")).drop("chunk")), "line-chunks")
+    # Of a repeated chunk, only its last line with the one after it is still open.
+    inside = F.col("first").isNotNull() & (F.col("at") < F.col("n") - 1)
+    pairs = (chunks.select("_doc", "_text", "start", "n", "first", F.posexplode("pairs").alias("at", "hash")).where(~inside)
+             .select("_doc", "_text", (F.col("start") + F.col("at")).alias("start"), F.lit(2).alias("n"), "hash"))
+    columns = ["_doc", "_text", "start", "n", "first"]
+    found = (chunks.select(columns).union(_with_first(pairs).select(columns)).where("first IS NOT NULL")
+             .select("_doc", "_text", "start", "n", F.col("first._doc").alias("_from"), F.col("first._text").alias("_from_text"),
+                     (F.col("first.start") - F.col("start")).alias("shift")))
+    runs = stored(_merged(found, "_doc", "_text", "_from", "_from_text", "shift").select(
+        "_doc", "_text", "start", "n",
+        F.struct(F.col("_from").alias("_doc"), F.col("_from_text").alias("_text"),
+                 (F.col("start") + F.col("shift")).alias("start"), "n").alias("first")), "run-candidates")
+    # The lines of every run and of its first place, read from the texts at once.
+    wanted = (runs.union(runs.select("first.*", F.lit(None).cast(runs.schema["first"].dataType)).distinct())
+              .groupBy("_doc", "_text").agg(F.collect_list(F.struct("start", "n", "first")).alias("wanted")))
+    lines = (docs.select("doc_id", "text").join(wanted, _same_text(docs))
+             .select("_doc", "_text", F.split("text", "\n").alias("lines"), "wanted"))
+    cut = F.transform("wanted", lambda x: F.struct(
+        x["start"].alias("start"), x["n"].alias("n"), x["first"].alias("first"),
+        F.array_join(F.slice("lines", x["start"] + 1, x["n"]), "\n").alias("bytes")))
+    sides = stored(lines.select("_doc", "_text", F.explode(cut).alias("r")).select("_doc", "_text", "r.*"), "run-lines")
+    place = F.struct("_doc", "_text", "start", "n")
+    kept = (sides.where("first IS NULL").select(F.xxhash64(place).alias("to"), place.alias("kept"), F.col("bytes").alias("kept_bytes"))
+            .distinct())
+    return (sides.where("first IS NOT NULL").withColumn("to", F.xxhash64("first")).join(kept, "to")
+            .where(F.col("first").eqNullSafe(F.col("kept")) & (F.col("bytes") == F.col("kept_bytes")))
             .select("_doc", "_text", "start", "n"))
 
 
+def _same_text(docs: DataFrame) -> Column:
+    return docs.doc_id.eqNullSafe(F.col("_doc")) & (F.xxhash64(docs.text) == F.col("_text"))
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """All rows and columns of ``docs`` with repeated chunks taken out of
-    ``text``, and ``removed_lines``, their number of lines.
+    """All rows and columns of ``docs`` with repeated runs of two or more lines
+    taken out of ``text``, and ``removed_lines``, their number of lines.
 
-    The first place of a chunk (smallest doc_id, then line) keeps it. Null,
-    empty and one-line texts stay as they are; a text that held nothing but
-    repeated chunks becomes empty. Rows equal in doc_id and text are one
+    A run goes where an earlier place (smaller doc_id, then line) has the same
+    lines, so the first place of every line keeps it. Null, empty and one-line
+    texts and runs of blank lines stay as they are; a text that held nothing but
+    repeated runs becomes empty. Rows equal in doc_id and text are one
     document and stay alike. An earlier column removed_lines is replaced.
     """
-    removed = stored(repeated_chunks(docs), "repeated-chunks")
-    by_doc = removed.distinct().groupBy("_doc", "_text").agg(F.array_sort(F.collect_list(F.struct("start", "n"))).alias("_out"))
+    removed = stored(_merged(repeated_runs(docs), "_doc", "_text"), "repeated-runs")
+    by_doc = removed.groupBy("_doc", "_text").agg(F.array_sort(F.collect_list(F.struct("start", "n"))).alias("_runs"))
     columns = [c for c in docs.columns if c not in ("text", "removed_lines")]
-    joined = docs.join(by_doc, docs.doc_id.eqNullSafe(F.col("_doc")) & (F.xxhash64(docs.text) == F.col("_text")), "left")
-    split = joined.withColumn("_lines", F.when(F.col("_out").isNotNull(), F.split("text", "\n")))
-    # What stays lies between the end of one removed chunk and the start of the next.
+    split = (docs.join(by_doc, _same_text(docs), "left")
+             .withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.split("text", "\n")))
+             .withColumn("_out", F.filter("_runs", lambda x: F.exists(
+                 F.slice("_lines", x["start"] + 1, x["n"]), lambda line: F.trim(line, F.lit("\t\r ")) != ""))))
+    # What stays lies between the end of one removed run and the start of the next.
     nothing = F.struct(F.lit(0).alias("start"), F.lit(0).alias("n"))
     end = F.struct(F.size("_lines").alias("start"), F.lit(0).alias("n"))
     gaps = F.zip_with(F.concat(F.array(nothing), "_out"), F.concat("_out", F.array(end)), lambda a, b: F.slice(
@@ -80,7 +129,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks taken out of the texts, without the
+    """``docs`` with repeated runs of lines taken out of the texts, without the
     documents that consisted of nothing else."""
     cleaned = drop_repeated_lines(docs)
     emptied = (F.col("removed_lines") > 0) & (F.trim("text") == "")

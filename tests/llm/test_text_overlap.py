@@ -67,12 +67,42 @@ def test_repeated_passages_go_but_for_the_first(spark):
     for d in range(1, 20):
         left = by_id[d][0].split("\n")
         assert [x for x in left if x.startswith("own")] == [x for x in docs[d] if x.startswith("own")]
-        assert sum(x.startswith("shared") for x in left) <= 12  # chunks at the seams hold own lines
+        assert not any(x.startswith("shared") for x in left)
     assert [by_id[k] for k in (100, 101, 102, 105, 106)] == [[None], [""], ["one"], ["\n\n"], ["\n\n"]]
     assert by_id[None] == ["a\nb"] and by_id[103] == [""] and by_id[104] == ["", ""]
     assert drop_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_every_run_that_stands_earlier_goes(spark):
+    rng = random.Random(6)
+    lines = [f"line {k}" for k in range(200)]
+    docs = {}
+    for d in range(60):  # made-up texts that share passages of 2 to 9 lines
+        docs[d] = []
+        for k in range(6):
+            at = rng.randrange(190)
+            docs[d] += [f"own {d} {k}", *lines[at:at + rng.randrange(2, 10)]]
+    docs[60] = ["x"] * 5 + ["", "", ""] + docs[3][1:3] + ["", "", ""]
+    docs[61] = ["", "", "", "end"]
+    seen, want = {}, {}
+    for d, text in docs.items():
+        gone = set()
+        for i, pair in enumerate(zip(text, text[1:], strict=False)):
+            first = seen.setdefault(pair, (d, i))
+            if first[0] != d or i >= first[1] + 2:
+                gone |= {i, i + 1}
+        for start in [i for i in sorted(gone) if i - 1 not in gone]:
+            run = [start]
+            while run[-1] + 1 in gone:
+                run.append(run[-1] + 1)
+            if not any(text[i] for i in run):
+                gone -= set(run)
+        want[d] = ("\n".join(x for i, x in enumerate(text) if i not in gone), len(gone))
+    table = spark.createDataFrame([(d, "\n".join(t)) for d, t in docs.items()], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(table).collect()}
+    assert got == want and sum(n for _, n in want.values()) > 500
+
+
 def test_chunks_cover_texts_and_have_two_lines(spark, raw_dir):
     docs = spark.read.parquet(f"{raw_dir}/documents.parquet")
     texts = {r.doc_id: r.text for r in docs.collect()}
