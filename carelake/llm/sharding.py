@@ -3,7 +3,9 @@
 Texts are ordered by a hash, so equal texts are neighbours and form one group.
 The ordered groups are cut into contiguous shards such that the largest shard
 is as small as possible: a binary search finds the smallest capacity for which
-filling shard after shard greedily needs no more shards than there are.
+filling shard after shard greedily needs no more shards than there are. Where one
+group alone sets that capacity, it gets its own shard, and the same search over
+what lies before and after it balances the other shards.
 """
 
 from __future__ import annotations
@@ -19,30 +21,42 @@ from carelake.llm.tables import numbered, stored
 RANGE_BITS = 16
 
 
-def _greedy_cuts(total: np.ndarray, capacity: int, shards: int) -> list[int] | None:
-    """Ends of the runs filled one after the other up to ``capacity``, or None
-    where more than ``shards`` are needed. ``total`` holds running sums from 0."""
-    cuts, at = [], 0
-    for _ in range(shards):
-        at = int(np.searchsorted(total, total[at] + capacity, "right")) - 1
-        cuts.append(at)
-        if at == len(total) - 1:
-            return cuts
-    return None
+def _filled(total: np.ndarray, parts: list[tuple[int, int]], capacity: int) -> list[tuple[int, int]]:
+    """The runs that cover each of ``parts``, filled one after the other up to
+    ``capacity``. ``total`` holds running sums from 0."""
+    runs = []
+    for at, stop in parts:
+        while at < stop:
+            end = min(stop, int(np.searchsorted(total, total[at] + capacity, "right")) - 1)
+            runs.append((at, end))
+            at = end
+    return runs
 
 
 def smallest_capacity_cuts(sizes: np.ndarray, shards: int) -> list[int]:
     """Ends of at most ``shards`` contiguous runs of ``sizes`` whose largest sum
-    is the smallest possible."""
+    is the smallest possible. If that is a single size, or runs are left over,
+    the others are cut again so that their largest sum is the smallest, too."""
     total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    low, high = max(int(max(sizes, default=0)), -(-int(total[-1]) // shards)), int(total[-1])
-    while low < high:
-        middle = (low + high) // 2
-        if _greedy_cuts(total, middle, shards):
-            high = middle
-        else:
-            low = middle + 1
-    return _greedy_cuts(total, low, shards)
+    parts, ends = [(0, len(sizes))] if len(sizes) else [], []
+    while parts:
+        left = shards - len(ends)
+        sums = [int(total[b] - total[a]) for a, b in parts]
+        low, high = max(max(int(max(sizes[a:b])) for a, b in parts), -(-sum(sums) // left)), max(sums)
+        while low < high:
+            middle = (low + high) // 2
+            if len(_filled(total, parts, middle)) <= left:
+                high = middle
+            else:
+                low = middle + 1
+        runs = _filled(total, parts, high)
+        first, last = max(runs, key=lambda r: (total[r[1]] - total[r[0]], r[0] - r[1]))
+        if last - first > 1 and len(runs) == left:
+            return sorted(ends + [end for _, end in runs])
+        ends.append(last)
+        parts = [(a, b) for p, q in parts for a, b in (
+            ((p, first), (last, q)) if p <= first < q else ((p, q),)) if a < b]
+    return sorted(ends) or [0]
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 8) -> DataFrame:

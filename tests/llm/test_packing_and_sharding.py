@@ -5,8 +5,10 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from carelake.llm.packing import pack_documents, packing_plan
 from carelake.llm.sharding import shard_by_bytes, smallest_capacity_cuts
@@ -83,6 +85,22 @@ def test_cuts_give_the_smallest_largest_shard(sizes, shards):
     assert ends[-1] == len(sizes) and len(ends) <= shards and got == best
 
 
+@pytest.mark.parametrize(("sizes", "largest"), [
+    ([5] * 20 + [100] + [5] * 20, [100, 35]), ([5] * 20 + [100] + [5] * 20 + [300], [300, 100, 35]),
+    ([10] * 12, [20, 20, 20, 20, 10])])
+def test_shards_beside_a_large_group_are_balanced(sizes, largest):
+    ends = smallest_capacity_cuts(np.array(sizes), 8)
+    got = sorted((sum(sizes[a:b]) for a, b in itertools.pairwise([0, *ends])), reverse=True)
+    assert len(got) == 8 and min(got) > 0 and got[:len(largest)] == largest
+
+
+def test_large_group_of_equal_texts(spark):
+    docs = spark.range(3000).selectExpr(
+        "id AS doc_id", "CASE WHEN id % 3 = 0 THEN repeat('same', 10) ELSE rpad(id, 40, 'own') END AS text")
+    total = sorted(r.total for r in shard_by_bytes(docs).groupBy("shard").agg(F.sum("size").alias("total")).collect())
+    assert len(total) == 8 and total[-1] == 41_000 and total[-2] < 1.2 * 82_000 / 7
+
+
 def test_shards_hold_every_row_once(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").withColumnRenamed("source", "shard")
     rows = shard_by_bytes(docs).collect()
