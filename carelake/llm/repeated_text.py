@@ -140,12 +140,12 @@ def _stretches(docs: DataFrame, length: int, size: int) -> DataFrame:
             number = np.arange(len(s["text"])) - np.searchsorted(s["text"], s["text"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(block.hashes(s["at"], s["at"] + size).view(np.int64)),
-                 pa.array((whole >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                 pa.array(whole.view(np.int64)),
                  *(rows.column(c).take(pa.array(s["text"])) for c in _KEY), pa.array(number, pa.int32())],
                 names=["anchor", "whole", *_KEY, "number"])
 
     return docs.select("text", F.col("doc_id").alias("_doc"), F.crc32(F.col("text").cast("binary")).alias("_text")).mapInArrow(
-        pick, "anchor long, whole int, _doc long, _text long, number int")
+        pick, "anchor long, whole long, _doc long, _text long, number int")
 
 
 def repeated_ranges(docs: DataFrame, length: int, size: int) -> DataFrame:

@@ -4,9 +4,12 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from carelake.llm import repeated_text as rt
+from carelake.llm.text_arrays import TextBlock
 
 
 def brute_force(docs, length):
@@ -41,5 +44,22 @@ def test_equals_all_strings(spark, raw_dir, monkeypatch, limit):
     assert sorted(map(tuple, rows), key=str) == brute_force(docs, 200)
 
 
+def test_stretches_with_half_equal_hashes_stay(spark):
+    # Made-up texts that differ in their last bytes only, so they share an anchor.
+    start = "".join(random.Random(1).choices("abcdefgh ", k=190))
+    texts = [f"{start}{k:010d}" for k in range(300_000)]
+    block = TextBlock.of(pa.array(texts))
+    found = rt.anchors(block, 200, 80)
+    hashes = block.hashes(found["start"], found["end"] + 200) + (found["at"] - found["start"]).astype(np.uint64)
+    order = np.argsort(hashes)
+    half = hashes[order] >> np.uint64(32)
+    place = (found["at"] - found["start"])[order]
+    same = np.flatnonzero((half[1:] == half[:-1]) & (place[1:] == place[:-1]) & (place[1:] <= 110))
+    assert len(same)
+    docs = [(int(k), texts[k]) for i in same for k in order[i:i + 2]]
+    rows = rt.drop_repeated_text(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(rows) == len(docs) and not any(r.n_removed for r in rows)
+
+
 def test_empty_table(spark):
     assert rt.drop_repeated_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0
