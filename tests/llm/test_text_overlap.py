@@ -46,6 +46,14 @@ def test_leaks_equal_a_direct_comparison(spark, raw_dir):
     assert benchmark_leaks(table.limit(0), bench).count() == benchmark_leaks(table, bench.limit(0)).count() == 0
 
 
+def test_clean_texts_stay_beside_leaks_of_the_same_id(spark):
+    item = " ".join(f"word{k}" for k in range(20))
+    docs = [(None, item), (None, "clean"), (None, None), (1, item + " more"), (1, "clean too"), (2, item), (2, item)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    clean = without_leaks(table, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {tuple(r) for r in clean} == {(None, "clean"), (None, None), (1, "clean too")} and len(clean) == 3
+
+
 def test_repeated_passages_go_but_for_the_first(spark):
     rng = random.Random(4)
     passage = [f"shared line {k}" for k in range(30)]
