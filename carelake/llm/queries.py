@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.collocations import collocations
 from carelake.llm.decontamination import benchmark_leaks
 from carelake.llm.line_dedup import drop_repeated_lines
 from carelake.llm.line_quality import line_quality_scores
@@ -84,3 +85,8 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document, over 4-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), words=4, percent=80)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of two or three words of every language."""
+    return collocations(_table(spark, folder, "documents"))
