@@ -21,6 +21,7 @@ from carelake.llm.packing import pack_documents
 from carelake.llm.repeated_text import drop_repeated_text
 from carelake.llm.rule_outliers import rule_outliers
 from carelake.llm.sharding import shard_by_bytes
+from carelake.llm.similar_vectors import most_similar, whole_numbers
 from carelake.llm.tables import fold
 from carelake.llm.toxicity import toxicity_scores
 
@@ -90,3 +91,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 best phrases of two or three words of every language."""
     return collocations(_table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector, over components in 256ths."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whole_numbers("embedding", 256).alias("vector"))
+    return most_similar(vectors, F.col("vec_id") % 50 == 0, k=5)
