@@ -16,9 +16,11 @@ from carelake.plans import (
     approx,
     cleansing,
     harmonize,
+    patients,
     publish,
     quality,
     records,
+    rejects,
     reports,
     sql_reports,
 )
@@ -27,7 +29,7 @@ from carelake.operators.summaries import word_count as word_count_op
 from carelake.streaming import admissions as admissions_stream
 from carelake.streaming import labs as labs_stream
 from carelake.sources.io import output_dir, raw_table_path, read_raw, sink_parquet
-from carelake.sources.schemas import NATURAL_KEYS, RAW_TABLES, RAW_TYPES
+from carelake.sources.schemas import CLEANSED_TABLES, NATURAL_KEYS, RAW_TABLES, RAW_TYPES
 
 
 def _raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -498,3 +500,46 @@ def icu_lab_abnormal_rate_by_careunit(spark: SparkSession, raw_dir: str) -> Data
     """Lab results charted during ICU stays and their abnormal share per care unit."""
     return reports.icu_lab_abnormal_rate_by_careunit(_lab_rows(spark, raw_dir),
                                                      _icustays(spark, raw_dir))
+
+
+# ------------------------------------------------- patients over time
+
+
+def _current_patients(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleansed patients, one row each: their latest delivery."""
+    return cleansing.clean_patients(records.latest_patient_records(_raw(spark, raw_dir, "patients")))
+
+
+def patient_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One wide row per patient over all five cleansed tables."""
+    return patients.patient_summary(
+        _current_patients(spark, raw_dir), _current_admissions(spark, raw_dir), _icustays(spark, raw_dir),
+        _diagnoses(spark, raw_dir, False), _lab_rows(spark, raw_dir))
+
+
+def hospital_episodes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stays of a patient that overlap or follow on the same day, as one episode of care."""
+    return patients.hospital_episodes(_current_admissions(spark, raw_dir))
+
+
+def survival_after_discharge(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Survival curve after a patient's first stay, per admission type."""
+    return patients.survival_after_discharge(_current_admissions(spark, raw_dir),
+                                             _current_patients(spark, raw_dir))
+
+
+def icu_first_day_labs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lab results of the first 24 hours of every ICU stay, per test."""
+    return patients.icu_first_day_labs(_icustays(spark, raw_dir), _lab_rows(spark, raw_dir))
+
+
+def comorbidity_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Charlson comorbidity score of every admission (intended diagnosis cleansing)."""
+    return patients.comorbidity_scores(_diagnoses(spark, raw_dir, False))
+
+
+def rejected_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every raw row that the cleansing leaves out, with the reason. The rows are written
+    with all their columns to one quarantine table per source table."""
+    raw = _raw_tables(spark, raw_dir, CLEANSED_TABLES)
+    return rejects.rejection_list(spark, rejects.quarantine(spark, raw, output_dir(spark, "quarantine", raw_dir)))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from carelake import jobs, operator_jobs
-from carelake.plans import cleansing, harmonize, quality, records, reports
+from carelake.plans import cleansing, harmonize, patients, quality, records, reports
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 # job, SQL, whether row order is part of the result
@@ -80,6 +80,12 @@ CASES = {
     "readmission_rate_by_admission_type": (
         jobs.readmission_rate_by_admission_type,
         reports.READMISSION_RATE_BY_ADMISSION_TYPE_SQL, False),
+    "patient_summary": (jobs.patient_summary, patients.PATIENT_SUMMARY_SQL, False),
+    "hospital_episodes": (jobs.hospital_episodes, patients.HOSPITAL_EPISODES_SQL, False),
+    "survival_after_discharge": (jobs.survival_after_discharge,
+                                 patients.SURVIVAL_AFTER_DISCHARGE_SQL, False),
+    "icu_first_day_labs": (jobs.icu_first_day_labs, patients.ICU_FIRST_DAY_LABS_SQL, False),
+    "comorbidity_scores": (jobs.comorbidity_scores, patients.COMORBIDITY_SCORES_SQL, False),
 }
 
 
