@@ -16,6 +16,7 @@ from carelake.plans import (
     approx,
     cleansing,
     harmonize,
+    lab_store,
     patients,
     publish,
     quality,
@@ -543,3 +544,10 @@ def rejected_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     with all their columns to one quarantine table per source table."""
     raw = _raw_tables(spark, raw_dir, CLEANSED_TABLES)
     return rejects.rejection_list(spark, rejects.quarantine(spark, raw, output_dir(spark, "quarantine", raw_dir)))
+
+
+def store_labs_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loads the cleansed lab results into a store divided by month; one row per month in it."""
+    store = output_dir(spark, "labs_by_month", raw_dir)
+    lab_store.load_months(_labevents(spark, raw_dir), store)
+    return lab_store.results_per_month(lab_store.read_months(spark, store))

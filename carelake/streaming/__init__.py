@@ -2,7 +2,7 @@
 
 from carelake.streaming.admissions import (
     admissions_upsert_stream,
-    latest_per_admission,
+    merge_admissions,
     read_current,
 )
 from carelake.streaming.labs import (
@@ -15,5 +15,5 @@ from carelake.streaming.labs import (
 
 __all__ = [
     "admissions_upsert_stream", "cleanse_lab_stream", "lab_hourly_counts_stream",
-    "lab_item_counts_stream", "latest_per_admission", "raw_stream", "read_current", "read_hourly_counts",
+    "lab_item_counts_stream", "merge_admissions", "raw_stream", "read_current", "read_hourly_counts",
 ]

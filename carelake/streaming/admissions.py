@@ -1,16 +1,10 @@
 """A current admissions table kept up to date from a stream of deliveries.
 
-Deliveries are merged by ``hadm_id`` in a streaming aggregation whose state
-(one row per admission: the delivery with the largest ``row_id``) lives in the
-query's checkpoint. Each micro-batch emits only the admissions it touched,
-with their winning delivery, and writes them as one change set below the
-target folder, named by the micro-batch id. A replayed micro-batch rewrites
-the same change set, so a restart after a failure neither loses nor repeats a
-merge. ``read_current`` merges the change sets on read: per ``hadm_id``, the
-row with the largest ``row_id``.
-
-Writing costs one change set per micro-batch, proportional to the admissions
-it touched, never a rewrite of the whole table.
+The table holds one row per ``hadm_id``, dealt over a fixed number of parts by
+a hash of it. Each micro-batch reads the parts that its admissions fall into,
+merges both so that the largest ``row_id`` wins, and replaces these parts in
+one step. A batch that is stopped leaves the table as it was, and one that is
+replayed changes nothing, so a restart neither loses nor doubles a delivery.
 """
 
 from __future__ import annotations
@@ -20,40 +14,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.plans.records import latest_by_key
+from carelake.sources.store import current_parts, read_parts, replace_parts
 from carelake.streaming.labs import raw_stream, start_query
 
-CHANGES = "changes"
-
-
-def latest_per_admission(deliveries: DataFrame) -> DataFrame:
-    """Per ``hadm_id``, the delivery with the largest ``row_id``; an
-    aggregation, so it works on batch and streaming DataFrames alike."""
-    cols = deliveries.columns
-    return (deliveries.filter(F.col("hadm_id").isNotNull())
-            .groupBy("hadm_id")
-            .agg(F.max(F.struct(F.col("row_id"), *[F.col(c) for c in cols if c != "row_id"]))
-                 .alias("latest"))
-            .select(*[F.col(f"latest.{c}").alias(c) for c in cols]))
-
-
-def _write_change_set(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/{CHANGES}/batch={batch_id}")
-    return write
+# Parts of a new table. A batch rewrites the parts it touches, so a larger table
+# wants more of them.
+PARTS = 64
+
+
+def merge_admissions(deliveries: DataFrame, target: str, parts: int = PARTS) -> None:
+    """Merges a batch of deliveries into the table ``target``. Deliveries
+    without ``hadm_id`` are left out. A table keeps the number of parts that it
+    was begun with."""
+    spark = deliveries.sparkSession
+    existing = current_parts(spark, target)
+    if existing:
+        parts = int(next(iter(existing)).split("-")[1])
+    part = F.format_string(f"%d-{parts}", F.pmod(F.xxhash64("hadm_id"), F.lit(parts)))
+    latest = latest_by_key(deliveries, ["hadm_id"]).persist()
+    try:
+        touched = [r[0] for r in latest.select(part).distinct().collect()]  # at most ``parts``
+        stored = [name for name in touched if name in existing]
+        if stored:
+            merged = latest_by_key(latest.unionByName(read_parts(spark, target, stored)), ["hadm_id"])
+        else:
+            merged = latest
+        replace_parts(merged, part, target, touched)
+    finally:
+        latest.unpersist()
 
 
 def admissions_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                              available_now: bool = True, processing_time: str | None = None,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Merges admission deliveries arriving under ``source`` into ``target``."""
-    merged = latest_per_admission(raw_stream(spark, "admissions", source, max_files_per_trigger))
-    writer = (merged.writeStream.outputMode("update").foreachBatch(_write_change_set(target))
+    writer = (raw_stream(spark, "admissions", source, max_files_per_trigger).writeStream
+              .foreachBatch(lambda batch, _: merge_admissions(batch, target))
               .option("checkpointLocation", checkpoint))
     return start_query(writer, available_now, processing_time).start()
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The current admissions: the latest delivery per ``hadm_id`` over every
-    change set written so far."""
-    changes = spark.read.parquet(f"{target}/{CHANGES}").drop("batch")
-    return latest_by_key(changes, ["hadm_id"])
+    """The current admissions: one row per ``hadm_id``, its latest delivery."""
+    return read_parts(spark, target)
