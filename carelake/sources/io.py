@@ -13,6 +13,7 @@ import hashlib
 import re
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +34,29 @@ _CSV_WRITE_OPTIONS = {
 }
 
 
-def raw_table_path(raw_dir: str, name: str, fmt: str = "parquet") -> str:
-    """Location of one table in a raw zone. For CSV, a pattern that matches the
-    table's folder or single ``.csv`` file, named in lower or upper case."""
-    return f"{raw_dir.rstrip('/')}/{name}.parquet" if fmt == "parquet" \
-        else f"{raw_dir.rstrip('/')}/{{{name},{name.upper()},{name}.csv,{name.upper()}.csv}}"
+def raw_table_path(raw_dir: str, name: str) -> str:
+    """Location of one Parquet table in a raw zone."""
+    return f"{raw_dir.rstrip('/')}/{name}.parquet"
+
+
+def find_csv(spark: SparkSession, raw_dir: str, name: str) -> str:
+    """Location of one table delivered as CSV: a folder or a single ``.csv`` file,
+    named in lower or upper case. A zone that holds several of them is refused,
+    since reading all would double the rows."""
+    def exists(path: str) -> bool:
+        try:
+            spark.read.text(path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
+
+    names = (name, name.upper(), f"{name}.csv", f"{name.upper()}.csv")
+    found = [path for path in (f"{raw_dir.rstrip('/')}/{n}" for n in names) if exists(path)]
+    if len(found) != 1:
+        raise ValueError(f"{name} must be delivered once, but was found as: {', '.join(found) or 'nothing'}")
+    return found[0]
 
 
 def workspace_dir(spark: SparkSession) -> str:
@@ -135,9 +154,9 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str,
              fmt: str = "parquet", multiline: bool = True) -> DataFrame:
     """One raw table, known columns typed by name; ``multiline`` as in ``scan_csv``."""
     if fmt == "parquet":
-        df = scan_parquet(spark, raw_table_path(raw_dir, name, fmt))
+        df = scan_parquet(spark, raw_table_path(raw_dir, name))
         return cast_by_name(df, types or {})
-    return scan_csv(spark, raw_table_path(raw_dir, name, fmt), types, multiline)
+    return scan_csv(spark, find_csv(spark, raw_dir, name), types, multiline)
 
 
 # ---------------------------------------------------------------- writers
