@@ -23,6 +23,7 @@ from carelake.plans import (
     records,
     rejects,
     reports,
+    risk,
     sql_reports,
 )
 from carelake.functions.columns import parse_timestamp
@@ -551,3 +552,13 @@ def store_labs_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     store = output_dir(spark, "labs_by_month", raw_dir)
     lab_store.load_months(_labevents(spark, raw_dir), store)
     return lab_store.results_per_month(lab_store.read_months(spark, store))
+
+
+def mortality_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Risk of dying in hospital for every stay, learned from other patients. A model of all
+    patients is saved as ``mortality_models/all_patients``, for new admissions."""
+    stays = _written(spark, raw_dir, "known_at_admission", risk.known_at_admission(
+        _current_admissions(spark, raw_dir), _current_patients(spark, raw_dir)))
+    models = output_dir(spark, "mortality_models", raw_dir)
+    risk.learn_risk(stays, f"{models}/all_patients")
+    return risk.cross_fitted_risk(stays, models)
