@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 
 from carelake.llm.tables import stored
 
+# Words of a run from which on it is a passage of its own. Closing brackets,
+# headings and the like recur next to each other without being copied.
+MIN_WORDS = 20
+_WORD = r"[^ \t-\r]+"
+
 
 def line_chunks(docs: DataFrame) -> DataFrame:
     """_doc, _text (a hash of the whole text), start, n and chunk for every run
@@ -100,37 +105,44 @@ def _same_text(docs: DataFrame) -> Column:
     return docs.doc_id.eqNullSafe(F.col("_doc")) & (F.xxhash64(docs.text) == F.col("_text"))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All rows and columns of ``docs`` with repeated runs of two or more lines
-    taken out of ``text``, and ``removed_lines``, their number of lines.
+    and at least ``min_words`` words taken out of ``text``, and ``removed_lines``
+    and ``removed_words``, how much that was.
 
     A run goes where an earlier place (smaller doc_id, then line) has the same
     lines, so the first place of every line keeps it. Null, empty and one-line
-    texts and runs of blank lines stay as they are; a text that held nothing but
+    texts and shorter runs stay as they are; a text that held nothing but
     repeated runs becomes empty. Rows equal in doc_id and text are one
-    document and stay alike. An earlier column removed_lines is replaced.
+    document and stay alike. Earlier columns of these two names are replaced.
     """
     removed = stored(_merged(repeated_runs(docs), "_doc", "_text"), "repeated-runs")
     by_doc = removed.groupBy("_doc", "_text").agg(F.array_sort(F.collect_list(F.struct("start", "n"))).alias("_runs"))
-    columns = [c for c in docs.columns if c not in ("text", "removed_lines")]
+    columns = [c for c in docs.columns if c not in ("text", "removed_lines", "removed_words")]
     split = (docs.join(by_doc, _same_text(docs), "left")
              .withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.split("text", "\n")))
-             .withColumn("_out", F.filter("_runs", lambda x: F.exists(
-                 F.slice("_lines", x["start"] + 1, x["n"]), lambda line: F.trim(line, F.lit("\t\r ")) != ""))))
+             .withColumn("_out", F.filter(F.transform("_runs", lambda x: F.struct(
+                 x["start"].alias("start"), x["n"].alias("n"), F.regexp_count(F.array_join(
+                     F.slice("_lines", x["start"] + 1, x["n"]), "\n"), F.lit(_WORD)).alias("words"))),
+                 lambda x: x["words"] >= min_words)))
     # What stays lies between the end of one removed run and the start of the next.
-    nothing = F.struct(F.lit(0).alias("start"), F.lit(0).alias("n"))
-    end = F.struct(F.size("_lines").alias("start"), F.lit(0).alias("n"))
+    none = [F.lit(0).alias("n"), F.lit(0).alias("words")]
+    nothing, end = F.struct(F.lit(0).alias("start"), *none), F.struct(F.size("_lines").alias("start"), *none)
     gaps = F.zip_with(F.concat(F.array(nothing), "_out"), F.concat("_out", F.array(end)), lambda a, b: F.slice(
         "_lines", a["start"] + a["n"] + 1, b["start"] - a["start"] - a["n"]))
     text = F.when(F.col("_out").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(gaps), "\n"))
-    count = F.coalesce(F.aggregate("_out", F.lit(0), lambda s, x: s + x["n"]), F.lit(0))
+    removed = [F.coalesce(F.aggregate(F.col("_out")[part], F.lit(0), lambda a, b: a + b), F.lit(0)).alias(name)
+               for part, name in (("n", "removed_lines"), ("words", "removed_words"))]
     return split.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns
-                          if c in columns or c == "text"], count.alias("removed_lines"))
+                          if c in columns or c == "text"], *removed)
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated runs of lines taken out of the texts, without the
-    documents that consisted of nothing else."""
+def without_repeated_lines(docs: DataFrame, copied: int = 80) -> DataFrame:
+    """``docs`` with repeated runs of lines taken out of the texts. A document
+    of which at least ``copied`` percent of the words were repeated is a near copy
+    of earlier ones; it goes as a whole, so that no leftovers of it remain."""
     cleaned = drop_repeated_lines(docs)
-    emptied = (F.col("removed_lines") > 0) & (F.trim("text") == "")
-    return cleaned.where(~emptied).drop("removed_lines")
+    left = F.regexp_count("text", F.lit(_WORD))
+    near_copy = (F.col("removed_words") > 0) & (
+        (100 - copied) * F.col("removed_words") >= copied * left)
+    return cleaned.where(~near_copy | F.col("text").isNull()).drop("removed_lines", "removed_words")

@@ -5,7 +5,7 @@ import re
 from collections import defaultdict
 
 from carelake.llm.decontamination import benchmark_leaks, without_leaks
-from carelake.llm.line_dedup import drop_repeated_lines, line_chunks
+from carelake.llm.line_dedup import drop_repeated_lines, line_chunks, without_repeated_lines
 
 
 def test_leaks_equal_a_direct_comparison(spark, raw_dir):
@@ -66,7 +66,7 @@ def test_repeated_passages_go_but_for_the_first(spark):
            (106, "\n\n", 1), (None, "a\nb", 1)]
     table = spark.createDataFrame([*((d, "\n".join(t), 1) for d, t in docs.items()), *odd],
                                   "doc_id long, text string, start int")
-    rows = drop_repeated_lines(table).collect()
+    rows = drop_repeated_lines(table, min_words=1).collect()
     assert len(rows) == table.count()
     by_id = defaultdict(list)
     for r in rows:
@@ -107,10 +107,26 @@ def test_every_run_that_stands_earlier_goes(spark):
                 gone -= set(run)
         want[d] = ("\n".join(x for i, x in enumerate(text) if i not in gone), len(gone))
     table = spark.createDataFrame([(d, "\n".join(t)) for d, t in docs.items()], "doc_id long, text string")
-    got = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(table).collect()}
+    got = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(table, min_words=1).collect()}
     assert got == want and sum(n for _, n in want.values()) > 500
 
 
+def test_short_runs_stay_and_near_copies_leave_nothing(spark):
+    rng = random.Random(8)
+    ends = "    return total;\n}\n\nint main(void) {"
+    code = [(d, f"int f{d}(int x{d}) {{\n    int total = x{d};\n{ends}\n    g{d}();") for d in range(2)]  # made-up C code
+    lines = [" ".join(f"w{rng.randrange(900)}" for _ in range(12)) for _ in range(40)]
+    copies = []
+    for d in range(6):  # a made-up text and five near copies of it
+        text = list(lines)
+        for k in rng.sample(range(40), 4 if d else 0):
+            text[k] = f"{text[k]} changed {d}"
+        copies.append((10 + d, "\n".join(text)))
+    table = spark.createDataFrame(code + copies + [(20, None), (21, "one")], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in without_repeated_lines(table).collect()}
+    assert kept == dict(code) | {10: copies[0][1], 20: None, 21: "one"}
+
+
 def test_chunks_cover_texts_and_have_two_lines(spark, raw_dir):
     docs = spark.read.parquet(f"{raw_dir}/documents.parquet")
     texts = {r.doc_id: r.text for r in docs.collect()}
