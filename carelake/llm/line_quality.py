@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import labelled_sample
+from carelake.llm.tables import labelled_sample, stored
 from carelake.llm.text_arrays import IS_SPACE, TextBlock, blocks, byte_set, repeated_per_text
 
 _CLASSES = (byte_set("#*$%&|<>"), byte_set("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), byte_set("0123456789"),
@@ -152,7 +152,7 @@ def line_quality_scores(docs: DataFrame, labels: DataFrame, max_label_rows: int
 
     The chain is fitted on at most ``max_label_rows`` labelled documents outside
     the held-out fold, each of at most ``max_label_lines / 100`` lines and
-    ``max_label_lines`` together; every document is scored over all its lines.
+    ``max_label_lines`` together, chosen by a hash; every document is scored over all its lines.
     Null texts count as one empty line; repeated rows are scored each; other
     columns are ignored. Where the labels hold only one kind, every score is
     that label (0.5 without labels).
@@ -167,15 +167,16 @@ def line_quality_scores(docs: DataFrame, labels: DataFrame, max_label_rows: int
             x, lengths, first = line_features(block)
             cells = [(x[a:b].tobytes(), lengths[a:b].tobytes()) for a, b in zip(first, first[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("label"), *(pa.array(c, pa.binary()) for c in zip(*cells, strict=True))],
-                names=["label", "x", "lengths"])
-
-    lines, picked = 0, []
-    for row in marked.mapInArrow(describe, "label int, x binary, lengths binary").toLocalIterator():
-        lines += len(row.lengths) // 8
-        if lines > max_label_lines:
-            break
-        picked.append(row)
+                [rows.column("place"), rows.column("label"), pa.array(np.diff(first)),
+                 *(pa.array(c, pa.binary()) for c in zip(*cells, strict=True))],
+                names=["place", "label", "n", "x", "lengths"])
+
+    described = stored(marked.withColumn("place", F.xxhash64("doc_id", "text")).mapInArrow(
+        describe, "place long, label int, n long, x binary, lengths binary"), "line-features")
+    sizes = sorted(map(tuple, described.select("place", "n").collect()))
+    last = np.searchsorted(np.cumsum([n for _, n in sizes]), max_label_lines, "right")
+    fits = F.col("place") < sizes[last][0] if last < len(sizes) else F.lit(True)
+    picked = described.where(fits).orderBy("place").collect()
     kinds = {r.label for r in picked}
     if len(kinds) < 2:
         return docs.select("doc_id", F.lit(float(kinds.pop()) if kinds else 0.5).alias("score"))

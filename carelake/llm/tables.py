@@ -28,15 +28,25 @@ def fold(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS
 
 
+def hashed_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The ``max_rows`` rows with the smallest hashes of ``key``, all if there are
+    fewer. Rows far above the last hash needed are dropped where they lie, so
+    what is sorted stays near ``max_rows`` on any number of partitions."""
+    n, place = df.count(), F.xxhash64(key)
+    share = (1.2 * max_rows + 1000) / max(n, 1)
+    if share < 1:
+        df = df.where(place < int(2**64 * share) - 2**63)
+    return df.orderBy(place, key).limit(max_rows)
+
+
 def labelled_sample(labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` labelled ids outside the held-out fold, chosen by a
     hash of the id, as columns doc_id, label (0 or 1) and fold."""
-    return (labels
-            .where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)
-                   & (fold(F.col("doc_id")) != 0))
-            .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-            .withColumn("fold", fold(F.col("doc_id"))))
+    known = (labels
+             .where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)
+                    & (fold(F.col("doc_id")) != 0))
+             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+    return hashed_sample(known, "doc_id", max_rows).withColumn("fold", fold(F.col("doc_id")))
 
 
 def numbered(df: DataFrame, key: str, order: list[str], name: str, tiles: int = 256) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from carelake.llm.tables import labelled_sample, stored
 from carelake.llm.text_arrays import IS_SPACE, TextBlock, blocks, byte_set
@@ -147,8 +148,8 @@ def _features_of(docs: DataFrame, stems: list[str]) -> DataFrame:
                 [*(rows.column(c) for c in others), *(pa.array(found[c], pa.float64()) for c in FEATURES)],
                 names=[*others, *FEATURES])
 
-    fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others]
-    return docs.mapInArrow(measure, ", ".join(fields + [f"{c} double" for c in FEATURES]))
+    return docs.mapInArrow(measure, StructType(
+        [docs.schema[c] for c in others] + [StructField(c, DoubleType()) for c in FEATURES]))
 
 
 def _scored(docs: DataFrame, labels: DataFrame, max_label_rows: int, carried: Column) -> DataFrame:
