@@ -33,8 +33,9 @@ from carelake.llm.tables import numbered, stored
 from carelake.llm.text_arrays import blocks
 
 END_ID = 0
-# Distinct words encoded in one call.
+# Distinct words encoded in one call, and words whose ids a task remembers.
 WORDS_A_CALL = 100
+KNOWN_WORDS = 1 << 19
 
 
 def _word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,12 +61,32 @@ def _word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.nd
     return np.concatenate(ids), np.concatenate(sizes)
 
 
-def _text_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+class _Encoder:
+    """Encodes words and remembers their ids, since most recur from block to block."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.known: dict[str, bytes] = {}
+
+    def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` in a row, and how many each word has."""
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known, new = {}, words
+        if new:
+            ids, sizes = _word_ids(self.tokenizer, new)
+            data, ends = ids.tobytes(), (4 * np.cumsum(sizes)).tolist()
+            self.known.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        parts = [self.known[w] for w in words]
+        return np.frombuffer(b"".join(parts), "<u4"), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+
+
+def _text_ids(encoder: _Encoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each ended by ``END_ID``, and the position
     after each text. Every distinct word is encoded once."""
     split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
     words = split.flatten().dictionary_encode()
-    ids, sizes = _word_ids(tokenizer, words.dictionary.to_pylist())
+    ids, sizes = encoder.word_ids(words.dictionary.to_pylist())
     word = words.indices.to_numpy()
     size = sizes[word]
     after = np.cumsum(size)
@@ -83,9 +104,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFra
     The tokenizer must treat words between blanks and line feeds on their own."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        encoder = _Encoder(Tokenizer.from_file(tokenizer_file))
         for rows, _ in blocks(batches):
-            ids, ends = _text_ids(tokenizer, rows.column("text"))
+            ids, ends = _text_ids(encoder, rows.column("text"))
             out, begin = [], 0
             for doc_id, end in zip(rows.column("doc_id").to_pylist(), ends.tolist(), strict=True):
                 for piece, at in enumerate(range(begin, end, capacity)):
