@@ -10,7 +10,8 @@ folder named after the job and its input, so a rerun replaces its own output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.plans import (
     approx,
@@ -84,8 +85,17 @@ def cleanse_patients(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cleansed patients (typed dates, plausible birth years, gender M/F/UNKNOWN, age at
     2025-01-01), written as Parquet and read back. The NULL counts per column are written
     beside them as ``patient_null_counts``."""
-    _written(spark, raw_dir, "patient_null_counts", patient_null_profile(spark, raw_dir))
-    return _written(spark, raw_dir, "cleansed_patients", _patients(spark, raw_dir))
+    cleansed, nulls = _patients(spark, raw_dir), Observation("patient_nulls")
+    written = _written(spark, raw_dir, "cleansed_patients", cleansed.observe(
+        nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in cleansed.columns]))
+    _write_null_counts(spark, raw_dir, nulls.get)
+    return written
+
+
+def _write_null_counts(spark: SparkSession, raw_dir: str, nulls: dict[str, int]) -> None:
+    """Writes the NULL counts that were observed while the patients were written."""
+    _written(spark, raw_dir, "patient_null_counts", spark.createDataFrame(
+        [tuple(nulls.values())], ", ".join(f"`{c}` long" for c in nulls)))
 
 
 def cleanse_diagnoses(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -128,8 +138,7 @@ def run_cleansing(spark: SparkSession, raw_dir: str) -> DataFrame:
     diagnostics are written too, as ``admission_type_counts`` and ``patient_null_counts``."""
     run = _cleansing_run(spark, raw_dir)
     _written(spark, raw_dir, "admission_type_counts", run.admission_types)
-    _written(spark, raw_dir, "patient_null_counts", spark.createDataFrame(
-        [tuple(run.patient_nulls.values())], ", ".join(f"`{c}` long" for c in run.patient_nulls)))
+    _write_null_counts(spark, raw_dir, run.patient_nulls)
     return publish.rows_of(run.rows_written, spark, "rows_written")
 
 

@@ -167,3 +167,9 @@ def test_csv_headers_in_any_case_but_one_order(spark, tmp_path):
     (tmp_path / "a/2.csv").write_text("Note,SUBJECT_ID\nlonger text,8\n")
     with pytest.raises(Exception, match="(?i)header"):
         io.scan_csv(spark, str(tmp_path / "a"), {"subject_id": "bigint"}).collect()
+
+
+def test_null_counts_are_written_beside_the_patients(spark, odd_dir):
+    jobs.cleanse_patients(spark, odd_dir)
+    counts = spark.read.parquet(io.output_dir(spark, "patient_null_counts", odd_dir))
+    assert counts.first().asDict() == jobs.patient_null_profile(spark, odd_dir).first().asDict()
