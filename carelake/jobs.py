@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from carelake.plans import (
     approx,
     cleansing,
+    corrections,
     harmonize,
     lab_store,
+    lab_times,
     patients,
+    patterns,
     publish,
     quality,
     records,
@@ -571,3 +574,24 @@ def mortality_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
     models = output_dir(spark, "mortality_models", raw_dir)
     risk.learn_risk(stays, f"{models}/all_patients")
     return risk.cross_fitted_risk(stays, models)
+
+
+def delivery_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every value that a later delivery changed in a patient, stay, ICU stay or diagnosis."""
+    return corrections.delivery_changes(_raw_tables(spark, raw_dir, corrections.CORRECTED_TABLES))
+
+
+def assign_labs_to_admissions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All raw lab results; those without a hospital stay get the one they were taken in."""
+    return lab_times.assign_labs_to_admissions(_raw(spark, raw_dir, "labevents"),
+                                               latest_admission_records(spark, raw_dir))
+
+
+def icu_hourly_labs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hourly series of every test of every ICU stay, the last value carried forward."""
+    return lab_times.icu_hourly_labs(_icustays(spark, raw_dir), _lab_rows(spark, raw_dir))
+
+
+def comorbidity_patterns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sets of diagnosis codes that at least one in a hundred admissions share."""
+    return patterns.comorbidity_patterns(_diagnoses(spark, raw_dir, False))

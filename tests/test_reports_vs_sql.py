@@ -6,7 +6,17 @@ from __future__ import annotations
 import pytest
 
 from carelake import jobs, operator_jobs
-from carelake.plans import cleansing, harmonize, patients, quality, records, reports
+from carelake.plans import (
+    cleansing,
+    corrections,
+    harmonize,
+    lab_times,
+    patients,
+    patterns,
+    quality,
+    records,
+    reports,
+)
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 # job, SQL, whether row order is part of the result
@@ -86,6 +96,11 @@ CASES = {
                                  patients.SURVIVAL_AFTER_DISCHARGE_SQL, False),
     "icu_first_day_labs": (jobs.icu_first_day_labs, patients.ICU_FIRST_DAY_LABS_SQL, False),
     "comorbidity_scores": (jobs.comorbidity_scores, patients.COMORBIDITY_SCORES_SQL, False),
+    "delivery_changes": (jobs.delivery_changes, corrections.DELIVERY_CHANGES_SQL, False),
+    "assign_labs_to_admissions": (jobs.assign_labs_to_admissions,
+                                  lab_times.ASSIGN_LABS_TO_ADMISSIONS_SQL, False),
+    "icu_hourly_labs": (jobs.icu_hourly_labs, lab_times.ICU_HOURLY_LABS_SQL, False),
+    "comorbidity_patterns": (jobs.comorbidity_patterns, patterns.COMORBIDITY_PATTERNS_SQL, False),
 }
 
 
