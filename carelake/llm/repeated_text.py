@@ -10,9 +10,10 @@ many times; instead:
 2. Stretches whose anchor occurs once hold nothing repeated. Stretches that occur
    as a whole more than once hold only repeated strings.
 3. What is left, the seams of repeated passages, is settled by suffix arrays over
-   the stretches that share an anchor: repeated strings begin neighbouring
-   suffixes. An anchor shared by very many different stretches is settled by
-   counting its strings one by one, which spreads over all tasks.
+   the stretches that share an anchor, as far as they agree around it: repeated
+   strings begin neighbouring suffixes. An anchor shared by very many different
+   stretches is settled by counting its strings one by one, which spreads over all
+   tasks.
 """
 
 from __future__ import annotations
@@ -62,11 +63,47 @@ def anchors(block: TextBlock, length: int, size: int) -> dict[str, np.ndarray]:
             "at": pick[first]}
 
 
+def _shared_reach(sides: list[bytes], anchor: np.ndarray) -> np.ndarray:
+    """How many bytes each side of an anchor has in common with the most similar
+    side of the same anchor, or less than 0 if it is the anchor's only one. Sides
+    are compared padded with zero bytes, so this may be too many, never too few."""
+    width = max(map(len, sides), default=0) + 4
+    keyed = np.array([n.to_bytes(4, "big") + side for n, side in zip(anchor.tolist(), sides, strict=True)], f"S{width}")
+    order = np.argsort(keyed)
+    flat = keyed[order].view(np.uint8).reshape(-1, width)
+    # In sorted order, the most similar side is next to each one.
+    differ = np.ones((len(flat) + 1, width + 1), bool)
+    differ[1:-1, :-1] = flat[1:] != flat[:-1]
+    common = differ.argmax(axis=1)
+    reach = np.empty(len(flat), np.int64)
+    reach[order] = np.maximum(common[1:], common[:-1]) - 4
+    return reach
+
+
 def repeated_starts(stretches: list[bytes], places: np.ndarray, anchor: np.ndarray, length: int,
                     size: int) -> list[np.ndarray]:
     """Offsets in each stretch where a string of ``length`` bytes starts that
     another stretch has too. ``places`` holds the anchor's offset in each stretch
-    and ``anchor`` the number of the anchor, which stands for its bytes."""
+    and ``anchor`` the number of the anchor, which stands for its bytes.
+
+    Only the part of a stretch that others may share goes into the suffix array."""
+    at = places.tolist()
+    left = np.minimum(_shared_reach([s[:p][::-1] for s, p in zip(stretches, at, strict=True)], anchor), places)
+    right = np.minimum(_shared_reach([s[p + size:] for s, p in zip(stretches, at, strict=True)], anchor),
+                       np.array([len(s) for s in stretches], np.int64) - places - size)
+    found = [np.zeros(0, np.int64)] * len(stretches)
+    shared = np.flatnonzero((left >= 0) & (right >= 0) & (left + size + right >= length))
+    if len(shared):
+        begin, end = places - left, places + size + right
+        parts = [stretches[i][begin[i]:end[i]] for i in shared]
+        for i, starts in zip(shared, _sorted_out(parts, left[shared], anchor[shared], length, size), strict=True):
+            found[i] = starts + begin[i]
+    return found
+
+
+def _sorted_out(stretches: list[bytes], places: np.ndarray, anchor: np.ndarray, length: int,
+                size: int) -> list[np.ndarray]:
+    """``repeated_starts`` by one suffix array over all ``stretches``."""
     symbols: list[int] = []
     firsts = []
     for text, at, kind in zip(stretches, places.tolist(), anchor.tolist(), strict=True):

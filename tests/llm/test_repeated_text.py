@@ -63,3 +63,26 @@ def test_stretches_with_half_equal_hashes_stay(spark):
 
 def test_empty_table(spark):
     assert rt.drop_repeated_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_strings_shared_around_an_anchor_equal_brute_force():
+    rng = random.Random(11)
+    length, size = 12, 4
+    stretches, places, anchor = [], [], []
+    for _ in range(300):
+        kind = rng.randrange(5)
+        left, right = (bytes(rng.choices(b"\0\0\0a", k=rng.randrange(length - size + 1))) for _ in range(2))
+        if len(left) + size + len(right) >= length:
+            stretches.append(left + bytes([90 + kind]) * size + right)
+            places.append(len(left))
+            anchor.append(kind)
+
+    def strings(i):
+        return [stretches[i][k:k + length] for k in range(len(stretches[i]) - length + 1)]
+
+    # Only strings that hold the whole anchor are at stake.
+    times = Counter(s for i in range(len(stretches)) for s in strings(i))
+    expected = [[k for k, s in enumerate(strings(i)) if times[s] > 1] for i in range(len(stretches))]
+    found = rt.repeated_starts(stretches, np.array(places), np.array(anchor), length, size)
+    assert [f.tolist() for f in found] == expected
+    assert 0 < sum(map(len, expected)) < sum(times.values())
