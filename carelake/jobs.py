@@ -33,6 +33,7 @@ from carelake.plans import (
 from carelake.functions.columns import parse_timestamp
 from carelake.operators.summaries import word_count as word_count_op
 from carelake.streaming import admissions as admissions_stream
+from carelake.streaming import alerts as alerts_stream
 from carelake.streaming import labs as labs_stream
 from carelake.sources.io import output_dir, raw_table_path, read_raw, sink_parquet
 from carelake.sources.schemas import CLEANSED_TABLES, NATURAL_KEYS, RAW_TABLES, RAW_TYPES
@@ -465,6 +466,14 @@ def admissions_stream_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     return admissions_stream.read_current(spark, f"{base}/table")
 
 
+def lab_stream_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lab results that at least doubled within a week, kept up to date over the lab stream."""
+    base = output_dir(spark, "lab_stream_alerts", raw_dir)
+    _run_stream(alerts_stream.lab_alerts_stream(
+        spark, _stream_source(raw_dir, "labevents"), f"{base}/table", f"{base}/checkpoint"))
+    return alerts_stream.read_alerts(spark, f"{base}/table")
+
+
 # ------------------------------------------------------ timing checks
 
 

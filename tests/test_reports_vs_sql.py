@@ -17,6 +17,7 @@ from carelake.plans import (
     records,
     reports,
 )
+from carelake.streaming.alerts import LAB_ALERTS_SQL
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 # job, SQL, whether row order is part of the result
@@ -100,6 +101,7 @@ CASES = {
     "assign_labs_to_admissions": (jobs.assign_labs_to_admissions,
                                   lab_times.ASSIGN_LABS_TO_ADMISSIONS_SQL, False),
     "icu_hourly_labs": (jobs.icu_hourly_labs, lab_times.ICU_HOURLY_LABS_SQL, False),
+    "lab_stream_alerts": (jobs.lab_stream_alerts, LAB_ALERTS_SQL, False),
     "comorbidity_patterns": (jobs.comorbidity_patterns, patterns.COMORBIDITY_PATTERNS_SQL, False),
 }
 
