@@ -10,6 +10,8 @@ folder named after the job and its input, so a rerun replaces its own output.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from carelake.plans import (
     approx,
     cleansing,
     corrections,
+    deidentify,
     harmonize,
     lab_store,
     lab_times,
@@ -604,3 +607,16 @@ def icu_hourly_labs(spark: SparkSession, raw_dir: str) -> DataFrame:
 def comorbidity_patterns(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sets of diagnosis codes that at least one in a hundred admissions share."""
     return patterns.comorbidity_patterns(_diagnoses(spark, raw_dir, False))
+
+
+def deidentify_extracts(spark: SparkSession, raw_dir: str, secret: bytes | None = None) -> DataFrame:
+    """A copy of the clinical tables for research, written to ``deidentified``, and its stays
+    with ages. Without a ``secret`` a new one is made and forgotten, so nobody can link the
+    copy to the ids again; pass one to get the same keys in a later copy."""
+    secret = secrets.token_bytes(32) if secret is None else secret
+    stays, people = _current_admissions(spark, raw_dir), _current_patients(spark, raw_dir)
+    deidentify.write_deidentified(
+        {"patients": people, "admissions": stays, "icustays": _icustays(spark, raw_dir),
+         "diagnoses_icd": _diagnoses(spark, raw_dir, False), "labevents": _lab_rows(spark, raw_dir)},
+        secret, output_dir(spark, "deidentified", raw_dir))
+    return deidentify.deidentified_stays(stays, people, secret)
