@@ -18,7 +18,7 @@ import hashlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from typing import NamedTuple
 
 import pandas as pd
@@ -122,9 +122,7 @@ def _pieces(block: pd.DataFrame) -> pd.DataFrame:
 
 def _tables(rows: Iterable[tuple], columns: list[str], size: int = 10_000) -> Iterator[pd.DataFrame]:
     rows = iter(rows)
-    for first in rows:
-        part = [first]
-        part.extend(row for row, _ in zip(rows, range(size - 1)))
+    while part := list(islice(rows, size)):
         yield pd.DataFrame(part, columns=columns)
 
 
