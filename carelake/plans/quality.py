@@ -168,7 +168,9 @@ def lab_charttime_outside_admission(lab_rows: DataFrame, admissions: DataFrame)
     ``admissions`` is the current state per ``hadm_id`` with ``admittime`` and
     ``dischtime`` parsed to timestamps. The lab rows of one admission are dealt
     over ``LAB_SALTS`` tasks and meet a copy of their admission in each, so an
-    admission holding a large share of the rows does not own a task.
+    admission holding a large share of the rows does not own a task. The two
+    sides are merged in order: with the copies, admissions are soon too many to
+    be sent to every task, and their size before copying doesn't show it.
     """
     labs = (lab_rows.filter(F.col("charttime").isNotNull())
             .select("itemid", "hadm_id", "charttime",
@@ -176,7 +178,7 @@ def lab_charttime_outside_admission(lab_rows: DataFrame, admissions: DataFrame)
     windows = admissions.select("hadm_id", F.col("admittime").alias("admit_at"),
                                 F.col("dischtime").alias("disch_at"), F.lit(True).alias("known"),
                                 F.explode(F.sequence(F.lit(0), F.lit(LAB_SALTS - 1))).alias("salt"))
-    joined = labs.join(windows, ["hadm_id", "salt"], "left")
+    joined = labs.join(windows.hint("merge"), ["hadm_id", "salt"], "left")
     return (joined.groupBy("itemid")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(F.col("charttime") < F.col("admit_at")).alias("before_admission"),

@@ -59,6 +59,12 @@ def test_joins_are_equi_joins(spark, raw_dir):
         assert "CartesianProduct" not in p and "NestedLoopJoin" not in p, name
 
 
+def test_copied_admissions_are_not_broadcast(spark, raw_dir):
+    df = jobs.lab_charttime_outside_admission(spark, raw_dir)
+    df.collect()  # adaptive execution settles the join during the run
+    assert "BroadcastHashJoin" not in plan(df) and "SortMergeJoin" in plan(df)
+
+
 def test_next_stay_jobs_read_their_input_once(spark, raw_dir):
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # reuse shows up before the run
