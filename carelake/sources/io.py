@@ -178,14 +178,17 @@ def sink_parquet(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def land_raw(df: DataFrame, dst: str) -> int:
+def land_raw(df: DataFrame, dst: str, rows_per_file: int = 500_000) -> int:
     """Writes a table as one headered CSV folder, replacing any earlier copy.
 
     Values keep edge whitespace, quotes and commas; NULL is written as an
-    empty field and empty text as ``""``. Returns the rows landed.
+    empty field and empty text as ``""``. A file holds at most ``rows_per_file``
+    rows, since values with line breaks let only one task read it. Returns the
+    rows landed.
     """
     counted, obs = _counted(df, "land_raw")
-    counted.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(dst)
+    (counted.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+     .options(**_CSV_WRITE_OPTIONS).csv(dst))
     return int(obs.get["rows"])
 
 

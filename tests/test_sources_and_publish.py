@@ -35,6 +35,14 @@ def test_land_raw_round_trip_keeps_every_value(spark):
     assert sorted(back.collect(), key=lambda r: r.id) == sorted(expected.collect(), key=lambda r: r.id)
 
 
+def test_large_tables_land_in_files_for_several_tasks(spark):
+    dst = os.path.join(fresh_dir(), "t")
+    assert io.land_raw(spark.range(1_200_000).coalesce(1), dst) == 1_200_000
+    back = io.scan_csv(spark, dst, {"id": "long"})
+    assert len(back.inputFiles()) == 3
+    assert back.selectExpr("count(DISTINCT id)", "sum(id)").first() == (1_200_000, 1_200_000 * 1_199_999 // 2)
+
+
 def test_scan_csv_binds_by_header_and_casts(spark):
     base = fresh_dir()
     df = spark.createDataFrame([("x", "12", "n1"), ("7", "oops", "n2")],
