@@ -73,3 +73,11 @@ def test_cleansing_from_upper_case_csv_files(spark, odd_dir, tmp_path):
         io.land_raw(df.toDF(*map(str.upper, df.columns)), str(tmp_path / f"{table.upper()}.csv"))
     from_csv = cleansing.run_cleansing(spark, str(tmp_path), str(tmp_path / "a"), fmt="csv").rows_written
     assert from_csv == cleansing.run_cleansing(spark, odd_dir, str(tmp_path / "b")).rows_written
+
+
+def test_kinds_are_found_over_all_files_of_a_table(spark, tmp_path):
+    values = spark.createDataFrame([("1",), ("2",), ("3",), ("4",), ("5.5",)], "VALUENUM string").coalesce(1)
+    io.land_raw(values, str(tmp_path / "LABEVENTS.csv"), rows_per_file=2)
+    assert len(inferred.read_source_table(spark, str(tmp_path), "labevents").inputFiles()) == 3
+    assert [tuple(r) for r in inferred.source_report(spark, str(tmp_path), ["labevents"]).collect()] == [
+        ("labevents", "valuenum", "number", 5, 5)]
