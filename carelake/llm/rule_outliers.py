@@ -2,10 +2,11 @@
 
 Every document is described by statistics that hand-written quality rules use:
 word count and length, symbols, repeated lines, repeated passages, capitals,
-digits, punctuation and line length. Trees of random splits, grown over a
-bounded sample of documents, isolate unusual documents after few splits. The
-path length at which a document counts as junk is not set by hand but
-calibrated on labelled documents.
+digits, punctuation and line length. Trees of random splits isolate unusual
+documents after few splits. As isolation forests do, each tree draws its splits
+over a few documents of its own; how crowded its leaves are is then counted over
+all documents. The path length at which a document counts as junk is not set by
+hand but calibrated on all labelled documents.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import hashed_sample, labelled_sample, stored
+from carelake.llm.tables import hashed_sample, labelled, stored
 from carelake.llm.text_arrays import IS_SPACE, TextBlock, blocks, byte_set, repeated_per_text, windows
 
 REPEAT_WINDOW = 8
 # Trees of the forest, and documents that each of them is grown over.
 TREES, SAMPLE = 100, 256
+# Steps in which anomaly scores are told apart when the threshold is set.
+SCORE_STEPS = 10_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SHARES = ("word_length", "symbol_share", "capital_share", "digit_share", "punctuation_share",
           "dup_line_share", "repeat_share", "log_line_words")
@@ -106,7 +109,8 @@ class IsolationForest:
             picked = (own[t * sample:(t + 1) * sample] if len(own) == trees * sample
                       else rng.choice(len(rows), min(sample, len(rows)), replace=False))
             self._grow(t, 1, rows[picked], 0, rng)
-        self.usual = self._expected(min(sample, len(rows)))
+        self.sample = min(sample, len(rows))
+        self.usual = self._expected(self.sample)
 
     @staticmethod
     def _expected(n: int) -> float:
@@ -127,41 +131,89 @@ class IsolationForest:
         self._grow(tree, 2 * node, rows[goes_left], depth + 1, rng)
         self._grow(tree, 2 * node + 1, rows[~goes_left], depth + 1, rng)
 
-    def score(self, rows: np.ndarray) -> np.ndarray:
-        """Anomaly score from 0 to 1: high where random splits isolate a row early."""
-        total, every = np.zeros(len(rows)), np.arange(len(rows))
-        for feature, split, length, leaf in zip(self.feature, self.split, self.length, self.leaf,
-                                                strict=True):
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Per tree, the leaf in which each row ends."""
+        every = np.arange(len(rows))
+        for feature, split, leaf in zip(self.feature, self.split, self.leaf, strict=True):
             node = np.ones(len(rows), np.int64)
             for _ in range(self.depth):
                 down = 2 * node + (rows[every, feature[node]] > split[node])
                 node = np.where(leaf[node], node, down)
+            yield node
+
+    def weigh(self, counts: np.ndarray) -> None:
+        """Takes the path lengths from ``counts``, the rows of a whole table that
+        end in each leaf of each tree, as shares of a tree's own sample."""
+        sizes = np.arange(1, self.sample + 1)
+        crowd = self.sample * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        depth = np.floor(np.log2(np.maximum(np.arange(counts.shape[1]), 1)))
+        self.length = depth + np.interp(crowd, sizes, [self._expected(n) for n in sizes])
+
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        """Anomaly score from 0 to 1: high where random splits isolate a row early."""
+        total = np.zeros(len(rows))
+        for length, node in zip(self.length, self.leaves(rows), strict=True):
             total += length[node]
         return 2.0 ** (-total / len(self.feature) / max(self.usual, 1e-9))
 
 
-def calibrated_threshold(scores: np.ndarray, good: np.ndarray) -> float:
-    """The score above which labelled junk and good documents part best
+def _shares(rows: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([rows.column(c).to_numpy(zero_copy_only=False) for c in SHARES])
+
+
+def leaf_counts(stats: DataFrame, forest: IsolationForest) -> np.ndarray:
+    """How many rows of ``stats`` end in each leaf, by tree and node."""
+    shape = forest.leaf.shape
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape, np.int64)
+        for rows in batches:
+            for tree, node in zip(counts, forest.leaves(_shares(rows)), strict=True):
+                tree += np.bincount(node, minlength=shape[1])
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts.ravel()[at])], names=["at", "n"])
+
+    found = (stats.select(*SHARES).mapInArrow(count, "at long, n long")
+             .groupBy("at").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(shape)
+    counts.flat[found["at"].to_numpy(np.int64)] = found["n"]
+    return counts
+
+
+def with_anomaly(stats: DataFrame, forest: IsolationForest | None, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` and each row's anomaly score; without a forest, 0."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            anomaly = forest.score(_shares(rows)) if forest else np.zeros(rows.num_rows)
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), pa.array(anomaly)],
+                                             names=[*keep, "anomaly"])
+
+    return stats.mapInArrow(judge, stats.select(*keep).schema.add("anomaly", "double"))
+
+
+def calibrated_threshold(scored: DataFrame) -> float:
+    """The anomaly above which documents labelled junk (0) and good (1) part best
     (largest difference of their shares). Without both kinds, nothing is junk."""
-    if not good.any() or good.all():
+    steps = (scored.groupBy(F.ceil(F.col("anomaly") * SCORE_STEPS).alias("step"))
+             .agg(F.count_if(F.col("label") == 1).alias("good"), F.count_if(F.col("label") == 0).alias("bad"))
+             .orderBy("step").toPandas())
+    step, good, bad = (steps[c].to_numpy(float) for c in ("step", "good", "bad"))
+    if not good.sum() or not bad.sum():
         return 1.0
-    order = np.argsort(scores, kind="stable")
-    s, g = scores[order], good[order]
-    kept_good, kept_bad = np.cumsum(g) / g.sum(), np.cumsum(~g) / (~g).sum()
-    ends = np.flatnonzero(np.append(s[1:] > s[:-1], True))
-    best = ends[np.argmax((kept_good - kept_bad)[ends])]
-    return float((s[best] + s[min(best + 1, len(s) - 1)]) / 2)
+    best = np.argmax(np.cumsum(good) / good.sum() - np.cumsum(bad) / bad.sum())
+    following = step[best + 1] - 1 if best + 1 < len(step) else step[best]
+    return float((step[best] + following) / 2 / SCORE_STEPS)
 
 
 def rule_outliers(docs: DataFrame, labels: DataFrame, min_words: int = 20,
-                  max_repeat_percent: int = 30, forest_rows: int = TREES * SAMPLE,
-                  label_rows: int = 20_000) -> DataFrame:
+                  max_repeat_percent: int = 30, forest_rows: int = TREES * SAMPLE) -> DataFrame:
     """Marks junk documents.
 
     Returns doc_id, the counts, ``base_failed`` (under ``min_words`` words, or
-    too many repeated words), ``kept`` and ``anomaly``. The forest learns from
-    at most ``forest_rows`` documents and its threshold from at most
-    ``label_rows`` labelled ones; every document is scored. Null texts count as
+    too many repeated words), ``kept`` and ``anomaly``. The forest draws its
+    splits over ``forest_rows`` documents, ``SAMPLE`` for each tree; path lengths
+    come from all documents that pass the base rule, and the threshold from all
+    labelled ones among them. Every document is scored. Null texts count as
     empty and fail the base rule; repeated rows are scored each; an empty table
     gives an empty result; other columns are ignored.
     """
@@ -170,21 +222,12 @@ def rule_outliers(docs: DataFrame, labels: DataFrame, min_words: int = 20,
                              | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     passing = stats.where(~F.col("base_failed"))
     seen = hashed_sample(passing, "doc_id", forest_rows).select(*SHARES).toPandas().to_numpy(float)
-    marked = (passing.join(F.broadcast(labelled_sample(labels, "quality", label_rows)), "doc_id")
-              .select("label", *SHARES).toPandas().to_numpy(float))
-    forest = IsolationForest(seen) if len(seen) else None
-    limit = calibrated_threshold(forest.score(marked[:, 1:]), marked[:, 0] == 1) if forest else 1.0
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            shares = np.column_stack([rows.column(c).to_numpy(zero_copy_only=False) for c in SHARES])
-            anomaly = forest.score(shares) if forest else np.zeros(len(shares))
-            failed = rows.column("base_failed").to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [*(rows.column(c) for c in ("doc_id", *COUNTS, "base_failed")),
-                 pa.array(~failed & (anomaly <= limit)), pa.array(anomaly)],
-                names=["doc_id", *COUNTS, "base_failed", "kept", "anomaly"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return stats.mapInArrow(judge, f"doc_id {kind}, {', '.join(f'{c} long' for c in COUNTS)}, "
-                                   "base_failed boolean, kept boolean, anomaly double")
+    forest, limit = None, 1.0
+    if len(seen):
+        forest = IsolationForest(seen)
+        forest.weigh(leaf_counts(passing, forest))
+        limit = calibrated_threshold(
+            with_anomaly(passing.join(labelled(labels, "quality"), "doc_id"), forest, ["label"]))
+    kept = ~F.col("base_failed") & (F.col("anomaly") <= limit)
+    return (with_anomaly(stats, forest, ["doc_id", *COUNTS, "base_failed"])
+            .select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "anomaly"))

@@ -39,14 +39,18 @@ def hashed_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
     return df.orderBy(place, key).limit(max_rows)
 
 
+def labelled(labels: DataFrame, label: str) -> DataFrame:
+    """All labelled ids outside the held-out fold, as columns doc_id and label (0 or 1)."""
+    return (labels
+            .where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)
+                   & (fold(F.col("doc_id")) != 0))
+            .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+
+
 def labelled_sample(labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` labelled ids outside the held-out fold, chosen by a
     hash of the id, as columns doc_id, label (0 or 1) and fold."""
-    known = (labels
-             .where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)
-                    & (fold(F.col("doc_id")) != 0))
-             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
-    return hashed_sample(known, "doc_id", max_rows).withColumn("fold", fold(F.col("doc_id")))
+    return hashed_sample(labelled(labels, label), "doc_id", max_rows).withColumn("fold", fold(F.col("doc_id")))
 
 
 def numbered(df: DataFrame, key: str, order: list[str], name: str, tiles: int = 256) -> DataFrame:

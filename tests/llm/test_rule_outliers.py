@@ -70,6 +70,17 @@ def test_every_tree_has_documents_of_its_own(spark, monkeypatch):
     assert given == [100 * 256]
 
 
+def test_path_lengths_and_threshold_use_every_document(spark):
+    n = 40_000
+    stats = spark.range(n).select(F.col("id").alias("doc_id"), *[F.rand(i).alias(c) for i, c in enumerate(ro.SHARES)])
+    forest = IsolationForest(np.random.default_rng(1).random((5000, len(ro.SHARES))))
+    assert (ro.leaf_counts(stats, forest).sum(axis=1) == n).all()
+    # One good document among many lies beyond all others: only a whole count keeps it.
+    scored = spark.range(n).selectExpr("CAST(id % 2 AS int) AS label",
+                                       f"CASE WHEN id = {n - 1} THEN 0.6 WHEN id % 2 = 1 THEN 0.3 ELSE 0.7 END AS anomaly")
+    assert 0.6 <= ro.calibrated_threshold(scored) < 0.7
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_text(spark, texts):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)],
