@@ -27,9 +27,6 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _ENDS_PIECE = byte_set(".,;:!?\n\x0b\x0c\r")
 _NOT_WORD = _ENDS_PIECE | byte_set(" \t")
 
-# Text counted at once in a task.
-_BLOCK_BYTES = 4 << 20
-
 _COUNTS = "lang string, phrase string, n long"
 SCALE = 1_000_000
 
@@ -57,7 +54,7 @@ class _Words:
         words = both.take(pa.array(np.arange(0, len(both), 2))).dictionary_encode()
         self.spelling, self.codes = words.dictionary, words.indices.to_numpy().astype(np.int64)
         text = np.repeat(np.arange(len(self.block)), np.diff(first))
-        self.piece = np.cumsum(_ENDS_PIECE[data])[self.starts] + text if len(data) else text
+        self.piece = np.searchsorted(np.flatnonzero(_ENDS_PIECE[data]), self.starts) + text
 
     def phrases(self, size: int) -> np.ndarray:
         """First words of all runs of ``size`` words within a piece."""
@@ -83,7 +80,7 @@ def _count_rows(lang: str, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Words]]:
-    for part, _ in blocks(batches, max_bytes=_BLOCK_BYTES):
+    for part, _ in blocks(batches):
         langs = part.column("lang")
         for lang in pc.unique(langs):
             yield lang.as_py(), _Words(part.filter(pc.equal(langs, lang)).column("text"))
@@ -178,7 +175,7 @@ def collocations(documents: DataFrame, limit: int = 2000, min_count: int = 10, a
     ``absorbed`` percent stand inside one longer phrase. Equal scores are ranked
     by a, then by phrase. A language without such phrases has no rows.
 
-    A task holds about 4 MB of text at once, or one text if that is longer. Which
+    A task counts about 1 MB of text at once, or one text if that is longer. Which
     pairs to grow is told by a filter of ``filter_bits`` bits, a multiple of 64;
     with more pairs than bits it lets more triples be counted, never fewer.
     """

@@ -2,8 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from carelake.llm import collocations as module
 from carelake.llm.collocations import collocations
 from tests.compare import spark_rows
@@ -60,3 +64,19 @@ def test_counts_beyond_64_bits_and_empty_tables(spark):
     big = spark.createDataFrame([(3 * 10**12, 4 * 10**12, 5 * 10**12)], "a long, l long, r long")
     assert big.select(module._ratio(["a", "a"], ["l", "r"])).first()[0] == 10**6 * 9 // 20
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_counting_needs_little_memory_beside_the_texts():
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(9000)}" for _ in range(2000)) for _ in range(600)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+
+    class Grown:
+        value = np.full(1 << 10, -1, np.int64)
+
+    for count in (module._count_words_and_pairs, module._count_triples(Grown)):
+        tracemalloc.start()
+        words = sum(sum(b.column("n").to_pylist()) for b in count(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert words >= 600 * 1998 and peak < 64 << 20, (words, peak >> 20)
