@@ -69,8 +69,8 @@ def _merged(runs: DataFrame, *keys: str) -> DataFrame:
             .select(*keys, "start", (F.col("end") - F.col("start")).alias("n")))
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """The runs of lines to remove: _doc, _text, start, n."""
+def run_candidates(docs: DataFrame) -> DataFrame:
+    """Runs of lines whose hashes stand earlier too: _doc, _text, start, n and ``first``, that earlier place."""
     chunks = stored(_with_first(line_chunks(docs).withColumn("hash", F.xxhash64("chunk")).drop("chunk")), "line-chunks")
     # Of a repeated chunk, only its last line with the one after it is still open.
     inside = F.col("first").isNotNull() & (F.col("at") < F.col("n") - 1)
@@ -80,25 +80,46 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     found = (chunks.select(columns).union(_with_first(pairs).select(columns)).where("first IS NOT NULL")
              .select("_doc", "_text", "start", "n", F.col("first._doc").alias("_from"), F.col("first._text").alias("_from_text"),
                      (F.col("first.start") - F.col("start")).alias("shift")))
-    runs = stored(_merged(found, "_doc", "_text", "_from", "_from_text", "shift").select(
+    return stored(_merged(found, "_doc", "_text", "_from", "_from_text", "shift").select(
         "_doc", "_text", "start", "n",
         F.struct(F.col("_from").alias("_doc"), F.col("_from_text").alias("_text"),
                  (F.col("start") + F.col("shift")).alias("start"), "n").alias("first")), "run-candidates")
-    # The lines of every run and of its first place, read from the texts at once.
-    wanted = (runs.union(runs.select("first.*", F.lit(None).cast(runs.schema["first"].dataType)).distinct())
-              .groupBy("_doc", "_text").agg(F.collect_list(F.struct("start", "n", "first")).alias("wanted")))
-    lines = (docs.select("doc_id", "text").join(wanted, _same_text(docs))
-             .select("_doc", "_text", F.split("text", "\n").alias("lines"), "wanted"))
-    cut = F.transform("wanted", lambda x: F.struct(
+
+
+def _with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``docs`` with ``_runs``, the lines to remove, and ``_places``, the lines to
+    compare: those of every run and of its first place. The texts are shuffled
+    here and nowhere else."""
+    place = F.struct("start", "n", "first")
+    firsts = runs.select("first.*", F.lit(None).cast(runs.schema["first"].dataType).alias("first")).distinct()
+    places = runs.union(firsts).select("_doc", "_text", place.alias("place"))
+    gone = _merged(runs, "_doc", "_text").select("_doc", "_text", F.struct("start", "n").alias("gone"))
+    by_doc = (places.unionByName(gone, allowMissingColumns=True).groupBy("_doc", "_text")
+              .agg(F.array_sort(F.collect_list("gone")).alias("_runs"), F.collect_list("place").alias("_places")))
+    return stored(docs.join(by_doc, _same_text(docs), "left").drop("_doc"), "texts-with-runs")
+
+
+def _corrected(texts: DataFrame) -> DataFrame:
+    """_doc, _text and the right ``_corrected`` runs of texts in which a run has
+    the hash of its first place but other bytes. There are hardly ever any."""
+    lines = texts.where("_places IS NOT NULL").select(
+        F.col("doc_id").alias("_doc"), "_text", F.split("text", "\n").alias("lines"), "_places")
+    cut = F.transform("_places", lambda x: F.struct(
         x["start"].alias("start"), x["n"].alias("n"), x["first"].alias("first"),
         F.array_join(F.slice("lines", x["start"] + 1, x["n"]), "\n").alias("bytes")))
     sides = stored(lines.select("_doc", "_text", F.explode(cut).alias("r")).select("_doc", "_text", "r.*"), "run-lines")
     place = F.struct("_doc", "_text", "start", "n")
     kept = (sides.where("first IS NULL").select(F.xxhash64(place).alias("to"), place.alias("kept"), F.col("bytes").alias("kept_bytes"))
             .distinct())
-    return (sides.where("first IS NOT NULL").withColumn("to", F.xxhash64("first")).join(kept, "to")
-            .where(F.col("first").eqNullSafe(F.col("kept")) & (F.col("bytes") == F.col("kept_bytes")))
-            .select("_doc", "_text", "start", "n"))
+    checked = stored(sides.where("first IS NOT NULL").withColumn("to", F.xxhash64("first")).join(kept, "to")
+                     .where(F.col("first").eqNullSafe(F.col("kept")))
+                     .select("_doc", "_text", "start", "n", (F.col("bytes") == F.col("kept_bytes")).alias("same")), "checked-runs")
+    wrong = checked.where("NOT same").select(F.struct("_doc", "_text").alias("wrong")).distinct()
+    # A run without lines removes nothing.
+    right = (checked.join(wrong, F.struct("_doc", "_text").eqNullSafe(F.col("wrong")), "left_semi")
+             .withColumn("n", F.when(F.col("same"), F.col("n")).otherwise(0)))
+    return stored(_merged(right, "_doc", "_text").groupBy("_doc", "_text")
+                  .agg(F.array_sort(F.collect_list(F.struct("start", "n"))).alias("_corrected")), "corrected-runs")
 
 
 def _same_text(docs: DataFrame) -> Column:
@@ -116,10 +137,12 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     repeated runs becomes empty. Rows equal in doc_id and text are one
     document and stay alike. Earlier columns of these two names are replaced.
     """
-    removed = stored(_merged(repeated_runs(docs), "_doc", "_text"), "repeated-runs")
-    by_doc = removed.groupBy("_doc", "_text").agg(F.array_sort(F.collect_list(F.struct("start", "n"))).alias("_runs"))
+    texts = _with_runs(docs, run_candidates(docs))
+    corrected = _corrected(texts)
     columns = [c for c in docs.columns if c not in ("text", "removed_lines", "removed_words")]
-    split = (docs.join(by_doc, _same_text(docs), "left")
+    split = (texts.join(corrected, texts.doc_id.eqNullSafe(corrected["_doc"]) & (texts["_text"] == corrected["_text"]), "left")
+             .withColumn("_runs", F.coalesce("_corrected", "_runs"))
+             .withColumn("_runs", F.when(F.size("_runs") > 0, F.col("_runs")))
              .withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.split("text", "\n")))
              .withColumn("_out", F.filter(F.transform("_runs", lambda x: F.struct(
                  x["start"].alias("start"), x["n"].alias("n"), F.regexp_count(F.array_join(

@@ -80,7 +80,8 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without runs of lines that the corpus repeats."""
-    return drop_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "removed_lines", "text")
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return drop_repeated_lines(documents).select("doc_id", "removed_lines", "text")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

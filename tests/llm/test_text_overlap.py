@@ -4,8 +4,12 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from carelake.llm import line_dedup, tables
 from carelake.llm.decontamination import benchmark_leaks, without_leaks
 from carelake.llm.line_dedup import drop_repeated_lines, line_chunks, without_repeated_lines
+from tests.test_plans import plan
 
 
 def test_leaks_equal_a_direct_comparison(spark, raw_dir):
@@ -111,6 +115,48 @@ def test_every_run_that_stands_earlier_goes(spark):
     assert got == want and sum(n for _, n in want.values()) > 500
 
 
+def test_texts_are_shuffled_once(spark, monkeypatch):
+    rng = random.Random(9)
+    shared = [f"shared line {k}" for k in range(400)]
+    docs = []
+    for d in range(400):  # made-up texts that share four lines each
+        at = rng.randrange(390)
+        docs.append((d, "\n".join([f"own {d} {rng.random()}", *shared[at:at + 4], f"own {d} {rng.random()}"])))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    plans = []
+
+    def stored(df, label):
+        plans.append(df)
+        return tables.stored(df, label)
+
+    monkeypatch.setattr(line_dedup, "stored", stored)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 3000)  # every list of runs is longer
+    try:
+        plans.append(drop_repeated_lines(table, min_words=1))
+        shuffled = [p for p in map(plan, plans) if re.search(r"Exchange hashpartitioning\(.*xxhash64\(text", p)
+                    or re.search(r"SortMergeJoin.*xxhash64\(text", p)]
+        assert len(shuffled) == 1 and "SortMergeJoin" not in plan(plans[-1])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_equal_hashes_of_other_lines_remove_nothing(spark, monkeypatch):
+    class Weak:  # as pyspark.sql.functions, but with many equal hashes of lines
+        def __getattr__(self, name):
+            return getattr(F, name)
+
+        def xxhash64(self, *columns):
+            return F.xxhash64(*columns) % 7
+
+    passage = [f"shared line {k}" for k in range(6)]
+    docs = [(d, "\n".join([f"own {d} {k}" for k in range(9)] + passage * (d % 2))) for d in range(8)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    monkeypatch.setattr(line_dedup, "F", Weak())
+    for r in drop_repeated_lines(table, min_words=1).collect():
+        assert r.text.startswith("\n".join(f"own {r.doc_id} {k}" for k in range(9)))
+
+
 def test_short_runs_stay_and_near_copies_leave_nothing(spark):
     rng = random.Random(8)
     ends = "    return total;\n}\n\nint main(void) {"
