@@ -33,75 +33,92 @@ from carelake.llm.tables import numbered, stored
 from carelake.llm.text_arrays import blocks
 
 END_ID = 0
+# Stands as a word behind each text; line feeds inside texts become blanks.
+TEXT_END = "\n"
+# A mark behind a letter becomes a word of its own, so "end", "end." and "end," are encoded
+# once. Only letters that stay single letters when normalised are listed.
+LETTER_AND_MARK = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?])"
 # Distinct words encoded in one call, and words whose ids a task remembers.
 WORDS_A_CALL = 100
 KNOWN_WORDS = 1 << 19
 
 
-def _word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all ``words`` in a row, and how many each word has.
-
-    A call costs far more than a word, so words are encoded many at a time with
-    a zero character between them, whose id then tells them apart."""
-    separator = tokenizer.encode("\0", add_special_tokens=False).ids[-1]
-    groups = [words[i:i + WORDS_A_CALL] for i in range(0, len(words), WORDS_A_CALL)]
-    joined = tokenizer.encode_batch_fast([" \0 ".join(g) for g in groups], add_special_tokens=False)
-    ids, sizes = [], []
-    for group, found in zip(groups, joined, strict=True):
-        all_ids = np.array(found.ids, "<u4")
-        is_cut = all_ids == separator
-        cuts = np.flatnonzero(is_cut)
-        if len(cuts) == len(group) - 1:
-            ids.append(all_ids[~is_cut])
-            sizes.append(np.diff(cuts, prepend=-1, append=len(all_ids)) - 1)
-        else:  # a word holds the zero character itself
-            alone = [e.ids for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
-            ids.append(np.array([i for word in alone for i in word], "<u4"))
-            sizes.append(np.array([len(word) for word in alone]))
-    return np.concatenate(ids), np.concatenate(sizes)
+def _groups(words: list[str]) -> list[list[str]]:
+    return [words[i:i + WORDS_A_CALL] for i in range(0, len(words), WORDS_A_CALL)]
 
 
 class _Encoder:
-    """Encodes words and remembers their ids, since most recur from block to block."""
+    """Encodes words and remembers their ids, since most recur from block to block.
+
+    A call costs far more than a word, so words are encoded many at a time. Where
+    the vocabulary marks the tokens that end a word, these tell words of letters
+    apart; other words get a zero character between them, whose id does so."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
-
-    def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``words`` in a row, and how many each word has."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, words
-        if new:
-            ids, sizes = _word_ids(self.tokenizer, new)
-            data, ends = ids.tobytes(), (4 * np.cumsum(sizes)).tolist()
-            self.known.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
-        parts = [self.known[w] for w in words]
-        return np.frombuffer(b"".join(parts), "<u4"), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        self.known = {TEXT_END: END_ID.to_bytes(4, "little")}
+        self.separator = tokenizer.encode("\0", add_special_tokens=False).ids[-1]
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _encode(self, groups: list[list[str]], between: str) -> Iterator[tuple[list[str], np.ndarray]]:
+        """Each group of words with the ids of all its words in a row."""
+        found = self.tokenizer.encode_batch_fast([between.join(g) for g in groups], add_special_tokens=False)
+        return zip(groups, (np.array(e.ids, "<u4") for e in found), strict=True)
+
+    def _remember(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        self.known.update(zip(words, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+
+    def _learn(self, words: list[str]) -> None:
+        others = [w for w in words if not w.isalpha()]
+        for group, ids in self._encode(_groups([w for w in words if w.isalpha()]), " "):
+            ends = np.flatnonzero(self.is_last[ids]) + 1
+            if len(ends) == len(group):  # letters give at least one such token a word, so here just one
+                self._remember(group, ids, ends)
+            else:
+                others += group
+        for group, ids in self._encode(_groups(others), " \0 "):
+            is_cut = ids == self.separator
+            cuts = np.flatnonzero(is_cut)
+            if len(cuts) == len(group) - 1:
+                self._remember(group, ids[~is_cut], np.append(cuts, len(ids)) - np.arange(len(group)))
+            else:  # a word holds the zero character itself
+                self.known.update((word, i.tobytes()) for (word,), i in self._encode([[w] for w in group], ""))
+
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each of the distinct ``words``, as little-endian 32-bit numbers."""
+        found = [*map(self.known.get, words)]
+        new = [w for w, ids in zip(words, found, strict=True) if ids is None]
+        if len(self.known) + len(new) > KNOWN_WORDS:  # go on with the words in use
+            self.known = {w: ids for w, ids in zip(words, found, strict=True) if ids is not None}
+        self._learn(new)
+        return [self.known[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
 
 
 def _text_ids(encoder: _Encoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each ended by ``END_ID``, and the position
-    after each text. Every distinct word is encoded once."""
-    split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+    after each text. Every distinct word is looked up once."""
+    texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+    texts = pc.replace_substring_regex(texts, LETTER_AND_MARK, r"\1 \2")
+    split = pc.split_pattern(pc.binary_join_element_wise(texts, TEXT_END, " "), " ")
     words = split.flatten().dictionary_encode()
-    ids, sizes = encoder.word_ids(words.dictionary.to_pylist())
-    word = words.indices.to_numpy()
-    size = sizes[word]
-    after = np.cumsum(size)
-    # Position i of the result is that far behind the first id of its word.
-    shift = (np.cumsum(sizes) - sizes)[word] - (after - size)
-    found = ids[np.arange(after[-1]) + np.repeat(shift, size)]
-    ends = after[split.offsets.to_numpy()[1:] - 1]
-    return np.insert(found, ends, END_ID), ends + np.arange(1, len(ends) + 1)
+    # Far faster than to_pylist, which makes an Arrow scalar of every word.
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    found = pa.array(encoder.word_ids(distinct), pa.large_binary()).take(words.indices)
+    _, offsets, data = found.buffers()
+    after = np.frombuffer(offsets, np.int64, len(found) + 1) // 4
+    return np.frombuffer(data, "<u4", after[-1]), after[split.offsets.to_numpy()[1:]]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
     """Tokenises whole texts, ends each with ``END_ID`` and cuts those longer
     than ``capacity``: doc_id, piece, start, length, ids_crc32.
 
-    The tokenizer must treat words between blanks and line feeds on their own."""
+    The tokenizer must treat words between blanks and line feeds on their own,
+    and part a letter from the punctuation mark behind it."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encoder = _Encoder(Tokenizer.from_file(tokenizer_file))

@@ -3,13 +3,17 @@
 import itertools
 import os
 import zlib
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from carelake.llm import packing
 from carelake.llm.packing import pack_documents, packing_plan
 from carelake.llm.sharding import shard_by_bytes, smallest_capacity_cuts
 
@@ -49,8 +53,6 @@ def test_plan_places_everything_close_to_the_optimum(sizes):
 
 
 def test_packed_pieces_rebuild_the_token_ids(spark, raw_dir):
-    from tokenizers import Tokenizer
-
     # Made-up odd texts next to the corpus.
     odd = [(10**6, None), (10**6, ""), (10**6 + 1, "  \n a\t\x1cb\xa0c <|endoftext|>it's É é don't "),
            (None, "word " * 5000)]
@@ -75,6 +77,29 @@ def test_packed_pieces_rebuild_the_token_ids(spark, raw_dir):
         assert end <= 2048
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    encoder = packing._Encoder(Tokenizer.from_file(VOCABULARY))
+    packing._text_ids(encoder, pa.array(["tale tale. tale, tale!", "tale? tale: tale;\ntale..."]))
+    assert [w for w in encoder.known if "tale" in w] == ["tale"]
+
+
+TOKENIZER = Tokenizer.from_file(VOCABULARY)
+# Made-up words that mix letters, marks, signs that change when normalised, and odd white space.
+ODD_TEXTS = st.lists(st.text(st.sampled_from([*"aSst''éßİΣσжñ中ªǅ17٣.,;:!?-|\0\t\n\r\x1c\xa0\u0301\u0307\u0338  "]))
+                     | st.sampled_from(["it's.", " <|endoftext|>.", "end.", "\ufb01n.", "</w>"]), max_size=12).map("".join)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(ODD_TEXTS, min_size=1, max_size=3), min_size=1, max_size=4), st.sampled_from([3, 1000]))
+def test_ids_of_words_are_those_of_the_whole_text(parts, known_words):
+    encoder = packing._Encoder(TOKENIZER)
+    with mock.patch.object(packing, "KNOWN_WORDS", known_words):
+        for texts in parts:
+            ids, ends = packing._text_ids(encoder, pa.array(texts))
+            want = [[*TOKENIZER.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+            assert [x.tolist() for x in np.split(ids, ends[:-1])] == want and ends[-1] == len(ids)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 30), min_size=1, max_size=9), st.integers(1, 5))
 def test_cuts_give_the_smallest_largest_shard(sizes, shards):
