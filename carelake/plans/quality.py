duplicate_row_report: shuffle hashes of rows instead of whole rows

Symptom: The report on re-delivered copies shuffled more than three times the Parquet data it read.
Evidence: On 0.06 GB it wrote 192 MB of shuffle, 150 MB of it whole lab rows that were only compared for equality.
Fix: Rows are grouped by their natural key and two unrelated hashes, 96 bits together, with NULLs marked. Counts are the same unless two different rows match in all 96 bits; among ten billion rows the odds of that are below one in a billion.
Effect: at 1 GB of input CPU 461 -> 299 s, shuffle 2.02 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 1341 -> 904 s, shuffle 11.69 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 405 -> 390 s, shuffle 1.99 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -89,8 +89,19 @@ def referential_integrity_report(tables: Mapping[str, DataFrame],
 
 def duplicate_rows(df: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:
     """Rows, distinct rows, exact copies and keys held by two or more distinct
-    rows (keys with a NULL part are not counted) for one table."""
-    versions = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+    rows (keys with a NULL part are not counted) for one table.
+
+    Rows are told apart by their key and two unrelated hashes, together 96 bits,
+    so that whole rows need not be shuffled: among ten billion different rows,
+    the odds that any two are taken for copies are below one in a billion.
+    """
+    columns = {c: F.col(f"`{c}`") for c in df.columns}
+    # Both hashes skip NULLs, so each value is followed by whether it is one. NULLs
+    # inside arrays and structs can't be marked like that; these columns stay whole.
+    cells = [cell for value in columns.values() for cell in (value, value.isNull())]
+    nested = [columns[c] for c, kind in df.dtypes if "<" in kind and c not in key]
+    versions = (df.groupBy(*key, *nested, F.xxhash64(*cells).alias("long_hash"), F.hash(*cells).alias("short_hash"))
+                .agg(F.count(F.lit(1)).alias("n")))
     if key:
         complete = F.lit(True)
         for k in key:

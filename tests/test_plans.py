@@ -38,6 +38,13 @@ def test_dedup_limits_before_shuffle(spark, raw_dir):
     assert "WindowGroupLimit" in p
 
 
+def test_duplicate_report_shuffles_keys_and_hashes_only(spark, raw_dir):
+    grouped = [line for line in plan(jobs.duplicate_row_report(spark, raw_dir)).splitlines()
+               if "Exchange hashpartitioning" in line]
+    assert len(grouped) == 9  # one per table, and one more for each of the four keys
+    assert not [line for line in grouped if "row_id" in line or "diagnosis" in line or "charttime" in line]
+
+
 def test_report_reads_only_needed_columns(spark, raw_dir):
     df = jobs.avg_stay_by_admission_type(spark, raw_dir)
     scan = [line for line in plan(df).splitlines() if "FileScan parquet" in line][0]

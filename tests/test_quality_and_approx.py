@@ -25,6 +25,18 @@ def test_duplicate_rows_brute_force(spark):
         sum(1 for n in per_key.values() if n > 1))
 
 
+def test_rows_that_look_alike_are_no_copies(spark):
+    nan = float("nan")
+    rows = [(1, "a", None, 0.0, [1, None]), (1, "a", None, -0.0, [1, None]),  # equal to Spark
+            (1, None, "a", 0.0, [1, None]), (1, "a", None, 0.0, [None, 1]), (1, "a", "", 0.0, [1, None]),
+            (1, "a", None, None, [1, None]), (2, "ab", "c", nan, None), (2, "ab", "c", nan, None),
+            (2, "a", "bc", nan, None), (None, None, None, None, None), (None, None, None, None, None),
+            (None, "", None, None, None), (3, None, None, 1.0, []), (3, None, None, 1.0, [])]
+    df = spark.createDataFrame(rows, "k long, a string, `b.c` string, x double, items array<int>")
+    for key, conflicts in ((["k"], 2), ([], 0)):
+        assert tuple(quality.duplicate_rows(df, "t", key).first()) == ("t", 14, df.distinct().count(), 4, conflicts)
+
+
 def test_referential_integrity_brute_force(spark):
     patients = spark.createDataFrame([(1,), (2,), (None,)], "subject_id long")
     admissions = spark.createDataFrame([(1, 100), (3, 101), (None, 102), (3, None)],
